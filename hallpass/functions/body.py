@@ -69,7 +69,7 @@ def is_number(v: Column, key: str) -> Column:
 
 def number(v: Column, key: str) -> Column:
     """The numeric value as a double, from a JSON number or a numeric string."""
-    as_text = F.try_cast(F.trim(string(v, key)), "double")
+    as_text = F.trim(string(v, key)).try_cast("double")
     return F.when(is_json_number(v, key), F.try_variant_get(v, _path(key), "double")) \
         .otherwise(F.when(is_number(v, key), as_text))
 
@@ -77,7 +77,7 @@ def number(v: Column, key: str) -> Column:
 def whole(value: Column) -> Column:
     """A double as a bigint when it is a whole number within the bigint range, else NULL."""
     fits = (value == F.floor(value)) & (F.abs(value) < F.lit(9.2e18))
-    return F.when(fits, F.try_cast(value, "bigint"))
+    return F.when(fits, value.try_cast("bigint"))
 
 
 def json_whole_number(v: Column, key: str) -> Column:
@@ -128,8 +128,8 @@ def element_number(e: Column) -> Column:
     t = F.schema_of_variant(e)
     return F.when(F.coalesce(t.rlike(_NUMBER_TYPES), F.lit(False)),
                   F.try_variant_get(e, "$", "double")) \
-        .otherwise(F.try_cast(F.trim(F.when(t == "STRING", F.try_variant_get(e, "$", "string"))),
-                              "double"))
+        .otherwise(F.trim(F.when(t == "STRING", F.try_variant_get(e, "$", "string")))
+                   .try_cast("double"))
 
 
 def keys(body: Column | str = "body") -> Column:
