@@ -80,3 +80,12 @@ def cascade_reschedule(spark: SparkSession, base: str, out_dir: str | None = Non
     edits = sch.bulk_edits(_labelled(t, [sch.BULK_ROUTE]))
     nxt, rejects, messages = sch.cascade_reschedule(t.schedule, edits)
     return _finish(spark, "cascade_reschedule", out_dir, nxt, rejects, messages)
+
+
+def replay_schedule_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the schedule after the whole request log, every accepted change in order."""
+    from ..operators.replay import replay_schedule_changes as replay
+    t = tables(spark, base)
+    labelled = _labelled(t, [sch.EVENTS_ROUTE, sch.EVENT_ROUTE, sch.BULK_ROUTE])
+    final, rejects, messages = replay(t.schedule, labelled, sch.event_items(t.requests))
+    return _finish(spark, "replay_schedule_changes", out_dir, final, rejects, messages)
