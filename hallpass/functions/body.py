@@ -23,6 +23,26 @@ def parse(body: Column | str = "body") -> Column:
     return F.try_parse_json(col)
 
 
+PARSED = "body_v"
+KEYS = "body_keys"
+
+
+def with_body(df, body: str = "body"):
+    """Parse the body once: add ``body_v`` (VARIANT) and ``body_keys`` (outermost keys).
+
+    Rules then read typed fields from the VARIANT instead of re-parsing the text.
+    """
+    return df.withColumn(PARSED, parse(body)).withColumn(KEYS, keys(body))
+
+
+def parsed() -> Column:
+    return F.col(PARSED)
+
+
+def parsed_keys() -> Column:
+    return F.col(KEYS)
+
+
 def _path(key: str) -> str:
     return f"$.{key}"
 
@@ -138,7 +158,7 @@ def keys(body: Column | str = "body") -> Column:
     return F.json_object_keys(col)
 
 
-def unknown_keys(body: Column | str, allowed: list[str] | Column) -> Column:
-    """True when the object has a key outside ``allowed``."""
+def unknown_keys(key_list: Column, allowed: list[str] | Column) -> Column:
+    """True when the object's key list has a key outside ``allowed``."""
     allowed_col = allowed if isinstance(allowed, Column) else F.array(*[F.lit(k) for k in allowed])
-    return F.coalesce(F.size(F.array_except(keys(body), allowed_col)) > 0, F.lit(False))
+    return F.coalesce(F.size(F.array_except(key_list, allowed_col)) > 0, F.lit(False))

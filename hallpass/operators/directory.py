@@ -62,9 +62,9 @@ def account_privileges(users: DataFrame, student_researchers: DataFrame,
 
 def lookup_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Resolve password-reset requests: the named account and whether the e-mail is its own."""
-    v = B.parse("body")
+    v = F.col("v")
     asks = (requests.filter(F.col("route") == FORGOT_PASSWORD_ROUTE).dropDuplicates(["seq"])
-            .filter(B.is_object(v))
+            .withColumn("v", B.parse("body")).filter(B.is_object(v))
             .select("seq", B.json_whole_number(v, "user_id").alias("user_id"),
                     B.string(v, "email").alias("email")))
     by_id = users.select(F.col("userid").alias("user_id"),

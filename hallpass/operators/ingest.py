@@ -37,8 +37,8 @@ def password_hash(email: Column, password: Column) -> Column:
 
 def registrations(requests: DataFrame) -> DataFrame:
     """Distinct registration requests with their validation reason and parsed body."""
-    regs = requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"])
-    return regs.select("seq", "body", registration_reason("body").alias("reason"))
+    regs = B.with_body(requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"]))
+    return regs.select("seq", "body", B.parsed().alias("v"), registration_reason().alias("reason"))
 
 
 def register_users(users: DataFrame, regs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -48,7 +48,7 @@ def register_users(users: DataFrame, regs: DataFrame) -> tuple[DataFrame, DataFr
     and body). The first valid registration of an e-mail wins; e-mails held by a local
     account are taken.
     """
-    v = B.parse("body")
+    v = F.col("v")
     valid = (regs.filter(F.col("reason").isNull())
              .withColumn("email", B.string(v, "email")))
     held = users.select("email").filter(F.col("email").isNotNull()).distinct()
@@ -59,7 +59,7 @@ def register_users(users: DataFrame, regs: DataFrame) -> tuple[DataFrame, DataFr
     gender = F.lower(F.when(gender == "Undisclosed", F.lit("other")).otherwise(gender))
     accounts = number_rows(taken, ["seq"], seq_bucket("seq"), "userid", max_id(users, "userid"))
     added = accounts.select(
-        "seq", "body", "userid", B.string(v, "first_name").alias("first_name"),
+        "seq", "body", "v", "userid", B.string(v, "first_name").alias("first_name"),
         B.string(v, "last_name").alias("last_name"), "email",
         password_hash(F.col("email"), B.string(v, "password")).alias("password"),
         B.string(v, "user_role").alias("user_role"), gender.alias("gender"),
@@ -74,7 +74,7 @@ def register_users(users: DataFrame, regs: DataFrame) -> tuple[DataFrame, DataFr
 def register_role_details(added: DataFrame, student_researchers: DataFrame,
                           advisors: DataFrame, company_representatives: DataFrame) -> DataFrame:
     """Role-table rows of the added accounts, ids numbered per table in userid order."""
-    v = B.parse("body")
+    v = F.col("v")
     existing = {"student_researchers": max_id(student_researchers, "studentid"),
                 "advisors": max_id(advisors, "advisorid"),
                 "company_representatives": max_id(company_representatives, "representativeid")}
@@ -113,7 +113,7 @@ def role_table_rows(details: DataFrame, table: str, existing: DataFrame) -> Data
 def link_projects(added: DataFrame, projects: DataFrame, participates: DataFrame
                   ) -> tuple[DataFrame, DataFrame]:
     """Team memberships listed by new students and advisors; unknown projects rejected."""
-    v = B.parse("body")
+    v = F.col("v")
     listed = (added.filter(F.col("user_role").isin(STUDENT, ADVISOR))
               .select("userid", F.explode(B.array(v, "projectids")).alias("e"))
               .select("userid", B.whole(B.element_number(F.col("e"))).alias("projectid"),
@@ -130,9 +130,9 @@ def link_projects(added: DataFrame, projects: DataFrame, participates: DataFrame
 
 def record_check_ins(requests: DataFrame, inperson_users: DataFrame) -> DataFrame:
     """Append every walk-in check-in request as typed, uid = max + 1, 2, ... by seq."""
-    v = B.parse("body")
+    v = F.col("v")
     ins = (requests.filter((F.col("method") == "POST") & (F.col("route") == CHECK_IN_ROUTE))
-           .dropDuplicates(["seq"]).filter(B.is_object(v)))
+           .dropDuplicates(["seq"]).withColumn("v", B.parse("body")).filter(B.is_object(v)))
     numbered = number_rows(ins, ["seq"], seq_bucket("seq"), "uid", max_id(inperson_users, "uid"))
     new = numbered.select("uid", *[B.string(v, f).alias(f) for f in CHECK_IN_FIELDS],
                           F.to_date("ts").alias("live_date"))
@@ -142,10 +142,10 @@ def record_check_ins(requests: DataFrame, inperson_users: DataFrame) -> DataFram
 def approvals(labelled: DataFrame, student_researchers: DataFrame, advisors: DataFrame
               ) -> DataFrame:
     """Member approvals with status: access status, invalid, bad_role, not_found or ok."""
-    v = B.parse("body")
-    asks = labelled.filter(F.col("route") == APPROVAL_ROUTE).select(
+    v = B.parsed()
+    asks = B.with_body(labelled.filter(F.col("route") == APPROVAL_ROUTE)).select(
         "seq", "status", B.whole_number(v, "userid").alias("userid"),
-        B.string(v, "user_role").alias("user_role"), request_reason("body").alias("reason"))
+        B.string(v, "user_role").alias("user_role"), request_reason().alias("reason"))
     students = student_researchers.select("userid").distinct().withColumn("_s", F.lit(True))
     advisor_ids = advisors.select("userid").distinct().withColumn("_a", F.lit(True))
     asks = asks.join(students, "userid", "left").join(advisor_ids, "userid", "left")

@@ -89,8 +89,8 @@ def room_admin_links(projects: DataFrame, prefix, secret, moderator_pw: str,
 
 def room_requests(labelled: DataFrame, projects: DataFrame) -> DataFrame:
     """Join and join-stage requests with status and target room."""
-    v = B.parse("body")
-    asks = labelled.filter(F.col("route").isin(JOIN_ROUTE, STAGE_ROUTE))
+    v = F.col("v")
+    asks = labelled.filter(F.col("route").isin(JOIN_ROUTE, STAGE_ROUTE)).withColumn("v", B.parse("body"))
     asks = asks.withColumn("room", F.when(B.is_object(v), B.json_whole_number(v, "meeting_id")))
     numeric = B.is_object(v) & B.is_json_number(v, "meeting_id")
     known = projects.select(F.col("projectid").alias("room")).distinct().withColumn("_known", F.lit(True))
@@ -120,9 +120,12 @@ def room_join(asks: DataFrame, users: DataFrame, participates: DataFrame, admins
 
 def end_room(labelled: DataFrame, projects: DataFrame, reason: Column, prefix, secret,
              moderator_pw: str, attendee_pw: str) -> DataFrame:
-    """Admin requests to end a room: status, room and its signed end link."""
-    v = B.parse("body")
-    asks = (labelled.filter((F.col("method") == "POST") & (F.col("route") == END_ROUTE))
+    """Admin requests to end a room: status, room and its signed end link.
+
+    ``reason`` is the request-rule failure over a frame prepared with ``with_body``.
+    """
+    v = B.parsed()
+    asks = (B.with_body(labelled.filter((F.col("method") == "POST") & (F.col("route") == END_ROUTE)))
             .withColumn("room", B.whole_number(v, "meeting_id"))
             .withColumn("reason", reason))
     known = projects.select(F.col("projectid").alias("room")).distinct().withColumn("_known", F.lit(True))

@@ -173,7 +173,8 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
                     F.lit(None).cast("boolean").alias("init_deleted"),
                     F.lit(None).cast("bigint").alias("deleted_since"), "cutoff"))
     events = enters.unionByName(leaves).unionByName(bulk).select(*[f.name for f in EVENT_SCHEMA.fields])
-    replayed = events.groupBy("day").applyInPandas(replay_day, RESULT_SCHEMA)
+    # The replay result feeds the schedule, the rejects and the messages: keep it.
+    replayed = events.groupBy("day").applyInPandas(replay_day, RESULT_SCHEMA).persist()
     final = (replayed.filter(F.col("row_kind") == "slot")
              .select(*sch.SCHEDULE_COLUMNS))
     outcomes = replayed.filter(F.col("row_kind") == "bulk").select("seq", "reason")

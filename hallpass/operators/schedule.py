@@ -70,9 +70,9 @@ def upcoming_events(schedule: DataFrame, day: Column, time: Column) -> DataFrame
 
 def lookup_events(requests: DataFrame, schedule: DataFrame) -> DataFrame:
     """Answer slot-by-id requests with the live slot they name, or not found."""
-    v = B.parse("body")
-    asks = (requests.filter((F.col("method") == "GET") & (F.col("route") == EVENT_ROUTE))
-            .dropDuplicates(["seq"])
+    v = B.parsed()
+    asks = (B.with_body(requests.filter((F.col("method") == "GET") & (F.col("route") == EVENT_ROUTE))
+                        .dropDuplicates(["seq"]))
             .select("seq", F.when(B.is_object(v), B.json_whole_number(v, "eventID")).alias("eventid")))
     slots = live(schedule).select(F.col("meetid").alias("eventid"), "title", "starttime",
                                   "duration", "e_date", "projectid",
@@ -106,15 +106,14 @@ def event_reason(e: Column, update: bool = False, extra_keys: tuple[str, ...] =
                  extra_rules: list[tuple[str, Column]] | None = None) -> Column:
     rules = event_rules(e, update) + (extra_rules or [])
     allowed = list(EVENT_KEYS) + (["eventID"] if update else []) + list(extra_keys)
-    unknown = F.when(B.unknown_keys(_variant_text(e), allowed), F.lit("unknown_key"))
+    unknown = F.when(B.unknown_keys(B.keys(_variant_text(e)), allowed), F.lit("unknown_key"))
     return F.coalesce(first_failure(rules), unknown)
 
 
 def event_items(requests: DataFrame) -> DataFrame:
     """Create and update items: (seq, item, kind, event VARIANT, reason)."""
-    v = B.parse("body")
     creates = (requests.filter((F.col("method") == "POST") & (F.col("route") == EVENTS_ROUTE))
-               .dropDuplicates(["seq"]).withColumn("v", v))
+               .dropDuplicates(["seq"]).withColumn("v", B.parse("body")))
     ok_body = B.is_object(F.col("v")) & B.is_array(F.col("v"), "eventList")
     bad_creates = creates.filter(~ok_body).select(
         "seq", F.lit(None).cast("int").alias("item"), F.lit("create").alias("kind"),
@@ -125,7 +124,7 @@ def event_items(requests: DataFrame) -> DataFrame:
                      "event"))
     items = items.withColumn("reason", event_reason(F.col("event")))
     updates = (requests.filter((F.col("method") == "PUT") & (F.col("route") == EVENT_ROUTE))
-               .dropDuplicates(["seq"]).withColumn("v", v))
+               .dropDuplicates(["seq"]).withColumn("v", B.parse("body")))
     updates = updates.select(
         "seq", F.lit(0).cast("int").alias("item"), F.lit("update").alias("kind"),
         F.col("v").alias("event"),
@@ -192,9 +191,10 @@ def update_events(schedule: DataFrame, items: DataFrame, allowed_seqs: DataFrame
 
 
 def delete_requests(labelled: DataFrame) -> DataFrame:
-    v = B.parse("body")
+    v = F.col("v")
     return (labelled.filter((F.col("method") == "DELETE") & (F.col("route") == EVENT_ROUTE)
                             & (F.col("status") == 200))
+            .withColumn("v", B.parse("body"))
             .filter(B.is_object(v) & B.is_number(v, "eventID"))
             .select("seq", B.whole_number(v, "eventID").alias("meetid")))
 
@@ -215,9 +215,8 @@ def soft_delete_events(schedule: DataFrame, deletes: DataFrame) -> tuple[DataFra
 
 def bulk_edits(labelled: DataFrame) -> DataFrame:
     """Authorized bulk edits with validity, new fields, cutoff and the edit's meetid."""
-    v = B.parse("body")
     edits = labelled.filter((F.col("method") == "PUT") & (F.col("route") == BULK_ROUTE)
-                            & (F.col("status") == 200)).withColumn("v", v)
+                            & (F.col("status") == 200)).withColumn("v", B.parse("body"))
     extra = [("meetid", B.is_json_number(F.col("v"), "meetid")),
              ("time", B.is_json_number(F.col("v"), "time"))]
     reason = F.when(~B.is_object(F.col("v")), F.lit("body")).otherwise(

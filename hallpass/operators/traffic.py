@@ -8,7 +8,7 @@ and the hot project room over all tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import plus_minutes
@@ -25,19 +25,40 @@ def compact_meethistory(meethistory: DataFrame) -> DataFrame:
                     F.to_date("jointime").alias("day")))
 
 
-def approx_daily_unique_attendees(meethistory: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per (day, room); the stage is projectid NULL."""
-    return (meethistory.groupBy(F.to_date("jointime").alias("day"), "projectid")
-            .agg(F.approx_count_distinct("userid", rsd).cast("double").alias("approx_users")))
+def approx_daily_unique_attendees(meethistory: DataFrame, method: str = "exact",
+                                  rsd: float = 0.01) -> DataFrame:
+    """Distinct users per (day, room); the stage is projectid NULL.
+
+    ``exact`` (default) counts distinct (day, room, user) triples with a two-level
+    aggregate: repeats collapse map-side and the shuffle carries at most one row per
+    triple and map task. A dense HyperLogLog++ buffer per (day, room) group
+    (``sketch``) is cheaper only when there are few groups, since every map task
+    ships a 2^p-register buffer for each group it saw.
+    """
+    keyed = meethistory.select(F.to_date("jointime").alias("day"), "projectid", "userid")
+    if method == "sketch":
+        return keyed.groupBy("day", "projectid").agg(
+            F.approx_count_distinct("userid", rsd).cast("double").alias("approx_users"))
+    return (keyed.distinct().groupBy("day", "projectid")
+            .agg(F.count(F.lit(1)).cast("double").alias("approx_users")))
 
 
-def approx_top_rooms(meethistory: DataFrame, k: int = 20, rsd: float = 0.005) -> DataFrame:
-    """The k project rooms with the most distinct visitors by sketch estimate, ranked 1..k."""
-    estimates = (meethistory.filter(F.col("projectid").isNotNull())
-                 .groupBy("projectid")
-                 .agg(F.approx_count_distinct("userid", rsd).cast("double").alias("approx_visitors")))
+def approx_top_rooms(meethistory: DataFrame, k: int = 20, method: str = "exact",
+                     rsd: float = 0.01) -> DataFrame:
+    """The k project rooms with the most distinct visitors, ranked 1..k.
+
+    Visitor counts are exact by default (distinct (room, user) pairs, then a count
+    per room); ``sketch`` uses HyperLogLog++ with relative error ``rsd``. The top k
+    is a per-partition top-k merged by Spark (no global sort of all rooms).
+    """
+    joined = meethistory.filter(F.col("projectid").isNotNull()).select("projectid", "userid")
+    if method == "sketch":
+        estimates = joined.groupBy("projectid").agg(
+            F.approx_count_distinct("userid", rsd).cast("double").alias("approx_visitors"))
+    else:
+        estimates = (joined.distinct().groupBy("projectid")
+                     .agg(F.count(F.lit(1)).cast("double").alias("approx_visitors")))
     top = estimates.orderBy(F.desc("approx_visitors"), F.asc("projectid")).limit(k)
-    from pyspark.sql import Window
     rank = F.row_number().over(Window.orderBy(F.desc("approx_visitors"), F.asc("projectid")))
     return top.select(rank.cast("int").alias("rank"), "projectid", "approx_visitors")
 

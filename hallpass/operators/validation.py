@@ -65,9 +65,9 @@ def optional(v: Column, key: str, ok: Column) -> Column:
     return ~B.present(v, key) | ok
 
 
-def registration_reason(body_col: str = "body") -> Column:
-    """First failing registration field, 'unknown_key', 'body' or NULL."""
-    v = B.parse(body_col)
+def registration_reason() -> Column:
+    """First failing registration field, 'unknown_key', 'body' or NULL (over ``with_body``)."""
+    v = B.parsed()
     role = B.string(v, "user_role")
     is_role = {name: F.coalesce(role == name, F.lit(False)) for name in ROLE_KEYS}
     rules = [
@@ -90,13 +90,13 @@ def registration_reason(body_col: str = "body") -> Column:
         chain = F.when(is_role[name], keys) if chain is None else chain.when(is_role[name], keys)
     allowed = chain.otherwise(F.array(*[F.lit(k) for k in USER_KEYS]))
     field_reason = first_failure(rules)
-    unknown = F.when(B.unknown_keys(F.col(body_col), allowed), F.lit("unknown_key"))
+    unknown = F.when(B.unknown_keys(B.parsed_keys(), allowed), F.lit("unknown_key"))
     return F.when(~B.is_object(v), F.lit("body")).otherwise(_chain(field_reason, unknown))
 
 
 def validate_registrations(requests: DataFrame) -> DataFrame:
-    regs = requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"])
-    reason = registration_reason("body")
+    regs = B.with_body(requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"]))
+    reason = registration_reason()
     return regs.select("seq", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
@@ -156,7 +156,7 @@ def route_matches(method: str | None, route: str) -> Column:
     return cond if method is None else cond & (F.col("method") == method)
 
 
-def _schedule_query_reason(v: Column, body_col: str) -> Column:
+def _schedule_query_reason(v: Column) -> Column:
     upcoming = B.is_true(v, "upcoming")
     rules = [
         ("upcoming", optional(v, "upcoming", B.is_boolean(v, "upcoming"))),
@@ -164,21 +164,22 @@ def _schedule_query_reason(v: Column, body_col: str) -> Column:
         ("date", ~upcoming | date_ok(v, "date")),
         ("all", optional(v, "all", B.is_boolean(v, "all"))),
     ]
-    unknown = F.when(B.unknown_keys(F.col(body_col), list(SCHEDULE_QUERY_KEYS)), F.lit("unknown_key"))
+    unknown = F.when(B.unknown_keys(B.parsed_keys(), list(SCHEDULE_QUERY_KEYS)), F.lit("unknown_key"))
     return _chain(first_failure(rules), unknown)
 
 
-def request_reason(body_col: str = "body") -> Column:
-    """Reason of the first failure under the rules of the request's route (NULL = valid)."""
-    v = B.parse(body_col)
+def request_reason() -> Column:
+    """Reason of the first failure under the rules of the request's route (NULL = valid),
+    over a frame prepared with ``with_body``."""
+    v = B.parsed()
     chain = None
     for (method, route), rules in REQUEST_RULES.items():
         if route == "/api/conf/schedule/events" and method == "GET":
-            reason = _schedule_query_reason(v, body_col)
+            reason = _schedule_query_reason(v)
         else:
             checks = [(key, _kind_ok(v, key, kind) if required else
                        optional(v, key, _kind_ok(v, key, kind))) for key, kind, required in rules]
-            unknown = F.when(B.unknown_keys(F.col(body_col), [k for k, _, _ in rules]),
+            unknown = F.when(B.unknown_keys(B.parsed_keys(), [k for k, _, _ in rules]),
                              F.lit("unknown_key"))
             reason = _chain(first_failure(checks), unknown)
         cond = route_matches(method, route)
@@ -194,16 +195,16 @@ def has_request_rules() -> Column:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    rows = requests.filter(has_request_rules()).dropDuplicates(["seq"])
-    reason = request_reason("body")
+    rows = B.with_body(requests.filter(has_request_rules()).dropDuplicates(["seq"]))
+    reason = request_reason()
     return rows.select("seq", "route", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def screen_emails(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Registration e-mails with the number of requests carrying them and whether a
     local account already holds them (exact, case-sensitive match)."""
-    v = B.parse("body")
-    regs = (requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"])
+    v = B.parsed()
+    regs = (B.with_body(requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"]))
             .select("seq", F.when(B.is_object(v), B.string(v, "email")).alias("email"))
             .filter(F.col("email").isNotNull()))
     counted = regs.groupBy("email").agg(F.count(F.lit(1)).alias("requests"))

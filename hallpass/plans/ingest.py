@@ -18,7 +18,7 @@ def load_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _added(t) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return ing.register_users(t.users, ing.registrations(t.requests))
+    return ing.register_users(t.users, ing.registrations(t.requests).persist())
 
 
 def register_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

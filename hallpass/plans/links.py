@@ -57,5 +57,5 @@ def end_room(spark: SparkSession, base: str, prefix: str = DEFAULT_PREFIX,
              attendee_pw: str = DEFAULT_ATTENDEE_PW) -> DataFrame:
     t = tables(spark, base)
     labelled = label_requests(t.requests, t.admins, keep=F.col("route") == links.END_ROUTE)
-    return links.end_room(labelled, t.projects, request_reason("body"), prefix, secret,
+    return links.end_room(labelled, t.projects, request_reason(), prefix, secret,
                           moderator_pw, attendee_pw)

@@ -47,45 +47,61 @@ def _labelled(t, routes: list[str]) -> DataFrame:
 
 
 def _finish(spark, label, out_dir, next_schedule, rejects, messages=None) -> DataFrame:
+    """Write the next schedule, then rejects and change messages, under one run folder."""
     folder = output_folder(spark, label, out_dir)
+    out = write_and_reload(spark, next_schedule, f"{folder}/schedule")
     write_parquet(rejects, f"{folder}/rejects")
     if messages is not None:
         write_parquet(messages, f"{folder}/messages")
-    return write_and_reload(spark, next_schedule, f"{folder}/schedule")
+    return out
 
 
 def create_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
-    allowed = sch.authorized(_labelled(t, [sch.EVENTS_ROUTE]).filter(F.col("method") == "POST"))
-    nxt, rejects = sch.create_events(t.schedule, sch.event_items(t.requests), allowed)
-    return _finish(spark, "create_events", out_dir, nxt, rejects)
+    allowed = sch.authorized(_labelled(t, [sch.EVENTS_ROUTE]).filter(F.col("method") == "POST")).persist()
+    items = sch.event_items(t.requests).persist()
+    nxt, rejects = sch.create_events(t.schedule, items, allowed)
+    out = _finish(spark, "create_events", out_dir, nxt, rejects)
+    allowed.unpersist()
+    items.unpersist()
+    return out
 
 
 def update_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
-    allowed = sch.authorized(_labelled(t, [sch.EVENT_ROUTE]).filter(F.col("method") == "PUT"))
+    allowed = sch.authorized(_labelled(t, [sch.EVENT_ROUTE]).filter(F.col("method") == "PUT")).persist()
     nxt, rejects = sch.update_events(t.schedule, sch.event_items(t.requests), allowed)
-    return _finish(spark, "update_events", out_dir, nxt, rejects)
+    out = _finish(spark, "update_events", out_dir, nxt, rejects)
+    allowed.unpersist()
+    return out
 
 
 def soft_delete_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
-    deletes = sch.delete_requests(_labelled(t, [sch.EVENT_ROUTE]))
+    deletes = sch.delete_requests(_labelled(t, [sch.EVENT_ROUTE])).persist()
     nxt, rejects = sch.soft_delete_events(t.schedule, deletes)
-    return _finish(spark, "soft_delete_events", out_dir, nxt, rejects)
+    out = _finish(spark, "soft_delete_events", out_dir, nxt, rejects)
+    deletes.unpersist()
+    return out
 
 
 def cascade_reschedule(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
-    edits = sch.bulk_edits(_labelled(t, [sch.BULK_ROUTE]))
+    edits = sch.bulk_edits(_labelled(t, [sch.BULK_ROUTE])).persist()
     nxt, rejects, messages = sch.cascade_reschedule(t.schedule, edits)
-    return _finish(spark, "cascade_reschedule", out_dir, nxt, rejects, messages)
+    out = _finish(spark, "cascade_reschedule", out_dir, nxt, rejects, messages)
+    edits.unpersist()
+    return out
 
 
 def replay_schedule_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the schedule after the whole request log, every accepted change in order."""
     from ..operators.replay import replay_schedule_changes as replay
     t = tables(spark, base)
-    labelled = _labelled(t, [sch.EVENTS_ROUTE, sch.EVENT_ROUTE, sch.BULK_ROUTE])
-    final, rejects, messages = replay(t.schedule, labelled, sch.event_items(t.requests))
-    return _finish(spark, "replay_schedule_changes", out_dir, final, rejects, messages)
+    labelled = _labelled(t, [sch.EVENTS_ROUTE, sch.EVENT_ROUTE, sch.BULK_ROUTE]).persist()
+    items = sch.event_items(t.requests).persist()
+    final, rejects, messages = replay(t.schedule, labelled, items)
+    out = _finish(spark, "replay_schedule_changes", out_dir, final, rejects, messages)
+    for df in (labelled, items):
+        df.unpersist()
+    return out
