@@ -78,12 +78,28 @@ def _nulls_last_key(*cols: str) -> Column:
     return F.struct(*parts)
 
 
-def first_group_per_user(dim: DataFrame) -> DataFrame:
-    """The dimension row of each user that sorts first by department, then grad_date."""
-    picked = (dim.groupBy("userid")
-              .agg(F.min(F.struct(_nulls_last_key("department", "grad_date").alias("k"),
-                                  "user_role", "gender", "department", "grad_date", "n")).alias("r")))
-    return picked.select("userid", "r.user_role", "r.gender", "r.department", "r.grad_date", "r.n")
+def first_group_per_user(users: DataFrame, student_researchers: DataFrame,
+                         company_representatives: DataFrame, advisors: DataFrame) -> DataFrame:
+    """Per user, the dimension row that sorts first by department, then grad_date
+    (ascending, NULLs last), with that row's weight.
+
+    The pick runs over the student groups only (one small group list per student);
+    every other user has exactly one dimension row.
+    """
+    groups = student_groups(student_researchers)
+    first = (groups.groupBy("userid")
+             .agg(F.min(F.struct(_nulls_last_key("department", "grad_date").alias("k"),
+                                 "department", "grad_date", "group_rows")).alias("g"))
+             .select("userid", "g.department", "g.grad_date", "g.group_rows"))
+    dim = (users.select("userid", "user_role", "gender")
+           .join(first, "userid", "left")
+           .join(_role_counts(company_representatives, "company_rows"), "userid", "left")
+           .join(_role_counts(advisors, "advisor_rows"), "userid", "left"))
+    n = (F.coalesce(F.col("group_rows"), F.lit(1))
+         * F.greatest(F.coalesce(F.col("company_rows"), F.lit(0)), F.lit(1))
+         * F.greatest(F.coalesce(F.col("advisor_rows"), F.lit(0)), F.lit(1)))
+    return dim.select("userid", "user_role", "gender", "department", "grad_date",
+                      n.cast("bigint").alias("n"))
 
 
 def online_attendance(meethistory: DataFrame, dim: DataFrame) -> DataFrame:
@@ -104,11 +120,14 @@ def first_join_per_day(meethistory: DataFrame) -> DataFrame:
     return first.select("day", "userid", "f.meethistoryid", "f.jointime")
 
 
-def daily_attendees(meethistory: DataFrame, dim: DataFrame) -> DataFrame:
+def daily_attendees(meethistory: DataFrame, first_groups: DataFrame) -> DataFrame:
     """One online attendance row per (day, user): the first by jointime, meethistoryid,
-    department, grad_date (ascending, NULLs last), with its weight."""
+    department, grad_date (ascending, NULLs last), with its weight.
+
+    ``first_groups`` is ``first_group_per_user`` of the user and role tables.
+    """
     return (first_join_per_day(meethistory)
-            .join(first_group_per_user(dim), "userid")
+            .join(first_groups, "userid")
             .select("day", "userid", "meethistoryid", "jointime", "user_role", "gender",
                     "department", "grad_date", "n"))
 

@@ -16,6 +16,11 @@ def _dim(t) -> DataFrame:
                                    t.advisors)
 
 
+def _first_groups(t) -> DataFrame:
+    return att.first_group_per_user(t.users, t.student_researchers, t.company_representatives,
+                                    t.advisors)
+
+
 def online_attendance(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return att.online_attendance(t.meethistory, _dim(t))
@@ -23,7 +28,7 @@ def online_attendance(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_attendees(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    return att.daily_attendees(t.meethistory, _dim(t))
+    return att.daily_attendees(t.meethistory, _first_groups(t))
 
 
 def in_person_attendance(spark: SparkSession, base: str) -> DataFrame:
@@ -32,7 +37,7 @@ def in_person_attendance(spark: SparkSession, base: str) -> DataFrame:
 
 def attendance_union(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    return att.attendance_union(att.daily_attendees(t.meethistory, _dim(t)),
+    return att.attendance_union(att.daily_attendees(t.meethistory, _first_groups(t)),
                                 att.in_person_attendance(t.inperson_users))
 
 

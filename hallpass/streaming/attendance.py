@@ -62,8 +62,8 @@ def stream_attendance_stats(spark: SparkSession, base: str, as_of: str = DEFAULT
     """
     t = tables(spark, base)
     folder = output_folder(spark, "stream_attendance_stats", out_dir)
-    dim = att.first_group_per_user(att.user_attendance_dim(
-        t.users, t.student_researchers, t.company_representatives, t.advisors))
+    dim = att.first_group_per_user(t.users, t.student_researchers, t.company_representatives,
+                                   t.advisors)
     joins = read_stream(spark, joins_path or base, "meethistory",
                         None if joins_path else "meethistory.parquet")
     walk_ins = read_stream(spark, walk_ins_path or base, "inperson_users",

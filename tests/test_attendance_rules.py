@@ -28,8 +28,8 @@ def test_department_and_major_both_count(spark):
     walk_ins = _df(spark, "inperson_users", [
         (1, "Bo", "Li", "", "male", "Student Researcher", "Computer Science", "2027",
          "Computer Science", None, dt.date(2026, 4, 15))])
-    dim = att.user_attendance_dim(users, students, empty_cr, empty_adv)
-    union = att.attendance_union(att.daily_attendees(joins, dim), att.in_person_attendance(walk_ins))
+    first = att.first_group_per_user(users, students, empty_cr, empty_adv)
+    union = att.attendance_union(att.daily_attendees(joins, first), att.in_person_attendance(walk_ins))
     row = att.attendance_stats(union, F.lit("2026-04-15 12:00:00").cast("timestamp_ntz")).collect()[0]
     assert row.maxParticipants == 2
     assert row.researchStudParticipants == 2
@@ -49,7 +49,7 @@ def test_fan_out_weight_and_first_join_of_day(spark):
                                        (3, 1, 2, TS(2026, 4, 14, 8, 0)),
                                        (9, 2, 2, TS(2026, 4, 14, 7, 0))])
     dim = att.user_attendance_dim(users, students, cr, adv)
-    daily = att.daily_attendees(joins, dim).collect()
+    daily = att.daily_attendees(joins, att.first_group_per_user(users, students, cr, adv)).collect()
     assert len(daily) == 1
     assert daily[0].meethistoryid == 3 and daily[0].n == 4
     online = att.online_attendance(joins, dim).collect()
