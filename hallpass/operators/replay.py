@@ -127,12 +127,13 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
                .join(allowed, "seq", "left_semi"))
     creates = number_rows(creates, ["seq", "item"], seq_bucket("seq"), "meetid",
                           max_id(schedule, "meetid"))
-    creates = creates.select("seq", "meetid", *sch.event_fields(F.col("event")))
+    # Creates, slot birth times and deletes each feed several branches below.
+    creates = creates.select("seq", "meetid", *sch.event_fields(F.col("event"))).persist()
     initial = schedule.select(F.lit(-1).cast("bigint").alias("seq"), "meetid", *FIELDS, "e_date",
                               F.col("isdeleted").alias("init_deleted"))
     born = (initial.select("meetid", F.col("seq").alias("born"), "init_deleted")
             .unionByName(creates.select("meetid", F.col("seq").alias("born"),
-                                        F.lit(False).alias("init_deleted"))))
+                                        F.lit(False).alias("init_deleted")))).persist()
     # Updates and deletes act only on slots that exist at their seq.
     updates = (items.filter((F.col("kind") == "update") & F.col("reason").isNull())
                .join(allowed, "seq", "left_semi")
@@ -142,7 +143,7 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
     bad_updates = updates.filter(F.col("born").isNull() | (F.col("born") >= F.col("seq"))) \
         .select("seq", F.lit("not_found").alias("reason"))
     updates = updates.filter(F.col("born") < F.col("seq")).select("seq", "meetid", *FIELDS, "e_date")
-    deletes = sch.delete_requests(labelled).join(born, "meetid", "left")
+    deletes = sch.delete_requests(labelled).join(born, "meetid", "left").persist()
     bad_deletes = deletes.filter(F.col("born").isNull() | (F.col("born") >= F.col("seq"))) \
         .select("seq", F.lit("not_found").alias("reason"))
     deletes = deletes.filter(F.col("born") < F.col("seq"))
