@@ -1,113 +1,101 @@
-"""Streaming access audit: per-session login state kept in the state store.
-
-Requests are deduplicated by seq within a watermark, joined to the static admin list,
-and grouped by session cookie; a small state machine per session (the current
-sign-in: user, time, admin flag) labels each request in (ts, seq) order. The state of
-a session expires with its login, twelve hours after the sign-in.
+"""Streaming access audit: per-session login state carried between micro-batches.
+
+Each micro-batch is labelled by the batch audit (``operators.access.label_requests``)
+over the batch's requests plus the state rows: for every session, the latest sign-in
+that may still be live. The next state (latest sign-in or logout per session, minus
+logins that have expired for every later request) is written as version
+``v=<batch id>`` of a state table in the job's folder, so a retried batch recomputes
+from the previous version and a restart resumes from the checkpoint and the last
+version. Everything stays on the JVM side.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.access import LOGIN, LOGIN_HOURS, LOGOUT, REGISTER, access_level
+from ..operators.access import LOGIN, LOGIN_HOURS, LOGOUT, REGISTER, label_requests
 from ..plans.common import output_folder, tables
+from ..sources.schemas import SCHEMAS
 from .sources import event_time, read_stream
 
-# The state function runs in Python workers; ship it by value so executors do not need
-# this package installed (clusters that install it still work the same way).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEDUP_DELAY = "1 day"
-LOGIN_MICROS = LOGIN_HOURS * 3600 * 1000000
-
-LABELLED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("sid", T.StringType()), T.StructField("method", T.StringType()),
-    T.StructField("route", T.StringType()), T.StructField("body", T.StringType()),
-    T.StructField("userid", T.LongType()), T.StructField("status", T.IntegerType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("user", T.LongType()), T.StructField("start_us", T.LongType()),
-    T.StructField("admin", T.BooleanType()),
-])
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64")
-
-
-def label_session(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Walk one session's new requests in (ts, seq) order, updating its login state."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(["ts", "seq"], kind="stable")
-    has_sid = rows["sid"].notna().any()
-    current = state.get if (has_sid and state.exists) else None
-    user, start, admin = (current if current else (None, None, False))
-    micros = _micros(rows["ts"]).tolist()
-    out_user, out_status = [], []
-    for route, uid, level, is_admin_user, now in zip(rows["route"], rows["userid"], rows["level"],
-                                                     rows["admin_user"], micros):
-        if has_sid:
-            if route in (LOGIN, REGISTER) and pd.notna(uid):
-                user, start = int(uid), now
-                admin = bool(route == LOGIN and is_admin_user)
-            elif route == LOGOUT:
-                user, start, admin = None, None, False
-        live = user is not None and start is not None and now < start + LOGIN_MICROS
-        out_user.append(user if live else None)
-        if level == "public":
-            out_status.append(200)
-        elif not live:
-            out_status.append(401)
-        elif level == "admin" and not admin:
-            out_status.append(403)
-        else:
-            out_status.append(200)
-    if has_sid:
-        if user is not None:
-            state.update((user, start, admin))
-            state.setTimeoutTimestamp(int((start + LOGIN_MICROS) // 1000))
-        elif state.exists:
-            state.remove()
-    out = rows[["seq", "ts", "sid", "method", "route", "body"]].copy()
-    out["userid"] = pd.array(out_user, dtype="Int64")
-    out["status"] = pd.array(out_status, dtype="Int32")
-    yield out
-
-
-def labelled_requests(requests: DataFrame, admins: DataFrame) -> DataFrame:
-    """Streaming requests labelled with the session's live user and the access status."""
-    admin_users = admins.select("userid").distinct().withColumn("admin_user", F.lit(True))
-    prepared = (requests.withColumn("event_time", event_time("ts"))
-                .withWatermark("event_time", DEDUP_DELAY)
-                .dropDuplicatesWithinWatermark(["seq"])
-                .join(admin_users, "userid", "left")
-                .withColumn("admin_user", F.coalesce("admin_user", F.lit(False)))
-                .withColumn("level", access_level(F.col("method"), F.col("route"))))
-    return (prepared.groupBy("sid")
-            .applyInPandasWithState(label_session, LABELLED_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def start_audit_stream(labelled: DataFrame, audit_dir: str, checkpoint_dir: str,
+REQUEST_COLUMNS = [f.name for f in SCHEMAS["requests"].fields]
+
+
+class SessionLabeller:
+    """Labels micro-batches of requests, keeping the login state in ``state_dir``."""
+
+    def __init__(self, spark: SparkSession, admins: DataFrame, state_dir: str):
+        self.spark, self.admins, self.state_dir = spark, admins, state_dir
+
+    def _previous_state(self, batch_id: int) -> DataFrame:
+        try:
+            with_version = T.StructType(SCHEMAS["requests"].fields + [T.StructField("v", T.LongType())])
+            versions = self.spark.read.schema(with_version).parquet(self.state_dir)
+            versions = versions.filter(F.col("v") < batch_id)
+            latest = versions.agg(F.max("v")).first()[0]
+        except AnalysisException:
+            latest = None
+        if latest is None:
+            return self.spark.createDataFrame([], SCHEMAS["requests"])
+        return versions.filter(F.col("v") == latest).select(*REQUEST_COLUMNS)
+
+    def label(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's requests with live_userid, live_admin, level and status; writes
+        the next state version."""
+        rows = batch.select(*REQUEST_COLUMNS).withColumn("_carried", F.lit(False))
+        carried = self._previous_state(batch_id).withColumn("_carried", F.lit(True))
+        combined = rows.unionByName(carried)
+        events = combined.filter(F.col("sid").isNotNull() & (
+            (F.col("route").isin(LOGIN, REGISTER) & F.col("userid").isNotNull())
+            | (F.col("route") == LOGOUT)))
+        # Logins older than twelve hours before the newest request can be live for no
+        # later request (the log arrives in time order), so they leave the state.
+        horizon = combined.agg(F.max("ts")).scalar() - F.make_dt_interval(F.lit(0), F.lit(LOGIN_HOURS))
+        latest = (events.groupBy("sid")
+                  .agg(F.max_by(F.struct(*REQUEST_COLUMNS), F.struct("ts", "seq")).alias("r"))
+                  .select("r.*")
+                  .filter((F.col("route") != LOGOUT) & (F.col("ts") > horizon)))
+        latest.write.mode("overwrite").parquet(f"{self.state_dir}/v={batch_id}")
+        labelled = label_requests(combined, self.admins)
+        return labelled.filter(~F.col("_carried")).drop("_carried")
+
+
+def each_batch(work):
+    """Wrap a micro-batch function: cache the batch (it is read more than once, and
+    re-reading would re-run the stream's stateful steps), skip empty batches."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                work(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
+def deduplicated(requests: DataFrame) -> DataFrame:
+    """Lines shipped twice (same seq) give one row, within the watermark."""
+    return (requests.withColumn("event_time", event_time("ts"))
+            .withWatermark("event_time", DEDUP_DELAY)
+            .dropDuplicatesWithinWatermark(["seq"])
+            .drop("event_time"))
+
+
+def start_audit_stream(spark: SparkSession, requests: DataFrame, admins: DataFrame, folder: str,
                        available_now: bool = True):
-    writer = (labelled.select("seq", "sid", "userid", "status").writeStream
-              .outputMode("append").format("parquet")
-              .option("path", audit_dir).option("checkpointLocation", checkpoint_dir))
+    labeller = SessionLabeller(spark, admins, f"{folder}/state")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        labelled = labeller.label(batch, batch_id)
+        (labelled.select("seq", "sid", F.col("live_userid").alias("userid"), "status")
+         .write.mode("overwrite").parquet(f"{folder}/audit/batch={batch_id}"))
+
+    writer = (deduplicated(requests).writeStream
+              .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(each_batch(publish)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -119,7 +107,5 @@ def stream_access_audit(spark: SparkSession, base: str, out_dir: str | None = No
     folder = output_folder(spark, "stream_access_audit", out_dir)
     requests = read_stream(spark, requests_path or base, "requests",
                            None if requests_path else "requests.parquet")
-    query = start_audit_stream(labelled_requests(requests, t.admins), f"{folder}/audit",
-                               f"{folder}/checkpoint")
-    query.awaitTermination()
+    start_audit_stream(spark, requests, t.admins, folder).awaitTermination()
     return spark.read.parquet(f"{folder}/audit").select("seq", "sid", "userid", "status")

@@ -1,7 +1,7 @@
 """Streaming join recording: every authorized room or stage join request in the
 request stream becomes a join-history row.
 
-The request stream is labelled by the session state machine of the audit stream;
+The request stream is labelled with the session state of the audit stream;
 each micro-batch numbers its accepted joins after the highest id written so far and
 writes them as its own folder (``batch=<id>``, then by day), so a retried batch
 rewrites exactly its own rows and a restart resumes from the checkpoint.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import number_rows, seq_bucket
 from ..operators import links
 from ..plans.common import output_folder, tables
-from .access import labelled_requests
+from .access import SessionLabeller, deduplicated, each_batch
 from .sources import read_stream
 
 HISTORY_COLUMNS = ("meethistoryid", "userid", "projectid", "jointime")
@@ -31,11 +31,15 @@ def _written_max(spark: SparkSession, folder: str, batch_id: int) -> int:
     return int(value or 0)
 
 
-def start_join_recorder(spark: SparkSession, labelled: DataFrame, projects: DataFrame,
-                        existing_max: int, joins_dir: str, checkpoint_dir: str,
+def start_join_recorder(spark: SparkSession, requests: DataFrame, admins: DataFrame,
+                        projects: DataFrame, existing_max: int, folder: str,
                         available_now: bool = True):
+    labeller = SessionLabeller(spark, admins, f"{folder}/state")
+    joins_dir = f"{folder}/joins"
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        asks = links.room_requests(batch.withColumnRenamed("userid", "live_userid"), projects)
+        labelled = labeller.label(batch, batch_id)
+        asks = links.room_requests(labelled, projects)
         ok = asks.filter(F.col("status") == "ok").select(
             "seq", "userid", "projectid", F.col("ts").alias("jointime"))
         start = max(existing_max, _written_max(spark, joins_dir, batch_id))
@@ -43,7 +47,8 @@ def start_join_recorder(spark: SparkSession, labelled: DataFrame, projects: Data
         (rows.select(*HISTORY_COLUMNS).withColumn("day", F.to_date("jointime"))
          .write.mode("overwrite").partitionBy("day").parquet(f"{joins_dir}/batch={batch_id}"))
 
-    writer = labelled.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
+    writer = (deduplicated(requests).writeStream
+              .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(each_batch(append)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -57,8 +62,7 @@ def record_joins(spark: SparkSession, base: str, out_dir: str | None = None,
     existing_max = int(existing.agg(F.max("meethistoryid")).first()[0] or 0)
     requests = read_stream(spark, requests_path or base, "requests",
                            None if requests_path else "requests.parquet")
-    query = start_join_recorder(spark, labelled_requests(requests, t.admins), t.projects,
-                                existing_max, f"{folder}/joins", f"{folder}/checkpoint")
+    query = start_join_recorder(spark, requests, t.admins, t.projects, existing_max, folder)
     query.awaitTermination()
     try:
         added = spark.read.parquet(f"{folder}/joins").select(*HISTORY_COLUMNS)
