@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -46,68 +47,106 @@ RESULT_SCHEMA = T.StructType([
 _KIND_ORDER = {"leave": 0, "enter": 1, "bulk": 2}
 
 
-def _live(slot: dict, at_seq: int) -> bool:
-    deleted_since = slot["deleted_since"]
-    if deleted_since is not None and deleted_since < at_seq:
-        return False
-    return slot["init_deleted"] is False
+def _micros(values) -> np.ndarray:
+    return pd.to_datetime(pd.Series(values)).astype("datetime64[us]").astype("int64").to_numpy()
 
 
 def replay_day(events: pd.DataFrame) -> pd.DataFrame:
-    """Replay one day's slot versions and bulk edits in seq order."""
+    """Replay one day's slot versions and bulk edits in seq order.
+
+    The day's slots live in arrays; a bulk edit is a vectorized mask over them
+    (live at its seq, ends after its cutoff), an arg-min for the anchor and one
+    vectorized shift, so each edit costs a pass over the day's slots in numpy.
+    """
     events = events.assign(_k=events["kind"].map(_KIND_ORDER)).sort_values(["seq", "_k", "meetid"])
     day = events["day"].iloc[0]
-    slots: dict[int, dict] = {}
+    slot_rows = events[events["kind"] == "enter"]
+    ids = pd.unique(slot_rows["meetid"].astype("int64"))
+    index = {int(m): i for i, m in enumerate(ids)}
+    n = len(ids)
+    present = np.zeros(n, dtype=bool)
+    start = np.zeros(n, dtype="int64")
+    has_start = np.zeros(n, dtype=bool)
+    duration = np.zeros(n, dtype="int64")
+    has_duration = np.zeros(n, dtype=bool)
+    init_false = np.zeros(n, dtype=bool)
+    init_null = np.ones(n, dtype=bool)
+    init_value = np.zeros(n, dtype=bool)
+    deleted_since = np.full(n, np.iinfo("int64").max, dtype="int64")
+    meetids = ids.astype("int64")
+    other = {f: np.empty(n, dtype=object) for f in ("adminid", "projectid", "title")}
+    ev_start = _micros(events["starttime"])
+    ev_has_start = events["starttime"].notna().to_numpy()
+    ev_cutoff = _micros(events["cutoff"])
     outcomes = []
-    for ev in events.to_dict("records"):
+    for pos, ev in enumerate(events.to_dict("records")):
         kind = ev["kind"]
         if kind == "leave":
-            slots.pop(int(ev["meetid"]), None)
+            i = index.get(int(ev["meetid"]))
+            if i is not None:
+                present[i] = False
         elif kind == "enter":
-            slots[int(ev["meetid"])] = {
-                "adminid": ev["adminid"], "projectid": ev["projectid"],
-                "starttime": ev["starttime"], "duration": ev["duration"], "title": ev["title"],
-                "init_deleted": None if pd.isna(ev["init_deleted"]) else bool(ev["init_deleted"]),
-                "deleted_since": None if pd.isna(ev["deleted_since"]) else int(ev["deleted_since"]),
-            }
+            i = index[int(ev["meetid"])]
+            present[i] = True
+            has_start[i] = bool(ev_has_start[pos])
+            start[i] = ev_start[pos] if has_start[i] else 0
+            has_duration[i] = pd.notna(ev["duration"])
+            duration[i] = int(ev["duration"]) if has_duration[i] else 0
+            for f in other:
+                other[f][i] = None if pd.isna(ev[f]) else ev[f]
+            flag = ev["init_deleted"]
+            init_null[i] = pd.isna(flag)
+            init_value[i] = False if init_null[i] else bool(flag)
+            init_false[i] = (not init_null[i]) and not init_value[i]
+            since = ev["deleted_since"]
+            deleted_since[i] = np.iinfo("int64").max if pd.isna(since) else int(since)
         else:
-            seq, cutoff = int(ev["seq"]), ev["cutoff"]
-            cands = []
-            for mid, s in slots.items():
-                if pd.isna(s["duration"]) or pd.isna(s["starttime"]) or not _live(s, seq):
-                    continue
-                end = s["starttime"] + pd.Timedelta(minutes=int(s["duration"]))
-                if pd.notna(cutoff) and end > cutoff:
-                    cands.append((s["starttime"], mid))
-            if not cands:
+            seq = int(ev["seq"])
+            live = present & init_false & (deleted_since >= seq) & has_start & has_duration
+            ends = start + duration * 60_000_000
+            cands = live & (ends > ev_cutoff[pos]) if pd.notna(ev["cutoff"]) else np.zeros(n, dtype=bool)
+            if not cands.any():
                 outcomes.append((seq, "no_anchor"))
                 continue
-            anchor_start, anchor = min(cands)
-            if pd.isna(ev["meetid"]) or anchor != int(ev["meetid"]):
+            where = np.flatnonzero(cands)
+            anchor = where[np.lexsort((meetids[where], start[where]))[0]]
+            if pd.isna(ev["meetid"]) or int(meetids[anchor]) != int(ev["meetid"]):
                 outcomes.append((seq, "not_anchor"))
                 continue
-            a = slots[anchor]
-            delta = (ev["starttime"] - anchor_start) + pd.Timedelta(
-                minutes=int(ev["duration"]) - int(a["duration"]))
-            for _, mid in cands:
-                if mid != anchor:
-                    slots[mid]["starttime"] = slots[mid]["starttime"] + delta
-            for f in FIELDS:
-                a[f] = ev[f]
+            delta = (ev_start[pos] - start[anchor]) + (int(ev["duration"]) - duration[anchor]) * 60_000_000
+            shift = cands.copy()
+            shift[anchor] = False
+            start[shift] += delta
+            start[anchor] = ev_start[pos]
+            duration[anchor] = int(ev["duration"])
+            for f in other:
+                other[f][anchor] = None if pd.isna(ev[f]) else ev[f]
             outcomes.append((seq, None))
-    rows = []
-    for mid, s in slots.items():
-        deleted = True if s["deleted_since"] is not None else s["init_deleted"]
-        rows.append(("slot", None, None, mid, s["adminid"], s["projectid"], s["starttime"],
-                     s["duration"], s["title"], day, deleted))
-    for seq, reason in outcomes:
-        rows.append(("bulk", seq, reason, None, None, None, None, None, None, day, None))
-    out = pd.DataFrame(rows, columns=[f.name for f in RESULT_SCHEMA.fields])
-    for col in ("seq", "meetid", "adminid", "projectid"):
-        out[col] = out[col].astype("Int64")
-    out["duration"] = out["duration"].astype("Int32")
-    out["starttime"] = pd.to_datetime(out["starttime"])
-    return out
+    keep = np.flatnonzero(present)
+    deleted = np.where(deleted_since[keep] != np.iinfo("int64").max, True, init_value[keep])
+    slots = pd.DataFrame({
+        "row_kind": "slot", "seq": pd.array([None] * len(keep), dtype="Int64"),
+        "reason": None, "meetid": meetids[keep],
+        "adminid": pd.array(other["adminid"][keep], dtype="Int64"),
+        "projectid": pd.array(other["projectid"][keep], dtype="Int64"),
+        "starttime": pd.to_datetime(np.where(has_start[keep], start[keep], np.iinfo("int64").min).astype("datetime64[us]")),
+        "duration": pd.array(np.where(has_duration[keep], duration[keep], 0), dtype="Int32"),
+        "title": other["title"][keep], "e_date": day,
+        "isdeleted": pd.array(np.where(init_null[keep] & (deleted_since[keep] == np.iinfo("int64").max),
+                                       None, deleted), dtype="boolean"),
+    })
+    slots.loc[~has_start[keep], "starttime"] = pd.NaT
+    slots.loc[~has_duration[keep], "duration"] = pd.NA
+    bulk = pd.DataFrame({"row_kind": "bulk", "seq": pd.array([o[0] for o in outcomes], dtype="Int64"),
+                         "reason": [o[1] for o in outcomes], "meetid": pd.array([None] * len(outcomes), dtype="Int64"),
+                         "adminid": pd.array([None] * len(outcomes), dtype="Int64"),
+                         "projectid": pd.array([None] * len(outcomes), dtype="Int64"),
+                         "starttime": pd.to_datetime(pd.Series([None] * len(outcomes), dtype="datetime64[us]")),
+                         "duration": pd.array([None] * len(outcomes), dtype="Int32"),
+                         "title": [None] * len(outcomes), "e_date": day,
+                         "isdeleted": pd.array([None] * len(outcomes), dtype="boolean")})
+    out = pd.concat([slots, bulk], ignore_index=True)
+    return out[[f.name for f in RESULT_SCHEMA.fields]]
 
 
 def _fields(df: DataFrame) -> list:

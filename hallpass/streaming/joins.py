@@ -2,9 +2,10 @@
 request stream becomes a join-history row.
 
 The request stream is labelled with the session state of the audit stream;
-each micro-batch numbers its accepted joins after the highest id written so far and
-writes them as its own folder (``batch=<id>``, then by day), so a retried batch
-rewrites exactly its own rows and a restart resumes from the checkpoint.
+each micro-batch numbers its accepted joins after the highest id handed out so far
+(kept as a one-row version per batch), writes them as its own folder (``batch=<id>``,
+then by day), so a retried batch rewrites exactly its own rows and a restart resumes
+from the checkpoint.
 """
 
 from __future__ import annotations
@@ -22,30 +23,36 @@ from .sources import read_stream
 HISTORY_COLUMNS = ("meethistoryid", "userid", "projectid", "jointime")
 
 
-def _written_max(spark: SparkSession, folder: str, batch_id: int) -> int:
+def _last_id(spark: SparkSession, ids_dir: str, batch_id: int, existing_max: int) -> int:
+    """Highest join id handed out by the batches before ``batch_id`` (one-row versions)."""
     try:
-        done = spark.read.parquet(folder).filter(F.col("batch") < batch_id)
+        versions = spark.read.schema("last_id bigint, v bigint").parquet(ids_dir)
+        row = (versions.filter(F.col("v") < batch_id).orderBy(F.desc("v")).limit(1)
+               .select("last_id").first())
     except AnalysisException:
-        return 0
-    value = done.agg(F.max("meethistoryid")).first()[0]
-    return int(value or 0)
+        row = None
+    return max(existing_max, int(row[0])) if row and row[0] is not None else existing_max
 
 
 def start_join_recorder(spark: SparkSession, requests: DataFrame, admins: DataFrame,
                         projects: DataFrame, existing_max: int, folder: str,
                         available_now: bool = True):
     labeller = SessionLabeller(spark, admins, f"{folder}/state")
-    joins_dir = f"{folder}/joins"
+    joins_dir, ids_dir = f"{folder}/joins", f"{folder}/ids"
 
     def append(batch: DataFrame, batch_id: int) -> None:
         labelled = labeller.label(batch, batch_id)
         asks = links.room_requests(labelled, projects)
         ok = asks.filter(F.col("status") == "ok").select(
             "seq", "userid", "projectid", F.col("ts").alias("jointime"))
-        start = max(existing_max, _written_max(spark, joins_dir, batch_id))
+        start = _last_id(spark, ids_dir, batch_id, existing_max)
         rows = number_rows(ok, ["seq"], seq_bucket("seq"), "meethistoryid", start)
+        target = f"{joins_dir}/batch={batch_id}"
         (rows.select(*HISTORY_COLUMNS).withColumn("day", F.to_date("jointime"))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{joins_dir}/batch={batch_id}"))
+         .write.mode("overwrite").partitionBy("day").parquet(target))
+        written = spark.read.parquet(target).agg(F.max("meethistoryid")).first()[0]
+        (spark.createDataFrame([(int(written) if written is not None else start,)], "last_id bigint")
+         .write.mode("overwrite").parquet(f"{ids_dir}/v={batch_id}"))
 
     writer = (deduplicated(requests).writeStream
               .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(each_batch(append)))

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+
+import pytest
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -144,8 +147,10 @@ def bulk_fields(body):
     return _BULK.get(body)
 
 
-def test_replay_matches_sequential_replay(spark, mid_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_replay_matches_sequential_replay(spark, scale):
     global _BULK
+    mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     requests = spark.read.parquet(f"{mid_dir}/requests.parquet")
     schedule = spark.read.parquet(f"{mid_dir}/schedule.parquet")
     audit = access_plan.access_audit(spark, mid_dir).toPandas()
