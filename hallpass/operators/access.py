@@ -61,8 +61,8 @@ def status(level: Column, live: Column, admin: Column) -> Column:
             .otherwise(F.lit(200))).cast("int")
 
 
-def _hour_bucket(ts: str = "ts") -> Column:
-    return F.expr(f"unix_micros(cast({ts} as timestamp)) div {BUCKET_MINUTES * 60 * 1000000}")
+def _hour_bucket(ts: str = "ts", minutes: int = BUCKET_MINUTES) -> Column:
+    return F.expr(f"unix_micros(cast({ts} as timestamp)) div {int(minutes) * 60 * 1000000}")
 
 
 def sign_in_events(requests: DataFrame, admins: DataFrame) -> DataFrame:
@@ -84,12 +84,13 @@ def _event_struct() -> Column:
                            F.col("event_admin").alias("e_admin")))
 
 
-def label_requests(requests: DataFrame, admins: DataFrame,
-                   keep: Column | None = None) -> DataFrame:
+def label_requests(requests: DataFrame, admins: DataFrame, keep: Column | None = None,
+                   bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Every distinct request (optionally only those matching ``keep``) with the
     session's live user, admin flag and the access status.
 
     Output keeps the request columns and adds live_userid, live_admin, level, status.
+    ``bucket_minutes`` sets how finely one session's rows are split across tasks.
     """
     cols = requests.columns
     base = requests
@@ -98,7 +99,7 @@ def label_requests(requests: DataFrame, admins: DataFrame,
         base = base.filter(needed)
     marked = sign_in_events(base, admins)
     with_sid = (marked.filter(F.col("sid").isNotNull())
-                .withColumn("bucket", _hour_bucket())
+                .withColumn("bucket", _hour_bucket(minutes=bucket_minutes))
                 .repartition("sid", "bucket")
                 .dropDuplicates(["sid", "bucket", "seq"])
                 .withColumn("ev", _event_struct()))
