@@ -33,8 +33,3 @@ def form_encode(s: Column) -> Column:
 def full_name(first: Column, last: Column) -> Column:
     """first + ' ' + last, NULL parts taken as empty."""
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
-
-
-def capitalize_first(s: Column) -> Column:
-    """Upper-case the first character only; the rest keep their case."""
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.substring(s, 2, 1 << 30))

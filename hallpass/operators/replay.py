@@ -11,7 +11,6 @@ leaving each day and that day's bulk edits are replayed in seq order per day wit
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
