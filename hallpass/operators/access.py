@@ -172,3 +172,41 @@ def session_intervals(requests: DataFrame, admins: DataFrame) -> DataFrame:
                 .otherwise(F.lit("expiry")))
     return (joined.withColumn("end_ts", end).withColumn("ended_by", ended_by)
             .select("seq", "sid", "userid", "is_admin", "start_ts", "end_ts", "ended_by"))
+
+
+def hourly_live_sessions(intervals: DataFrame) -> DataFrame:
+    """Per (day, hour): sessions signed in at some moment of that hour, and admin ones.
+
+    Each sign-in interval [start_ts, end_ts) is expanded to the (at most thirteen)
+    hours it touches, then counted per hour: no ordering over the whole log.
+    """
+    hour_us = 3600 * 1000000
+    first = F.expr(f"unix_micros(cast(start_ts as timestamp)) div {hour_us}")
+    last = F.expr(f"(unix_micros(cast(end_ts as timestamp)) - 1) div {hour_us}")
+    hours = (intervals.filter(F.col("end_ts") > F.col("start_ts"))
+             .select("seq", "is_admin", F.explode(F.sequence(first, last)).alias("h")))
+    stamp = F.timestamp_micros(F.col("h") * hour_us).cast("timestamp_ntz")
+    return (hours.groupBy("h").agg(F.count(F.lit(1)).alias("sessions"),
+                                   F.count_if("is_admin").alias("admin_sessions"))
+            .select(F.to_date(stamp).alias("day"), F.hour(stamp).cast("int").alias("hour"),
+                    F.col("sessions").cast("bigint").alias("sessions"),
+                    F.col("admin_sessions").cast("bigint").alias("admin_sessions")))
+
+
+def route_health(labelled: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Per (day, method, route): requests, access outcomes, invalid bodies, sessions.
+
+    ``labelled`` is ``label_requests`` of the log; ``reasons`` holds (seq, reason) of the
+    routes that have body rules.
+    """
+    rows = labelled.join(reasons.select("seq", "reason"), "seq", "left")
+    return (rows.groupBy(F.to_date("ts").alias("day"), "method", "route")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(F.col("status") == 200).alias("allowed"),
+                 F.count_if(F.col("status") == 401).alias("unauthorized"),
+                 F.count_if(F.col("status") == 403).alias("forbidden"),
+                 F.count_if(F.col("reason").isNotNull()).alias("invalid_bodies"),
+                 F.countDistinct("sid").alias("sessions"))
+            .select("day", "method", "route",
+                    *[F.col(c).cast("bigint").alias(c) for c in
+                      ("requests", "allowed", "unauthorized", "forbidden", "invalid_bodies", "sessions")]))

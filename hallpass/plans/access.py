@@ -16,3 +16,18 @@ def access_audit(spark: SparkSession, base: str) -> DataFrame:
 def session_intervals(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return access.session_intervals(t.requests, t.admins)
+
+
+def hourly_live_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Signed-in sessions per local hour (from the reconstructed login sessions)."""
+    t = tables(spark, base)
+    return access.hourly_live_sessions(access.session_intervals(t.requests, t.admins))
+
+
+def route_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and route: traffic, access outcomes and invalid request bodies."""
+    from ..operators.validation import validate_registrations, validate_requests
+    t = tables(spark, base)
+    reasons = (validate_requests(t.requests).select("seq", "reason")
+               .unionByName(validate_registrations(t.requests).select("seq", "reason")))
+    return access.route_health(access.label_requests(t.requests, t.admins), reasons)
