@@ -137,3 +137,50 @@ def hourly_join_load(meethistory: DataFrame) -> DataFrame:
                     F.col("users").cast("bigint").alias("users"),
                     F.col("stage_joins").cast("bigint").alias("stage_joins"),
                     F.col("top_projectid").cast("bigint").alias("top_projectid")))
+
+
+def project_engagement(projects: DataFrame, participates: DataFrame, schedule: DataFrame,
+                       meethistory: DataFrame, users: DataFrame) -> DataFrame:
+    """Per catalog project: team size, live slots, room joins and visitors, company
+    representatives among the visitors, and team members who joined their own room.
+
+    Each fact table is reduced to one row per project (or per project and user) before
+    the joins; visitor pairs are distinct (room, user) pairs, so the busiest room never
+    meets the user table with more than one row per visitor.
+    """
+    team = participates.select("projectid", "userid").distinct()
+    members = team.groupBy("projectid").agg(F.count(F.lit(1)).alias("members"))
+    slots = (live_project_slots(schedule).groupBy("projectid")
+             .agg(F.count(F.lit(1)).alias("live_slots")))
+    joins = (meethistory.filter(F.col("projectid").isNotNull())
+             .groupBy("projectid").agg(F.countDistinct("meethistoryid").alias("joins")))
+    pairs = meethistory.filter(F.col("projectid").isNotNull()).select("projectid", "userid").distinct()
+    roles = users.select("userid", "user_role")
+    visitor_rows = (pairs.join(roles, "userid", "left")
+                    .join(team.withColumn("_member", F.lit(True)), ["projectid", "userid"], "left"))
+    visitors = visitor_rows.groupBy("projectid").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.col("user_role") == "Company Representative").alias("company_visitors"),
+        F.count_if(F.coalesce(F.col("_member"), F.lit(False))).alias("team_visitors"))
+    out = (projects.select("projectid", "project_title", "islatest")
+           .join(members, "projectid", "left").join(slots, "projectid", "left")
+           .join(joins, "projectid", "left").join(visitors, "projectid", "left"))
+    counts = ("members", "live_slots", "joins", "visitors", "company_visitors", "team_visitors")
+    return out.select("projectid", "project_title", "islatest",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def attendee_activity(meethistory: DataFrame, users: DataFrame) -> DataFrame:
+    """Per registered user with joins: days online, rooms, stage joins, joins, first and
+    last join."""
+    joins = meethistory.dropDuplicates(["meethistoryid"])
+    per_user = joins.groupBy("userid").agg(
+        F.countDistinct(F.to_date("jointime")).alias("online_days"),
+        F.countDistinct("projectid").alias("rooms"),
+        F.count_if(F.col("projectid").isNull()).alias("stage_joins"),
+        F.count(F.lit(1)).alias("joins"),
+        F.min("jointime").alias("first_join"), F.max("jointime").alias("last_join"))
+    return (per_user.join(users.select("userid", "user_role"), "userid")
+            .select("userid", "user_role",
+                    *[F.col(c).cast("bigint").alias(c) for c in ("online_days", "rooms", "stage_joins", "joins")],
+                    "first_join", "last_join"))

@@ -76,3 +76,13 @@ def daily_room_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_join_load(spark: SparkSession, base: str) -> DataFrame:
     return traffic.hourly_join_load(tables(spark, base).meethistory)
+
+
+def project_engagement(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return traffic.project_engagement(t.projects, t.participates, t.schedule, t.meethistory, t.users)
+
+
+def attendee_activity(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return traffic.attendee_activity(t.meethistory, t.users)
