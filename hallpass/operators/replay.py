@@ -152,13 +152,21 @@ def _fields(df: DataFrame) -> list:
     return [F.col(c) for c in FIELDS] + [F.col("e_date")]
 
 
-def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: DataFrame
-                            ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: DataFrame,
+                            cache: list | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Final schedule, rejected changes (seq, reason) and change messages (seq, topic).
 
     ``labelled``: the schedule requests with their access status; ``items``: the create
-    and update items with their validation reason.
+    and update items with their validation reason. When ``cache`` is a list, frames
+    that feed several outputs are persisted and appended to it, for the caller to
+    release once the outputs are written.
     """
+
+    def keep(df: DataFrame) -> DataFrame:
+        if cache is None:
+            return df
+        cache.append(df.persist())
+        return df
     allowed = sch.authorized(labelled)
     # Creates: ids in (seq, item) order, independent of everything else.
     creates = (items.filter((F.col("kind") == "create") & F.col("reason").isNull())
@@ -166,12 +174,13 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
     creates = number_rows(creates, ["seq", "item"], seq_bucket("seq"), "meetid",
                           max_id(schedule, "meetid"))
     # Creates, slot birth times and deletes each feed several branches below.
-    creates = creates.select("seq", "meetid", *sch.event_fields(F.col("event"))).persist()
+    creates = keep(creates.select("seq", "meetid", *sch.event_fields(F.col("event"))))
     initial = schedule.select(F.lit(-1).cast("bigint").alias("seq"), "meetid", *FIELDS, "e_date",
                               F.col("isdeleted").alias("init_deleted"))
     born = (initial.select("meetid", F.col("seq").alias("born"), "init_deleted")
             .unionByName(creates.select("meetid", F.col("seq").alias("born"),
-                                        F.lit(False).alias("init_deleted")))).persist()
+                                        F.lit(False).alias("init_deleted"))))
+    born = keep(born)
     # Updates and deletes act only on slots that exist at their seq.
     updates = (items.filter((F.col("kind") == "update") & F.col("reason").isNull())
                .join(allowed, "seq", "left_semi")
@@ -181,7 +190,7 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
     bad_updates = updates.filter(F.col("born").isNull() | (F.col("born") >= F.col("seq"))) \
         .select("seq", F.lit("not_found").alias("reason"))
     updates = updates.filter(F.col("born") < F.col("seq")).select("seq", "meetid", *FIELDS, "e_date")
-    deletes = sch.delete_requests(labelled).join(born, "meetid", "left").persist()
+    deletes = keep(sch.delete_requests(labelled).join(born, "meetid", "left"))
     bad_deletes = deletes.filter(F.col("born").isNull() | (F.col("born") >= F.col("seq"))) \
         .select("seq", F.lit("not_found").alias("reason"))
     deletes = deletes.filter(F.col("born") < F.col("seq"))
@@ -212,8 +221,8 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
                     F.lit(None).cast("boolean").alias("init_deleted"),
                     F.lit(None).cast("bigint").alias("deleted_since"), "cutoff"))
     events = enters.unionByName(leaves).unionByName(bulk).select(*[f.name for f in EVENT_SCHEMA.fields])
-    # The replay result feeds the schedule, the rejects and the messages: keep it.
-    replayed = events.groupBy("day").applyInPandas(replay_day, RESULT_SCHEMA).persist()
+    # The replay result feeds the schedule, the rejects and the messages.
+    replayed = keep(events.groupBy("day").applyInPandas(replay_day, RESULT_SCHEMA))
     final = (replayed.filter(F.col("row_kind") == "slot")
              .select(*sch.SCHEDULE_COLUMNS))
     outcomes = replayed.filter(F.col("row_kind") == "bulk").select("seq", "reason")

@@ -31,19 +31,22 @@ def post_announcements(spark: SparkSession, base: str, out_dir: str | None = Non
     return out
 
 
-def _state(t):
-    asks = _asks(t).persist()
-    posted = ann.post_announcements(asks).persist()
-    deletes = ann.delete_announcements(asks, posted).persist()
+def _state(t, persist: bool = False):
+    asks = _asks(t)
+    asks = asks.persist() if persist else asks
+    posted = ann.post_announcements(asks)
+    deletes = ann.delete_announcements(asks, posted)
     return asks, posted, deletes
 
 
 def delete_announcements(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Outcome of every delete request; writes the announcements left afterwards."""
-    asks, posted, deletes = _state(tables(spark, base))
+    asks, posted, deletes = _state(tables(spark, base), persist=True)
     folder = output_folder(spark, "delete_announcements", out_dir)
-    write_parquet(ann.current_announcements(posted, deletes), f"{folder}/announcements")
-    return write_and_reload(spark, deletes, f"{folder}/deletes")
+    out = write_and_reload(spark, deletes, f"{folder}/deletes")
+    write_parquet(ann.current_announcements(posted, out), f"{folder}/announcements")
+    asks.unpersist()
+    return out
 
 
 def announcement_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -57,7 +60,7 @@ def change_feed(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     labelled = label_requests(t.requests, t.admins,
                               keep=F.col("route").isin(sch.EVENTS_ROUTE, sch.EVENT_ROUTE,
-                                                       sch.BULK_ROUTE)).persist()
+                                                       sch.BULK_ROUTE))
     _, schedule_messages = replay_schedule_changes(t.schedule, labelled,
                                                    sch.event_items(t.requests))[1:]
     asks, _, deletes = _state(t)

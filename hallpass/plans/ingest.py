@@ -17,25 +17,30 @@ def load_tables(spark: SparkSession, base: str) -> DataFrame:
     return _load_tables(spark, base)
 
 
-def _added(t) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return ing.register_users(t.users, ing.registrations(t.requests).persist())
+def _added(t) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Next users table, rejects, added accounts, and the cached registrations to release."""
+    regs = ing.registrations(t.requests).persist()
+    return (*ing.register_users(t.users, regs), regs)
 
 
 def register_users(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
-    nxt, rejects, _ = _added(t)
+    nxt, rejects, _, regs = _added(t)
     folder = output_folder(spark, "register_users", out_dir)
+    out = write_and_reload(spark, nxt, f"{folder}/users")
     write_parquet(rejects, f"{folder}/rejects")
-    return write_and_reload(spark, nxt, f"{folder}/users")
+    regs.unpersist()
+    return out
 
 
 def register_role_details(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
-    _, _, added = _added(t)
+    _, _, added, regs = _added(t)
     folder = output_folder(spark, "register_role_details", out_dir)
     details = write_and_reload(spark, ing.register_role_details(
         added, t.student_researchers, t.advisors, t.company_representatives),
         f"{folder}/new_role_rows")
+    regs.unpersist()
     for _, table, _ in ing.ROLE_TABLES:
         write_parquet(ing.role_table_rows(details, table, t[table]), f"{folder}/{table}")
     return details
@@ -43,11 +48,13 @@ def register_role_details(spark: SparkSession, base: str, out_dir: str | None =
 
 def link_projects(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
-    _, _, added = _added(t)
+    _, _, added, regs = _added(t)
     nxt, rejects = ing.link_projects(added, t.projects, t.participates)
     folder = output_folder(spark, "link_projects", out_dir)
+    out = write_and_reload(spark, nxt, f"{folder}/participates")
     write_parquet(rejects, f"{folder}/rejects")
-    return write_and_reload(spark, nxt, f"{folder}/participates")
+    regs.unpersist()
+    return out
 
 
 def record_check_ins(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

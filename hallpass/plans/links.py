@@ -9,7 +9,7 @@ from ..operators import links
 from ..operators.access import label_requests
 from ..operators.validation import request_reason
 from .common import (DEFAULT_ATTENDEE_PW, DEFAULT_MODERATOR_PW, DEFAULT_PREFIX, DEFAULT_SECRET,
-                     output_folder, tables, write_parquet)
+                     output_folder, tables, write_and_reload, write_parquet)
 
 
 def room_roles(spark: SparkSession, base: str) -> DataFrame:
@@ -43,12 +43,14 @@ def room_join(spark: SparkSession, base: str, prefix: str = DEFAULT_PREFIX,
               attendee_pw: str = DEFAULT_ATTENDEE_PW, out_dir: str | None = None) -> DataFrame:
     """Answer join requests; accepted joins also get join-history rows, written by day."""
     t = tables(spark, base)
-    asks = _room_asks(t).cache()
-    answers = links.room_join(asks, t.users, t.participates, t.admins, prefix, secret,
-                              moderator_pw, attendee_pw)
+    asks = _room_asks(t).persist()
     folder = output_folder(spark, "room_join", out_dir)
+    answers = write_and_reload(spark, links.room_join(asks, t.users, t.participates, t.admins,
+                                                      prefix, secret, moderator_pw, attendee_pw),
+                               f"{folder}/answers")
     history = links.new_join_rows(asks, t.meethistory).withColumn("day", F.to_date("jointime"))
     write_parquet(history, f"{folder}/new_joins", partition_by=["day"])
+    asks.unpersist()
     return answers
 
 

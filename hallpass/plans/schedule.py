@@ -100,8 +100,9 @@ def replay_schedule_changes(spark: SparkSession, base: str, out_dir: str | None
     t = tables(spark, base)
     labelled = _labelled(t, [sch.EVENTS_ROUTE, sch.EVENT_ROUTE, sch.BULK_ROUTE]).persist()
     items = sch.event_items(t.requests).persist()
-    final, rejects, messages = replay(t.schedule, labelled, items)
+    cached = [labelled, items]
+    final, rejects, messages = replay(t.schedule, labelled, items, cache=cached)
     out = _finish(spark, "replay_schedule_changes", out_dir, final, rejects, messages)
-    for df in (labelled, items):
+    for df in cached:
         df.unpersist()
     return out
