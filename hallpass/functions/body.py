@@ -39,6 +39,44 @@ def parsed() -> Column:
     return F.col(PARSED)
 
 
+class Fields:
+    """The parsed body plus per-key columns made once by ``with_fields``.
+
+    Rules that test many keys of one body read the key's JSON type (``_t_<key>``)
+    and string value (``_s_<key>``) from columns instead of repeating the VARIANT
+    lookups in every branch, which keeps the generated code small.
+    """
+
+    def __init__(self, keys_: list[str]):
+        # Column names are numbered: JSON keys are case-sensitive, column names are not.
+        self.position = {key: i for i, key in enumerate(keys_)}
+
+    def kind(self, key: str) -> Column | None:
+        i = self.position.get(key)
+        return None if i is None else F.col(f"_t{i}")
+
+    def text(self, key: str) -> Column | None:
+        i = self.position.get(key)
+        return None if i is None else F.col(f"_s{i}")
+
+
+def with_fields(df, field_keys: list[str], body: str = "body"):
+    """``with_body`` plus the type and string value of each listed key (in that order,
+    as ``Fields(field_keys)`` expects)."""
+    out = with_body(df, body)
+    v = F.col(PARSED)
+    for i, key in enumerate(field_keys):
+        out = out.withColumn(f"_t{i}", F.schema_of_variant(field(v, key))).withColumn(
+            f"_s{i}", F.when(F.col(f"_t{i}") == "STRING", F.try_variant_get(v, _path(key), "string")))
+    return out
+
+
+def _fields_of(v) -> tuple[Column, Fields | None]:
+    if isinstance(v, tuple):
+        return v[0], v[1]
+    return v, None
+
+
 def parsed_keys() -> Column:
     return F.col(KEYS)
 
@@ -47,17 +85,21 @@ def _path(key: str) -> str:
     return f"$.{key}"
 
 
-def field(v: Column, key: str) -> Column:
+def field(v, key: str) -> Column:
+    v, _ = _fields_of(v)
     return F.try_variant_get(v, _path(key), "variant")
 
 
-def kind(v: Column, key: str | None = None) -> Column:
+def kind(v, key: str | None = None) -> Column:
     """JSON type name of the body (or of one of its keys): OBJECT<..>, STRING, BIGINT, VOID..."""
+    v, fields = _fields_of(v)
+    if key is not None and fields is not None and fields.kind(key) is not None:
+        return fields.kind(key)
     target = v if key is None else field(v, key)
     return F.schema_of_variant(target)
 
 
-def is_object(v: Column) -> Column:
+def is_object(v) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -69,9 +111,12 @@ def is_string(v: Column, key: str) -> Column:
     return F.coalesce(kind(v, key) == "STRING", F.lit(False))
 
 
-def string(v: Column, key: str) -> Column:
+def string(v, key: str) -> Column:
     """The key's value when it is a JSON string, else NULL."""
-    return F.when(is_string(v, key), F.try_variant_get(v, _path(key), "string"))
+    col, fields = _fields_of(v)
+    if fields is not None and fields.text(key) is not None:
+        return fields.text(key)
+    return F.when(is_string(v, key), F.try_variant_get(col, _path(key), "string"))
 
 
 def nonempty_string(v: Column, key: str) -> Column:
@@ -87,10 +132,11 @@ def is_number(v: Column, key: str) -> Column:
     return is_json_number(v, key) | F.coalesce(string(v, key).rlike(NUMERIC_TEXT), F.lit(False))
 
 
-def number(v: Column, key: str) -> Column:
+def number(v, key: str) -> Column:
     """The numeric value as a double, from a JSON number or a numeric string."""
     as_text = F.trim(string(v, key)).try_cast("double")
-    return F.when(is_json_number(v, key), F.try_variant_get(v, _path(key), "double")) \
+    col, _ = _fields_of(v)
+    return F.when(is_json_number(v, key), F.try_variant_get(col, _path(key), "double")) \
         .otherwise(F.when(is_number(v, key), as_text))
 
 
@@ -100,10 +146,11 @@ def whole(value: Column) -> Column:
     return F.when(fits, value.try_cast("bigint"))
 
 
-def json_whole_number(v: Column, key: str) -> Column:
+def json_whole_number(v, key: str) -> Column:
     """The value as a bigint when it is a JSON number with an integral value."""
+    col, _ = _fields_of(v)
     return F.when(is_json_number(v, key),
-                  whole(F.try_variant_get(v, _path(key), "double")))
+                  whole(F.try_variant_get(col, _path(key), "double")))
 
 
 def whole_number(v: Column, key: str) -> Column:
@@ -117,9 +164,10 @@ def is_boolean(v: Column, key: str) -> Column:
         F.coalesce(string(v, key).isin("true", "false"), F.lit(False))
 
 
-def boolean(v: Column, key: str) -> Column:
+def boolean(v, key: str) -> Column:
+    col, _ = _fields_of(v)
     return F.when(F.coalesce(kind(v, key) == "BOOLEAN", F.lit(False)),
-                  F.try_variant_get(v, _path(key), "boolean")) \
+                  F.try_variant_get(col, _path(key), "boolean")) \
         .otherwise(F.when(string(v, key) == "true", F.lit(True))
                    .when(string(v, key) == "false", F.lit(False)))
 
@@ -132,9 +180,10 @@ def is_array(v: Column, key: str) -> Column:
     return F.coalesce(kind(v, key).startswith("ARRAY"), F.lit(False))
 
 
-def array(v: Column, key: str) -> Column:
+def array(v, key: str) -> Column:
     """The key's value as array<variant> (NULL when not an array)."""
-    return F.when(is_array(v, key), F.try_variant_get(v, _path(key), "array<variant>"))
+    col, _ = _fields_of(v)
+    return F.when(is_array(v, key), F.try_variant_get(col, _path(key), "array<variant>"))
 
 
 def element_is_number(e: Column) -> Column:

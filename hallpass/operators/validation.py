@@ -65,9 +65,13 @@ def optional(v: Column, key: str, ok: Column) -> Column:
     return ~B.present(v, key) | ok
 
 
-def registration_reason() -> Column:
-    """First failing registration field, 'unknown_key', 'body' or NULL (over ``with_body``)."""
-    v = B.parsed()
+REGISTRATION_KEYS = sorted(set(USER_KEYS) | {k for keys in ROLE_KEYS.values() for k in keys})
+
+
+def registration_reason(fields: "B.Fields | None" = None) -> Column:
+    """First failing registration field, 'unknown_key', 'body' or NULL (over ``with_body``,
+    or ``with_fields`` of REGISTRATION_KEYS for ``fields``)."""
+    v = B.parsed() if fields is None else (B.parsed(), fields)
     role = B.string(v, "user_role")
     is_role = {name: F.coalesce(role == name, F.lit(False)) for name in ROLE_KEYS}
     rules = [
@@ -95,8 +99,9 @@ def registration_reason() -> Column:
 
 
 def validate_registrations(requests: DataFrame) -> DataFrame:
-    regs = B.with_body(requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"]))
-    reason = registration_reason()
+    regs = B.with_fields(requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"]),
+                         REGISTRATION_KEYS)
+    reason = registration_reason(B.Fields(REGISTRATION_KEYS))
     return regs.select("seq", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
@@ -168,10 +173,16 @@ def _schedule_query_reason(v: Column) -> Column:
     return _chain(first_failure(rules), unknown)
 
 
-def request_reason() -> Column:
+def rule_keys() -> list[str]:
+    """Every body key some request rule reads."""
+    keys = {k for rules in REQUEST_RULES.values() for k, _, _ in rules} | set(SCHEDULE_QUERY_KEYS)
+    return sorted(keys)
+
+
+def request_reason(fields: "B.Fields | None" = None) -> Column:
     """Reason of the first failure under the rules of the request's route (NULL = valid),
-    over a frame prepared with ``with_body``."""
-    v = B.parsed()
+    over a frame prepared with ``with_body`` (or ``with_fields`` for ``fields``)."""
+    v = B.parsed() if fields is None else (B.parsed(), fields)
     chain = None
     for (method, route), rules in REQUEST_RULES.items():
         if route == "/api/conf/schedule/events" and method == "GET":
@@ -195,8 +206,9 @@ def has_request_rules() -> Column:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    rows = B.with_body(requests.filter(has_request_rules()).dropDuplicates(["seq"]))
-    reason = request_reason()
+    keys = rule_keys()
+    rows = B.with_fields(requests.filter(has_request_rules()).dropDuplicates(["seq"]), keys)
+    reason = request_reason(B.Fields(keys))
     return rows.select("seq", "route", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
