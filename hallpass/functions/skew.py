@@ -1,0 +1,33 @@
+"""Joins of a fact table to a dimension on a key that may be very hot.
+
+One user (a shared front-desk account) can hold a large share of all joins. A plain
+shuffle join sends all of that key's rows to one task. Here the hottest keys (each
+above ``hot_share`` of the rows, at most ``max_hot`` of them, so the side that is
+broadcast has a proven bound) are joined map-side against their few dimension rows,
+and every other key takes the ordinary shuffle join. No row is dropped: the two parts
+cover the fact table exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.001, max_hot: int = 1000) -> DataFrame:
+    """Keys holding more than ``hot_share`` of the rows, at most ``max_hot`` of them."""
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    return (counts.filter(F.col("_rows") > total * F.lit(hot_share))
+            .orderBy(F.desc("_rows")).limit(max_hot).select(key))
+
+
+def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                            hot_share: float = 0.001, max_hot: int = 1000) -> DataFrame:
+    """``fact.join(dim, key, how)``, with the hottest keys joined by broadcast."""
+    hot = F.broadcast(hot_keys(fact, key, hot_share, max_hot))
+    fact_hot = fact.join(hot, key, "left_semi")
+    fact_rest = fact.join(hot, key, "left_anti")
+    dim_hot = dim.join(hot, key, "left_semi")
+    return (fact_hot.join(F.broadcast(dim_hot), key, how)
+            .unionByName(fact_rest.join(dim, key, how)))
