@@ -23,6 +23,12 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 
 def tables(spark: SparkSession, base: str) -> Tables:
+    """The domain tables of ``base``.
+
+    Times are local wall-clock ``timestamp_ntz``; the jobs' epoch conversions and time
+    buckets assume the UTC session zone, so it is set here for every job.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, base)
 
 
