@@ -23,7 +23,7 @@ HALF_CODE = 256
 CAP_DEVIATIONS = 3.3  # a filter's threshold, in deviations of a random vector's score
 LEAST_FILTERS = 16
 CELLS = 1024
-BLOCK = 4096
+BLOCK = 2048
 
 
 @lru_cache(maxsize=4)
@@ -67,53 +67,74 @@ def _filtered(batches):
                 yield pa.record_batch([*rows.columns, lists], names=[*rows.schema.names, "filters"])
 
 
+def _shared_before(filters: list[np.ndarray], own: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of a left and a right vector, whether they share a filter below ``own``."""
+    places = np.concatenate([left, right])
+    lower = [filters[i][:np.searchsorted(filters[i], own)] for i in places]
+    row = np.repeat(np.arange(len(places)), [len(x) for x in lower])
+    values, column = np.unique(np.concatenate(lower), return_inverse=True)
+    shared = np.zeros((len(left), len(right)), bool)
+    for first in range(0, len(values), 4096):
+        member = np.zeros((len(places), min(4096, len(values) - first)), np.float32)
+        part = (column >= first) & (column < first + 4096)
+        member[row[part], column[part] - first] = 1
+        shared |= member[:len(left)] @ member[len(left):].T > 0
+    return shared
+
+
+def _groups(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest left row that each left row and each right column reaches by links."""
+    rows = np.arange(len(near))
+    while True:
+        columns = np.where(near, rows[:, None], len(near)).min(axis=0)
+        lower = np.minimum(rows, np.where(near, columns, len(near)).min(axis=1))
+        if (lower == rows).all():
+            return rows, columns
+        rows = lower
+
+
 def _compared(least: float):
     """Exact comparison inside one cell of filters, between two blocks of its vectors."""
     def run(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
-        size = block.column("size")[0].as_py()
+        size, cell = (block.column(c)[0].as_py() for c in ("size", "cell"))
         ids, copies, mine, first, second = (block.column(c).to_numpy() for c in ("vec_id", "copies", "block", "low", "high"))
         vectors = _matrix(block.column("embedding").combine_chunks(), size)
-        lists = [np.array(x) for x in block.column("filters").to_pylist()]
-        padded = np.full((len(lists), max(map(len, lists))), -1)
-        for i, own in enumerate(lists):
-            padded[i, :len(own)] = own
-        cell = block.column("cell")[0].as_py()
-        row, at = np.nonzero((padded % CELLS == cell) & (padded >= 0))
-        filters = padded[row, at]
-        n_links, links = np.zeros(len(ids), np.int64), set()
-        for own in np.unique(filters):
-            here = row[filters == own]
-            a, b = here[mine[here] == first[0]], here[mine[here] == second[0]]
-            for start in range(0, len(a), 512):
-                left = a[start:start + 512]
-                i, j = np.nonzero(vectors[left] @ vectors[b].T >= least)
-                i, j = left[i], b[j]
-                keep = i < j if first[0] == second[0] else i != j
-                i, j = i[keep], j[keep]
-                for k in range(0, len(i), 4096):
-                    # A pair counts only in the first filter that it shares.
-                    x, y = i[k:k + 4096], j[k:k + 4096]
-                    p, q = np.where(padded[x] < own, padded[x], -1), np.where(padded[y] < own, padded[y], -2)
-                    new = ~(p[:, :, None] == np.where(q < 0, -2, q)[:, None, :]).any(axis=(1, 2))
-                    x, y = x[new], y[new]
-                    np.add.at(n_links, x, copies[y])
-                    np.add.at(n_links, y, copies[x])
-                    links.update(zip(x.tolist(), y.tolist()))
-        # Only a spanning forest of the links leaves the block.
-        root = list(range(len(ids)))
+        lists = block.column("filters").combine_chunks()
+        filters = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        row, every = np.repeat(np.arange(len(ids)), [len(x) for x in filters]), np.concatenate(filters)
+        row, every = row[every % CELLS == cell], every[every % CELLS == cell]
+        order = np.argsort(every, kind="stable")
+        values, starts = np.unique(every[order], return_index=True)
+        n_links, root = np.zeros(len(ids), np.int64), list(range(len(ids)))
 
         def top(x: int) -> int:
             while root[x] != x:
                 root[x] = root[root[x]]
                 x = root[x]
             return x
-        for x, y in links:
-            x, y = top(x), top(y)
-            root[max(x, y)] = min(x, y)
-        some = np.flatnonzero(n_links)
-        return pa.table([pa.array(ids[some]), pa.array(n_links[some]), pa.array(ids[[top(x) for x in some.tolist()]])
-                         if len(some) else pa.array([], pa.int64())], names=["vec_id", "n_links", "linked"])
+
+        for own, here in zip(values.tolist(), np.split(row[order], starts[1:])):
+            same = first[0] == second[0]
+            left, right = (here, here) if same else (here[mine[here] == first[0]], here[mine[here] == second[0]])
+            near = vectors[left] @ vectors[right].T >= least
+            if same:
+                np.fill_diagonal(near, False)
+            left, right, near = left[near.any(axis=1)], right[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
+            if not near.size:
+                continue
+            for x, y in zip(_groups(near), (left, right)):  # only a spanning forest of the links leaves the block
+                for i, j in zip(y.tolist(), left[x].tolist()):
+                    i, j = top(i), top(j)
+                    root[max(i, j)] = min(i, j)
+            # A pair counts only in the first filter that it shares.
+            new = near & ~_shared_before(filters, own, left, right)
+            n_links[left] += new @ copies[right]
+            if not same:
+                n_links[right] += new.T @ copies[left]
+        linked = np.array([top(i) for i in range(len(ids))], np.int64)
+        some = (linked != np.arange(len(ids))) | (n_links > 0)
+        return pa.table([ids[some], n_links[some], ids[linked[some]]], names=["vec_id", "n_links", "linked"])
     return run
 
 
