@@ -9,9 +9,10 @@ Documents that agree in all bins of a band become candidates, and a candidate co
 only when the full shingle sets meet the threshold. With 40 bands of 6 bins, a pair at
 similarity 0.8 is missed with a probability of 5 in a million, a pair at 0.9 practically never.
 
-A group of n near copies needs no n * n pairs. First each band bucket's members are compared
-with its smallest member, which joins the group into one component. Then only members of
-different components that share a bucket are compared.
+A group of n near copies needs no n * n pairs. First the members of each band bucket are compared
+with one of them, its lead, which joins most groups into one component. In a bucket that then
+still holds several components, the documents outside its largest one are compared with all its
+documents, a block of either side at a time, through an index of the block's shingles.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from .wordhash import hash_shingles, hash_words, mix, slices, text_buffers
 from .worktables import saved
 
 BANDS, BAND_BINS = 40, 6
+BLOCK = 1024
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -77,20 +79,47 @@ def _signatures(width: int, bands: int, band_bins: int):
     return run
 
 
+def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The sorted shingle set of each text."""
+    data, bounds = text_buffers(column)
+    for first, last in slices(bounds):
+        values, counts = hash_shingles(*hash_words(data, bounds[first:last + 1]), width)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        yield from (np.unique(values[i:j]) for i, j in zip(ends[:-1], ends[1:]))
+
+
+def _linked_across(width: int, percent: int):
+    """For one block: links from the documents asked about to those of other components."""
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        asks, ids, parts = (block.column(c).to_numpy() for c in ("asks", "doc_id", "part"))
+        sets = list(_sets(block.column("text").combine_chunks(), width))
+        own = np.flatnonzero(~asks)
+        sizes = np.array([len(s) for s in sets], np.int64)
+        shingles = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in own)])
+        owner = np.repeat(np.arange(len(own)), sizes[own])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], owner[order]
+        links = []
+        for i in np.flatnonzero(asks):
+            low, high = (np.searchsorted(shingles, sets[i], side) for side in ("left", "right"))
+            times = high - low
+            hits = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+            both = np.bincount(owner[hits], minlength=len(own))
+            near = (100 * both >= percent * (sizes[i] + sizes[own] - both)) & (parts[own] != parts[i]) & (both > 0)
+            _, first = np.unique(parts[own][near], return_index=True)  # one link to each component is enough
+            links += [(ids[i], ids[j]) for j in own[near][first]]
+        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+    return run
+
+
 def _verified(width: int, percent: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        data, bounds = text_buffers(column)
-        for first, last in slices(bounds):
-            values, counts = hash_shingles(*hash_words(data, bounds[first:last + 1]), width)
-            ends = np.concatenate([[0], np.cumsum(counts)])
-            yield from (np.unique(values[i:j]) for i, j in zip(ends[:-1], ends[1:]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for one, other in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
+            for one, other in zip(_sets(batch.column("text_a"), width), _sets(batch.column("text_b"), width)):
                 both = 0
                 if 100 * min(len(one), len(other)) >= percent * max(len(one), len(other)):
                     spots = np.minimum(np.searchsorted(one, other), max(len(one) - 1, 0))
@@ -127,36 +156,44 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     members = saved(members, "classes")
     firsts = members.where("doc_id = class_id").select("doc_id").distinct()
     rows = usable.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct()
-    shared = rows.groupBy("band").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
-    buckets = saved(rows.join(shared.select("band", "lead"), "band"), "buckets")
+    shared = rows.groupBy("band").count().where("count > 1").select("band")
+    buckets = saved(rows.join(shared, "band"), "buckets")
 
     candidates = saved(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
 
-    def links(pairs: DataFrame, label: str) -> DataFrame:
-        side = [candidates.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
-        return saved(pairs.join(side[1], "b").join(side[0], "a").select("a", "b", "text_a", "text_b")
-                     .mapInArrow(_verified(width, percent), "a bigint, b bigint"), label)
-
-    tried = buckets.where("doc_id <> lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
-    first = saved(components(links(tried, "first-links"), "first"), "first-components")
-
-    # What the first comparisons left apart although it shares a bucket.
-    placed = (buckets.join(first, buckets.doc_id == first.node, "left")
-              .select("band", "doc_id", F.coalesce("component", "doc_id").alias("part")))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("band")
-    placed = saved(placed.join(mixed, "band", "left_semi"), "mixed-buckets")
-    one, other = (placed.select("band", F.col("doc_id").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab")
-    rest = one.join(other, "band").where("a < b and part_a <> part_b").select("a", "b").distinct()
-    later = links(rest.join(tried, ["a", "b"], "left_anti"), "later-links")
-    part = lambda c: F.coalesce(F.col(f"part_{c}"), F.col(c)).alias(c)
-    for c in "ab":
-        later = later.join(first.select(F.col("node").alias(c), F.col("component").alias(f"part_{c}")), c, "left")
-    merged = components(later.select(part("a"), part("b")), "second")
-
-    final = (firsts.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select(F.col("doc_id").alias("class_id"), F.coalesce("component", "doc_id").alias("node"))
-             .join(merged, "node", "left")
-             .select("class_id", F.coalesce("component", "node").alias("component_id")))
+    def joined(parts: DataFrame, found: DataFrame, label: str) -> DataFrame:
+        for c in "ab":
+            found = found.join(parts.select(F.col("doc_id").alias(c), F.col("part").alias(f"part_{c}")), c)
+        merged = components(found.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")), label)
+        return saved(parts.join(merged, parts.part == merged.node, "left")
+                     .select("doc_id", F.coalesce("component", "part").alias("part")), f"{label}-parts")
+
+    leads = buckets.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("lead"))
+    pairs = (buckets.join(leads, "band").where("doc_id <> lead")
+             .select(F.least("lead", "doc_id").alias("a"), F.greatest("lead", "doc_id").alias("b")).distinct())
+    side = [candidates.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
+    first = saved(pairs.join(side[1], "b").join(side[0], "a").select("a", "b", "text_a", "text_b")
+                  .mapInArrow(_verified(width, percent), "a bigint, b bigint"), "first-links")
+    parts = joined(buckets.select("doc_id", F.col("doc_id").alias("part")).distinct(), first, "first")
+
+    placed = buckets.join(parts, "doc_id")
+    main = (placed.groupBy("band", "part").agg(F.count("*").alias("n"))
+            .groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("n")).where("n > 1"))
+    mixed = saved(placed.join(main.select("band", "main"), "band").select("main", "doc_id", "part").distinct(), "mixed")
+    blocks = mixed.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("answering"),
+                                       F.ceil(F.count_if(F.col("part") != F.col("main")) / BLOCK).cast("int").alias("asking"))
+    sided = mixed.join(blocks, "main").withColumn("at", F.xxhash64("doc_id"))
+    def dealt(asks: bool, own: str, other: str) -> DataFrame:
+        return (sided.select("main", "doc_id", "part", F.lit(asks).alias("asks"), F.pmod("at", own).cast("int").alias(own),
+                             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+                .select("main", "asking", "answering", "asks", "doc_id", "part"))
+    rows = dealt(True, "asking", "answering").where("part <> main").union(dealt(False, "answering", "asking"))
+    across = (rows.join(candidates, "doc_id").groupBy("main", "asking", "answering")
+              .applyInArrow(_linked_across(width, percent), "a bigint, b bigint"))
+    parts = joined(parts, saved(across, "second-links"), "second")
+
+    final = firsts.join(parts, "doc_id", "left").select(
+        F.col("doc_id").alias("class_id"), F.coalesce("part", "doc_id").alias("component_id"))
     grouped = members.join(final, "class_id").groupBy("doc_id", "n_shingles").agg(F.min("component_id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles").join(grouped, ["doc_id", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
