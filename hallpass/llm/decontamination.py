@@ -91,10 +91,18 @@ def _leaks(vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, items: li
            copied: float, paraphrased: float):
     sequences = [x[1] for x in items]
     answers = [set(x[2]) for x in items]
-    masses = np.array([idf[np.searchsorted(vocabulary, np.array(s, np.uint64))].sum() for s in sequences])
+    rarity = idf.astype(np.float64) ** 3
+
+    def least(words: list[int], answer: set[int]) -> float:
+        """Rarity that any passage has that holds enough of an item."""
+        lightest = np.cumsum(np.sort(rarity[np.searchsorted(vocabulary, np.array(words, np.uint64))]))
+        known = np.array([w for w in answer if w in words], np.uint64)
+        share = lambda part: lightest[int(np.ceil(part * len(words))) - 1]
+        return min(share(copied), max(share(paraphrased), rarity[np.searchsorted(vocabulary, known)].sum()))
+
     queries = np.stack([idf[at] @ basis[at] for at in (np.searchsorted(vocabulary, np.array(s, np.uint64)) for s in sequences)])
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    least_mass = paraphrased * masses.min()
+    least_rarity = 0.999 * min(map(least, sequences, answers))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,14 +112,15 @@ def _leaks(vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, items: li
                 words, counts = hash_words(data, bounds[first:last + 1], SEPARATORS)
                 at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
                 weight = np.where(vocabulary[at] == words, idf[at], np.float32(0))
-                total = np.concatenate([[0], np.cumsum(weight, dtype=np.float64)])
+                total = np.concatenate([[0], np.cumsum(np.where(weight > 0, rarity[at], 0))])
                 ends = np.cumsum(counts)
                 number = np.maximum(-(-(counts - PASSAGE) // STEP), 0) + (counts > 0)
                 row = np.repeat(np.arange(len(counts)), number)
                 start = (ends - counts)[row] + STEP * (np.arange(len(row)) - (np.cumsum(number) - number)[row])
                 stop = np.minimum(start + PASSAGE, ends[row])
-                # A passage whose known words weigh too little can't hold half of any item.
-                some = np.flatnonzero(total[stop] - total[start] >= least_mass)
+                # Near a passage without enough rare words, no item can stand. Items may cross its ends.
+                near_by = total[np.minimum(stop + STEP, ends[row])] - total[np.maximum(start - STEP, (ends - counts)[row])]
+                some = np.flatnonzero(near_by >= least_rarity)
                 for k in range(0, len(some), 512):
                     part = some[k:k + 512]
                     latent = np.stack([weight[a:b] @ basis[at[a:b]] for a, b in zip(start[part], stop[part])])
