@@ -85,6 +85,8 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 60) -> np.nda
     Two hidden classes vote independently, each labeler with its own rates. The rates start from
     the belief that labelers are right more often than wrong.
     """
+    if not len(votes):
+        return np.zeros(votes.shape[1] + 1)
     one_hot = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
     truth = 1 / (1 + np.exp(-votes.sum(axis=1)))
     for _ in range(rounds):

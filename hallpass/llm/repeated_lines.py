@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .worktables import saved
 
@@ -17,7 +18,7 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
 
 
-@F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
+@F.pandas_udf(StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long"))
 def _without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     rows = []
     for text, places in zip(texts, dropped):
