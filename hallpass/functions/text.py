@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # E-mail addresses accepted at registration and login: one '@', no blanks, a domain
 # of two or more non-empty labels whose last label is one of these.
 EMAIL_TLDS = ("com", "net", "org", "edu")
-EMAIL_PATTERN = r"^[^@\s]+@([^@\s.]+\.)+(" + "|".join(EMAIL_TLDS) + r")$"
+EMAIL_PATTERN = r"^[^@\s]+@([^@\s.]+\.)+(" + "|".join(EMAIL_TLDS) + r")\z"
 
 
 def utf16_length(s: Column) -> Column:

@@ -71,9 +71,12 @@ def sign_in_events(requests: DataFrame, admins: DataFrame) -> DataFrame:
     signs_in = F.col("route").isin(LOGIN, REGISTER) & F.col("userid").isNotNull()
     marked = requests.withColumn(
         "event", F.when(signs_in, F.lit("in")).when(F.col("route") == LOGOUT, F.lit("out")))
-    marked = marked.join(admin_users, "userid", "left")
+    # Only sign-ins name a user; the rest of the log stays out of the join.
     is_admin = (F.col("route") == LOGIN) & F.coalesce(F.col("_admin"), F.lit(False))
-    return marked.withColumn("event_admin", F.when(F.col("event") == "in", is_admin)).drop("_admin")
+    entered = (marked.filter(F.col("event") == "in").join(admin_users, "userid", "left")
+               .withColumn("event_admin", is_admin).drop("_admin"))
+    others = marked.filter(~F.col("event").eqNullSafe("in"))
+    return entered.unionByName(others.withColumn("event_admin", F.lit(None).cast("boolean")))
 
 
 def _event_struct() -> Column:

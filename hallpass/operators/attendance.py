@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import grad_year
-from ..functions.skew import join_splitting_hot_keys
 
 STUDENT = "Student Researcher"
 ADVISOR = "Advisor"
@@ -106,11 +105,10 @@ def first_group_per_user(users: DataFrame, student_researchers: DataFrame,
 def online_attendance(meethistory: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per distinct join of a known user and per student group of that user.
 
-    The join to the user dimension splits off the hottest users (broadcast against
-    their few dimension rows), so one very active account does not make one task.
+    Adaptive execution splits the rows of a very active account in the join.
     """
     joins = meethistory.select("meethistoryid", "userid", "jointime").dropDuplicates(["meethistoryid"])
-    return join_splitting_hot_keys(joins, dim, "userid").select(*ONLINE_COLUMNS)
+    return joins.join(dim, "userid").select(*ONLINE_COLUMNS)
 
 
 def first_join_per_day(meethistory: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ ROLE_KEYS = {
     ADVISOR: ("projectids",),
     COMPANY: ("company_name",),
 }
-NEW_PASSWORD_PATTERN = r"^[a-zA-Z0-9!@#$%^&*()]{3,30}$"
+NEW_PASSWORD_PATTERN = r"^[a-zA-Z0-9!@#$%^&*()]{3,30}\z"
 
 
 def first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -79,7 +79,7 @@ def registration_reason(fields: "B.Fields | None" = None) -> Column:
         ("password", B.nonempty_string(v, "password")),
         ("first_name", text_ok(v, "first_name")),
         ("last_name", text_ok(v, "last_name")),
-        ("gender", text_ok(v, "gender") & B.string(v, "gender").rlike(r"^[A-Za-z0-9]+$")),
+        ("gender", text_ok(v, "gender") & B.string(v, "gender").rlike(r"^[A-Za-z0-9]+\z")),
         ("user_role", text_ok(v, "user_role")),
         ("projectids", ~(is_role[STUDENT] | is_role[ADVISOR]) | number_list_ok(v, "projectids")),
         ("department", ~is_role[STUDENT] | text_ok(v, "department")),

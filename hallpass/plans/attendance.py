@@ -41,10 +41,11 @@ def attendance_union(spark: SparkSession, base: str) -> DataFrame:
                                 att.in_person_attendance(t.inperson_users))
 
 
-def attendance_stats(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The per-day report of the eighteen counters; resStudGRAD uses as_of's year."""
-    union = attendance_union(spark, base)
-    return att.attendance_stats(union, local_timestamp(as_of))
+def attendance_stats(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
+                     out_dir: str | None = None) -> DataFrame:
+    """Write the per-day report of the eighteen counters and return it; resStudGRAD uses as_of's year."""
+    report = att.attendance_stats(attendance_union(spark, base), local_timestamp(as_of))
+    return write_and_reload(spark, report, f"{output_folder(spark, 'attendance_stats', out_dir)}/report")
 
 
 def compact_meethistory(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -19,9 +19,8 @@ from pyspark.sql import types as T
 from ..operators.access import LOGIN, LOGIN_HOURS, LOGOUT, REGISTER, label_requests
 from ..plans.common import output_folder, tables
 from ..sources.schemas import SCHEMAS
-from .sources import event_time, read_stream
+from .sources import read_stream
 
-DEDUP_DELAY = "1 day"
 REQUEST_COLUMNS = [f.name for f in SCHEMAS["requests"].fields]
 
 
@@ -59,6 +58,8 @@ class SessionLabeller:
                   .agg(F.max_by(F.struct(*REQUEST_COLUMNS), F.struct("ts", "seq")).alias("r"))
                   .select("r.*")
                   .filter((F.col("route") != LOGOUT) & (F.col("ts") > horizon)))
+        # Bodies hold passwords, and the state needs none.
+        latest = latest.withColumn("body", F.lit(None).cast("string"))
         latest.write.mode("overwrite").parquet(f"{self.state_dir}/v={batch_id}")
         labelled = label_requests(combined, self.admins)
         return labelled.filter(~F.col("_carried")).drop("_carried")
@@ -78,11 +79,8 @@ def each_batch(work):
 
 
 def deduplicated(requests: DataFrame) -> DataFrame:
-    """Lines shipped twice (same seq) give one row, within the watermark."""
-    return (requests.withColumn("event_time", event_time("ts"))
-            .withWatermark("event_time", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["seq"])
-            .drop("event_time"))
+    """Lines shipped twice (same seq) give one row, however late the copy arrives."""
+    return requests.dropDuplicates(["seq"])
 
 
 def start_audit_stream(spark: SparkSession, requests: DataFrame, admins: DataFrame, folder: str,

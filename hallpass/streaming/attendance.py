@@ -1,9 +1,8 @@
 """Streaming attendance counters: the per-day report kept current as joins and
 check-ins arrive.
 
-Online joins are reduced to one row per (user, day) by a watermarked deduplication
-(state per key lives until the watermark passes, so late joins up to the delay still
-find it), joined to the static per-user dimension, unioned with the walk-ins and
+Online joins are reduced to one row per (user, day), however late they arrive (the state
+is one key per user and day), joined to the static per-user dimension, unioned with the walk-ins and
 summed per day. The per-day state is one row per conference day.
 """
 
@@ -15,19 +14,15 @@ from pyspark.sql import functions as F
 from ..functions.dates import local_timestamp
 from ..operators import attendance as att
 from ..plans.common import DEFAULT_AS_OF, output_folder, tables
-from .sources import event_time, latest_version, read_stream, write_version
-
-LATE_DELAY = "4 days"
+from .sources import latest_version, read_stream, write_version
 
 
 def attendance_counts(joins: DataFrame, walk_ins: DataFrame, user_first_group: DataFrame,
-                      as_of: str, late_delay: str = LATE_DELAY) -> DataFrame:
+                      as_of: str) -> DataFrame:
     """Streaming per-day counters from a join stream and a check-in stream."""
     online = (joins.select("userid", "jointime")
-              .withColumn("event_time", event_time("jointime"))
-              .withWatermark("event_time", late_delay)
               .withColumn("day", F.to_date("jointime"))
-              .dropDuplicatesWithinWatermark(["userid", "day"])
+              .dropDuplicates(["userid", "day"])
               .join(user_first_group, "userid")
               .select("day", "user_role", "gender", "department",
                       F.lit(None).cast("string").alias("major"), "grad_date", "n"))

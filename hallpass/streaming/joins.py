@@ -50,7 +50,7 @@ def start_join_recorder(spark: SparkSession, requests: DataFrame, admins: DataFr
         target = f"{joins_dir}/batch={batch_id}"
         (rows.select(*HISTORY_COLUMNS).withColumn("day", F.to_date("jointime"))
          .write.mode("overwrite").partitionBy("day").parquet(target))
-        written = spark.read.parquet(target).agg(F.max("meethistoryid")).first()[0]
+        written = spark.read.schema("meethistoryid bigint").parquet(target).agg(F.max("meethistoryid")).first()[0]
         (spark.createDataFrame([(int(written) if written is not None else start,)], "last_id bigint")
          .write.mode("overwrite").parquet(f"{ids_dir}/v={batch_id}"))
 
@@ -72,7 +72,7 @@ def record_joins(spark: SparkSession, base: str, out_dir: str | None = None,
     query = start_join_recorder(spark, requests, t.admins, t.projects, existing_max, folder)
     query.awaitTermination()
     try:
-        added = spark.read.parquet(f"{folder}/joins").select(*HISTORY_COLUMNS)
+        added = spark.read.schema(existing.schema).parquet(f"{folder}/joins").select(*HISTORY_COLUMNS)
     except AnalysisException:
         return existing
     return existing.unionByName(added)

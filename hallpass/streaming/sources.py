@@ -12,11 +12,13 @@ def read_stream(spark: SparkSession, path: str, table: str, file_glob: str | Non
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's Parquet files from ``path`` in arrival (file) order.
 
-    ``file_glob`` selects the table's files when several tables share a folder.
+    ``file_glob`` names the table when several tables share a folder; it may be one file or a
+    folder of part files.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # As a pattern, the path may name a single file, which a stream refuses otherwise.
+        path = f"{path}/{file_glob[:-1]}[{file_glob[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -46,15 +46,3 @@ def test_schema_mismatch_names_the_table(spark, tmp_path):
         str(tmp_path / "admins.parquet"))
     with pytest.raises(SchemaMismatchError, match="admins"):
         read_table(spark, str(tmp_path), "admins")
-
-
-def test_hot_key_split_join_keeps_every_row(spark):
-    from hallpass.functions.skew import hot_keys, join_splitting_hot_keys
-    # One key holds a third of the rows; it must come out of the broadcast part.
-    fact = spark.range(0, 30000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 1000 END AS k")
-    dim = spark.range(0, 1000).selectExpr("id AS k", "concat('v', id) AS v").union(
-        spark.createDataFrame([(7, "extra")], "k bigint, v string"))
-    assert [r.k for r in hot_keys(fact, "k").collect()] == [7]
-    got = sorted(map(tuple, join_splitting_hot_keys(fact, dim, "k").select("id", "k", "v").collect()))
-    want = sorted(map(tuple, fact.join(dim, "k").select("id", "k", "v").collect()))
-    assert got == want

@@ -104,3 +104,31 @@ def test_board_stream_matches_batch(spark, mid_dir, tmp_path):
     _arrive(later)
     board = stream_rooms.stream_room_status(spark, mid_dir, out_dir=out, snapshots_path=landing)
     assert _same(board, rooms_plan.room_status(spark, mid_dir))
+
+
+def test_streams_read_tables_of_several_files_and_late_rows(spark, mid_dir, tmp_path):
+    base = str(tmp_path / "tables")
+    os.makedirs(base)
+    for name in os.listdir(mid_dir):
+        table = name.removesuffix(".parquet")
+        if table in ("meethistory", "inperson_users", "requests"):
+            _land(mid_dir, table, os.path.join(base, name), 3)
+        else:
+            os.symlink(os.path.join(mid_dir, name), os.path.join(base, name))
+    # The newest joins come in the first file, so the others are days late.
+    first = os.path.join(base, "meethistory.parquet", "part-000.parquet")
+    data = pq.read_table(os.path.join(mid_dir, "meethistory.parquet")).sort_by([("jointime", "descending")])
+    third = -(-data.num_rows // 3)
+    for i in range(3):
+        pq.write_table(data.slice(i * third, third), first.replace("000", f"00{i}"))
+        os.utime(first.replace("000", f"00{i}"), (1000 + i, 1000 + i))
+    assert _same(stream_attendance.stream_attendance_stats(spark, base), attendance_plan.attendance_stats(spark, mid_dir))
+    audit = stream_access.stream_access_audit(spark, base)
+    assert audit.count() == access_plan.access_audit(spark, mid_dir).count()
+
+
+def test_join_recorder_survives_a_batch_without_joins(spark, mid_dir, tmp_path):
+    quiet = spark.read.parquet(f"{mid_dir}/requests.parquet").where("route not like '/api/video/%'")
+    quiet.write.parquet(str(tmp_path / "quiet"))
+    got = stream_joins.record_joins(spark, mid_dir, requests_path=str(tmp_path / "quiet"))
+    assert got.count() == spark.read.parquet(f"{mid_dir}/meethistory.parquet").select("meethistoryid").distinct().count()
