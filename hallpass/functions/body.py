@@ -132,30 +132,43 @@ def is_number(v: Column, key: str) -> Column:
     return is_json_number(v, key) | F.coalesce(string(v, key).rlike(NUMERIC_TEXT), F.lit(False))
 
 
-def number(v, key: str) -> Column:
-    """The numeric value as a double, from a JSON number or a numeric string."""
-    as_text = F.trim(string(v, key)).try_cast("double")
+def number_text(v, key: str) -> Column:
+    """The text of a JSON number or of a string holding one, else NULL."""
     col, _ = _fields_of(v)
-    return F.when(is_json_number(v, key), F.try_variant_get(col, _path(key), "double")) \
-        .otherwise(F.when(is_number(v, key), as_text))
+    return F.when(is_json_number(v, key), F.try_variant_get(col, _path(key), "string")) \
+        .otherwise(F.when(is_number(v, key), string(v, key)))
 
 
-def whole(value: Column) -> Column:
-    """A double as a bigint when it is a whole number within the bigint range, else NULL."""
-    fits = (value == F.floor(value)) & (F.abs(value) < F.lit(9.2e18))
-    return F.when(fits, value.try_cast("bigint"))
+def exact(text: Column) -> Column:
+    """The text of a number as a decimal; NULL when it has more than 20 whole digits.
+
+    A double would round ids above 2^53.
+    """
+    return text.try_cast("decimal(38,18)")
+
+
+def whole(text: Column) -> Column:
+    """The text of a number as a bigint when it is a whole number within its range, else NULL."""
+    value = exact(text)
+    return F.when(value == F.floor(value), value.try_cast("bigint"))
+
+
+def json_number_as(v, key: str, kind_: str) -> Column:
+    """A JSON number cut to a whole number of type ``kind_``; NULL when it is out of range."""
+    col, _ = _fields_of(v)
+    text = F.when(is_json_number(v, key), F.try_variant_get(col, _path(key), "string"))
+    return exact(text).try_cast(kind_)
 
 
 def json_whole_number(v, key: str) -> Column:
     """The value as a bigint when it is a JSON number with an integral value."""
     col, _ = _fields_of(v)
-    return F.when(is_json_number(v, key),
-                  whole(F.try_variant_get(col, _path(key), "double")))
+    return F.when(is_json_number(v, key), whole(F.try_variant_get(col, _path(key), "string")))
 
 
 def whole_number(v: Column, key: str) -> Column:
     """Integral value of a JSON number or numeric string, else NULL."""
-    return whole(number(v, key))
+    return whole(number_text(v, key))
 
 
 def is_boolean(v: Column, key: str) -> Column:
@@ -193,12 +206,13 @@ def element_is_number(e: Column) -> Column:
         F.coalesce(text.rlike(NUMERIC_TEXT), F.lit(False))
 
 
-def element_number(e: Column) -> Column:
-    t = F.schema_of_variant(e)
-    return F.when(F.coalesce(t.rlike(_NUMBER_TYPES), F.lit(False)),
-                  F.try_variant_get(e, "$", "double")) \
-        .otherwise(F.trim(F.when(t == "STRING", F.try_variant_get(e, "$", "string")))
-                   .try_cast("double"))
+def element_is_json_number(e: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(e).rlike(_NUMBER_TYPES), F.lit(False))
+
+
+def element_whole_number(e: Column) -> Column:
+    """``whole_number`` of an array element."""
+    return F.when(element_is_number(e), whole(F.try_variant_get(e, "$", "string")))
 
 
 def keys(body: Column | str = "body") -> Column:

@@ -33,3 +33,8 @@ def form_encode(s: Column) -> Column:
 def full_name(first: Column, last: Column) -> Column:
     """first + ' ' + last, NULL parts taken as empty."""
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
+
+
+def person(email: Column) -> Column:
+    """The address that identifies a person: no outer spaces, lower case; NULL when blank."""
+    return F.nullif(F.lower(F.trim(email)), F.lit(""))

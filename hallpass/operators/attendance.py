@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import grad_year
+from ..functions.text import person
 
 STUDENT = "Student Researcher"
 ADVISOR = "Advisor"
@@ -191,3 +192,25 @@ def counter_columns(as_of_year: Column) -> list[Column]:
 def attendance_stats(union: DataFrame, as_of: Column) -> DataFrame:
     """One row per day with a union row: the eighteen weighted counters."""
     return union.groupBy("day").agg(*counter_columns(F.year(as_of)))
+
+
+def unique_attendees(meethistory: DataFrame, users: DataFrame, inperson_users: DataFrame) -> DataFrame:
+    """Per day, people who attended online, on site or both; an e-mail address names a person.
+
+    Online users without an address count by their userid. Check-ins without one are only counted.
+    """
+    joins = (meethistory.select(F.to_date("jointime").alias("day"), "userid").distinct()
+             .join(users.select("userid", person(F.col("email")).alias("person")), "userid", "left"))
+    online = joins.select("day", "person", F.when(F.col("person").isNull(), F.col("userid")).alias("own"),
+                          F.lit(True).alias("online"), F.lit(False).alias("on_site"), F.lit(0).alias("blank"))
+    named = F.col("person").isNotNull()
+    on_site = inperson_users.select(F.col("live_date").alias("day"), person(F.col("email")).alias("person")).select(
+        "day", "person", F.lit(None).cast("bigint").alias("own"), F.lit(False).alias("online"), named.alias("on_site"),
+        (~named).cast("int").alias("blank"))
+    people = (online.unionByName(on_site).filter(F.col("day").isNotNull()).groupBy("day", "person", "own")
+              .agg(F.bool_or("online").alias("online"), F.bool_or("on_site").alias("on_site"), F.sum("blank").alias("blank")))
+    online, on_site = F.col("online"), F.col("on_site")
+    return people.groupBy("day").agg(
+        F.count_if(online | on_site).alias("people"), F.count_if(online & ~on_site).alias("online_only"),
+        F.count_if(on_site & ~online).alias("on_site_only"), F.count_if(online & on_site).alias("both_channels"),
+        F.sum("blank").alias("unidentified"))

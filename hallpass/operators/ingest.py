@@ -38,7 +38,7 @@ def password_hash(email: Column, password: Column) -> Column:
 def registrations(requests: DataFrame) -> DataFrame:
     """Distinct registration requests with their validation reason and parsed body."""
     regs = B.with_body(requests.filter(F.col("route") == REGISTER_ROUTE).dropDuplicates(["seq"]))
-    return regs.select("seq", "body", B.parsed().alias("v"), registration_reason().alias("reason"))
+    return regs.select("seq", "ts", "body", B.parsed().alias("v"), registration_reason().alias("reason"))
 
 
 def register_users(users: DataFrame, regs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -59,7 +59,7 @@ def register_users(users: DataFrame, regs: DataFrame) -> tuple[DataFrame, DataFr
     gender = F.lower(F.when(gender == "Undisclosed", F.lit("other")).otherwise(gender))
     accounts = number_rows(taken, ["seq"], seq_bucket("seq"), "userid", max_id(users, "userid"))
     added = accounts.select(
-        "seq", "body", "v", "userid", B.string(v, "first_name").alias("first_name"),
+        "seq", "ts", "body", "v", "userid", B.string(v, "first_name").alias("first_name"),
         B.string(v, "last_name").alias("last_name"), "email",
         password_hash(F.col("email"), B.string(v, "password")).alias("password"),
         B.string(v, "user_role").alias("user_role"), gender.alias("gender"),
@@ -116,7 +116,7 @@ def link_projects(added: DataFrame, projects: DataFrame, participates: DataFrame
     v = F.col("v")
     listed = (added.filter(F.col("user_role").isin(STUDENT, ADVISOR))
               .select("userid", F.explode(B.array(v, "projectids")).alias("e"))
-              .select("userid", B.whole(B.element_number(F.col("e"))).alias("projectid"),
+              .select("userid", B.element_whole_number(F.col("e")).alias("projectid"),
                       F.to_json("e").alias("listed"))
               .dropDuplicates(["userid", "listed"]))
     known = projects.select("projectid").distinct()

@@ -17,6 +17,7 @@ from ..functions.text import full_name
 JOIN_ROUTE = "/api/video/join"
 STAGE_ROUTE = "/api/video/join-stage"
 END_ROUTE = "/api/video/end"
+INFO_ROUTE = "/api/conf/qna/info"
 ROOM_CALLS = ("create", "getMeetingInfo", "isMeetingRunning", "end")
 STAGE_NAME = "Main Stage"
 
@@ -118,6 +119,39 @@ def room_join(asks: DataFrame, users: DataFrame, participates: DataFrame, admins
                       F.when(is_ok, F.col("role")).alias("role"), F.when(is_ok, F.col("url")).alias("url"))
 
 
+def room_info_requests(labelled: DataFrame, projects: DataFrame, teams: DataFrame, reason: Column) -> DataFrame:
+    """Room information requests with status, room, title, team and whether they also join (``joins``).
+
+    ``teams`` is ``registry.project_team``; ``reason`` as in ``end_room``.
+    """
+    v = B.parsed()
+    asks = B.with_body(labelled.filter(F.col("route") == INFO_ROUTE)).withColumn("reason", reason).select(
+        "seq", "ts", F.col("live_userid").alias("userid"), "status", "reason",
+        B.whole_number(v, "meeting_id").alias("projectid"), B.is_true(v, "bbb").alias("joins"))
+    # A team is small, so it travels as one array.
+    rooms = projects.select("projectid").distinct().join(
+        teams.groupBy("projectid").agg(F.max("title").alias("title"), F.sort_array(F.collect_set("user_id")).alias("team")),
+        "projectid", "left").withColumn("_known", F.lit(True))
+    status = (F.when(F.col("status") != 200, F.col("status").cast("string"))
+              .when(F.col("reason").isNotNull(), F.lit("invalid"))
+              .when(F.col("_known").isNull(), F.lit("unknown_room"))
+              .when(F.col("team").isNull(), F.lit("no_team")).otherwise(F.lit("ok")))
+    judged = asks.join(rooms, "projectid", "left").withColumn("status", status)
+    ok = F.col("status") == "ok"
+    return judged.select("seq", "ts", "userid", "status", *(F.when(ok, F.col(c)).alias(c) for c in ("projectid", "title", "team")),
+                         (ok & F.col("joins")).alias("joins"))
+
+
+def room_info(asks: DataFrame, users: DataFrame, participates: DataFrame, admins: DataFrame,
+              prefix, secret, moderator_pw: str, attendee_pw: str) -> DataFrame:
+    """Answers to ``room_info_requests``, with role and signed link for those that also join."""
+    joins = asks.filter("joins").select("seq", "userid", "projectid")
+    names = users.select("userid", "first_name", "last_name", F.lit(True).alias("_user"))
+    linked = with_room_role(joins, participates, admins).join(names, "userid", "left").select(
+        "seq", "role", F.when(F.col("_user"), join_url(prefix, secret, moderator_pw, attendee_pw)).alias("url"))
+    return asks.join(linked, "seq", "left").select("seq", "userid", "status", "projectid", "title", "team", "role", "url")
+
+
 def end_room(labelled: DataFrame, projects: DataFrame, reason: Column, prefix, secret,
              moderator_pw: str, attendee_pw: str) -> DataFrame:
     """Admin requests to end a room: status, room and its signed end link.

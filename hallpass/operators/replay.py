@@ -168,6 +168,7 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
         cache.append(df.persist())
         return df
     allowed = sch.authorized(labelled)
+    items = sch.storable(items)
     # Creates: ids in (seq, item) order, independent of everything else.
     creates = (items.filter((F.col("kind") == "create") & F.col("reason").isNull())
                .join(allowed, "seq", "left_semi"))
@@ -187,6 +188,8 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
                .select("seq", B.whole_number(F.col("event"), "eventID").alias("meetid"),
                        *sch.event_fields(F.col("event"))))
     updates = updates.join(born, "meetid", "left")
+    unfit_updates = (items.filter((F.col("kind") == "update") & (F.col("reason") == "out_of_range"))
+                     .join(allowed, "seq", "left_semi").select("seq", "reason"))
     bad_updates = updates.filter(F.col("born").isNull() | (F.col("born") >= F.col("seq"))) \
         .select("seq", F.lit("not_found").alias("reason"))
     updates = updates.filter(F.col("born") < F.col("seq")).select("seq", "meetid", *FIELDS, "e_date")
@@ -226,7 +229,7 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
     final = (replayed.filter(F.col("row_kind") == "slot")
              .select(*sch.SCHEDULE_COLUMNS))
     outcomes = replayed.filter(F.col("row_kind") == "bulk").select("seq", "reason")
-    rejects = (bad_updates.unionByName(bad_deletes).unionByName(bad_edits)
+    rejects = (bad_updates.unionByName(unfit_updates).unionByName(bad_deletes).unionByName(bad_edits)
                .unionByName(outcomes.filter(F.col("reason").isNotNull())))
     create_rejects = (items.filter(F.col("kind") == "create")
                       .join(allowed.withColumn("_ok", F.lit(True)), "seq", "left")

@@ -25,6 +25,8 @@ BULK_ROUTE = "/api/conf/schedule/events/bulk/:time"
 EVENT_KEYS = ("adminid", "starttime", "duration", "title", "e_date", "projectid")
 # Hour buckets that order slots for numbering without a single-task window.
 _HOUR_MICROS = 3600 * 1000000
+# Epoch milliseconds of the years 1 to 9999.
+EPOCH_MS = (-62135596800000, 253402300799999)
 
 
 def live(schedule: DataFrame) -> DataFrame:
@@ -82,6 +84,28 @@ def lookup_events(requests: DataFrame, schedule: DataFrame) -> DataFrame:
                     "starttime", "duration", "e_date", "projectid"))
 
 
+def presenter_conflicts(schedule: DataFrame, participates: DataFrame) -> DataFrame:
+    """Pairs of overlapping slots that one team member presents in.
+
+    Slots meet by member and stretch of hours. The later slot stands only in the stretch it starts
+    in, the earlier one in all that it touches, so a pair is found once and busy members are split.
+    """
+    def stretch(time: Column) -> Column:
+        return F.floor(F.unix_micros(time.cast("timestamp")) / F.lit(4 * _HOUR_MICROS))
+
+    slots = (live(schedule).filter(F.col("projectid").isNotNull() & (F.col("duration") > 0))
+             .select("meetid", "projectid", "starttime", end_time().alias("endtime")).distinct()
+             .join(participates.select("userid", "projectid").distinct(), "projectid"))
+    a = slots.select("userid", F.col("meetid").alias("a_id"), F.col("starttime").alias("a_start"), F.col("endtime").alias("a_end"),
+                     F.explode(F.sequence(stretch(F.col("starttime")), stretch(F.col("endtime")))).alias("stretch"))
+    b = slots.select("userid", F.col("meetid").alias("b_id"), F.col("starttime").alias("b_start"), F.col("endtime").alias("b_end"),
+                     stretch(F.col("starttime")).alias("stretch"))
+    first = (F.col("a_start") < F.col("b_start")) | ((F.col("a_start") == F.col("b_start")) & (F.col("a_id") < F.col("b_id")))
+    return (a.join(b, ["userid", "stretch"]).filter(first & (F.col("b_start") < F.col("a_end")) & (F.col("a_id") != F.col("b_id")))
+            .select("userid", F.least("a_id", "b_id").alias("first_meetid"), F.greatest("a_id", "b_id").alias("second_meetid"),
+                    F.col("b_start").alias("overlap_start"), F.least("a_end", "b_end").alias("overlap_end")))
+
+
 # ---------------------------------------------------------------- event rules
 
 def _variant_text(e: Column) -> Column:
@@ -143,15 +167,27 @@ def validate_events(requests: DataFrame) -> DataFrame:
 def event_fields(e: Column) -> list[Column]:
     """The six slot fields of a valid event VARIANT, typed as in the schedule."""
     return [
-        F.try_variant_get(e, "$.adminid", "double").cast("bigint").alias("adminid"),
+        B.json_number_as(e, "adminid", "bigint").alias("adminid"),
         B.json_whole_number(e, "projectid").alias("projectid"),
         slot_time(B.string(e, "starttime")).alias("starttime"),
-        F.try_variant_get(e, "$.duration", "double").cast("int").alias("duration"),
+        B.json_number_as(e, "duration", "int").alias("duration"),
         B.string(e, "title").alias("title"),
         short_date(B.string(e, "e_date")).alias("e_date"),
     ]
 
 
+def out_of_range(e: Column) -> Column:
+    """True when a valid event holds a number that its slot column cannot."""
+    return (B.json_number_as(e, "adminid", "bigint").isNull()
+            | B.json_number_as(e, "duration", "int").isNull())
+
+
+def storable(items: DataFrame) -> DataFrame:
+    """Event items in which valid events with out-of-range numbers get that as their reason."""
+    unfit = F.when(out_of_range(F.col("event")), F.lit("out_of_range"))
+    return items.withColumn("reason", F.coalesce("reason", unfit))
+
+
 def authorized(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.col("status") == 200).select("seq")
 
@@ -159,7 +195,7 @@ def authorized(labelled: DataFrame) -> DataFrame:
 def create_events(schedule: DataFrame, items: DataFrame, allowed_seqs: DataFrame
                   ) -> tuple[DataFrame, DataFrame]:
     """Append valid, authorized create items under meetids max + 1, 2, ... by (seq, item)."""
-    creates = items.filter(F.col("kind") == "create")
+    creates = storable(items.filter(F.col("kind") == "create"))
     ok = creates.filter(F.col("reason").isNull()).join(allowed_seqs, "seq", "left_semi")
     new = number_rows(ok, ["seq", "item"], seq_bucket("seq"), "meetid", max_id(schedule, "meetid"))
     new = new.select("meetid", *event_fields(F.col("event")),
@@ -173,8 +209,10 @@ def create_events(schedule: DataFrame, items: DataFrame, allowed_seqs: DataFrame
 def update_events(schedule: DataFrame, items: DataFrame, allowed_seqs: DataFrame
                   ) -> tuple[DataFrame, DataFrame]:
     """Apply the highest-seq valid, authorized update per eventID (six fields, NULLs included)."""
-    ups = (items.filter((F.col("kind") == "update") & F.col("reason").isNull())
-           .join(allowed_seqs, "seq", "left_semi")
+    valid = storable(items.filter((F.col("kind") == "update") & F.col("reason").isNull())
+                     .join(allowed_seqs, "seq", "left_semi"))
+    unfit = valid.filter(F.col("reason").isNotNull()).select("seq", "reason")
+    ups = (valid.filter(F.col("reason").isNull())
            .withColumn("meetid", B.whole_number(F.col("event"), "eventID"))
            .filter(F.col("meetid").isNotNull()))
     last = (ups.groupBy("meetid").agg(F.max(F.struct("seq", F.to_json("event").alias("ev"))).alias("u"))
@@ -187,7 +225,7 @@ def update_events(schedule: DataFrame, items: DataFrame, allowed_seqs: DataFrame
                                          "e_date")], F.col("s.isdeleted").alias("isdeleted"))
     unknown = changes.join(schedule.select("meetid"), "meetid", "left_anti") \
         .select(F.col("useq").alias("seq"), F.lit("not_found").alias("reason"))
-    return out.select(*SCHEDULE_COLUMNS), unknown
+    return out.select(*SCHEDULE_COLUMNS), unknown.unionByName(unfit)
 
 
 def delete_requests(labelled: DataFrame) -> DataFrame:
@@ -221,11 +259,11 @@ def bulk_edits(labelled: DataFrame) -> DataFrame:
              ("time", B.is_json_number(F.col("v"), "time"))]
     reason = F.when(~B.is_object(F.col("v")), F.lit("body")).otherwise(
         event_reason(F.col("v"), extra_keys=("meetid", "time"), extra_rules=extra))
+    meetid, time = (B.json_number_as(F.col("v"), key, "bigint") for key in ("meetid", "time"))
+    fits = ~out_of_range(F.col("v")) & meetid.isNotNull() & F.coalesce(time.between(*EPOCH_MS), F.lit(False))
     return edits.select(
-        "seq", reason.isNull().alias("valid"),
-        F.try_variant_get(F.col("v"), "$.meetid", "double").cast("bigint").alias("edit_meetid"),
-        local_from_epoch_ms(F.try_variant_get(F.col("v"), "$.time", "double")).alias("cutoff"),
-        *[c for c in event_fields(F.col("v"))])
+        "seq", (reason.isNull() & fits).alias("valid"), meetid.alias("edit_meetid"),
+        local_from_epoch_ms(F.when(fits, time)).alias("cutoff"), *event_fields(F.col("v")))
 
 
 def cascade_reschedule(schedule: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

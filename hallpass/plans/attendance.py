@@ -87,3 +87,9 @@ def project_engagement(spark: SparkSession, base: str) -> DataFrame:
 def attendee_activity(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     return traffic.attendee_activity(t.meethistory, t.users)
+
+
+def unique_attendees(spark: SparkSession, base: str) -> DataFrame:
+    """Different people per day, recognised by e-mail address online and on site."""
+    t = tables(spark, base)
+    return att.unique_attendees(t.meethistory, t.users, t.inperson_users)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import links
+from ..operators import links, registry
 from ..operators.access import label_requests
 from ..operators.validation import request_reason
 from .common import (DEFAULT_ATTENDEE_PW, DEFAULT_MODERATOR_PW, DEFAULT_PREFIX, DEFAULT_SECRET,
@@ -61,3 +61,18 @@ def end_room(spark: SparkSession, base: str, prefix: str = DEFAULT_PREFIX,
     labelled = label_requests(t.requests, t.admins, keep=F.col("route") == links.END_ROUTE)
     return links.end_room(labelled, t.projects, request_reason(), prefix, secret,
                           moderator_pw, attendee_pw)
+
+
+def room_info(spark: SparkSession, base: str, prefix: str = DEFAULT_PREFIX,
+              secret: str = DEFAULT_SECRET, moderator_pw: str = DEFAULT_MODERATOR_PW,
+              attendee_pw: str = DEFAULT_ATTENDEE_PW, out_dir: str | None = None) -> DataFrame:
+    """Answer room information requests; those that also join get join-history rows, written by day."""
+    t = tables(spark, base)
+    labelled = label_requests(t.requests, t.admins, keep=F.col("route") == links.INFO_ROUTE)
+    teams = registry.project_team(t.projects, t.up_users, t.up_entries)
+    folder = output_folder(spark, "room_info", out_dir)
+    asks = write_and_reload(spark, links.room_info_requests(labelled, t.projects, teams, request_reason()),
+                            f"{folder}/requests")
+    history = links.new_join_rows(asks.filter("joins"), t.meethistory).withColumn("day", F.to_date("jointime"))
+    write_parquet(history, f"{folder}/new_joins", partition_by=["day"])
+    return links.room_info(asks, t.users, t.participates, t.admins, prefix, secret, moderator_pw, attendee_pw)

@@ -106,3 +106,9 @@ def replay_schedule_changes(spark: SparkSession, base: str, out_dir: str | None
     for df in cached:
         df.unpersist()
     return out
+
+
+def presenter_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Team members who present in two slots at the same time."""
+    t = tables(spark, base)
+    return sch.presenter_conflicts(t.schedule, t.participates)

@@ -22,3 +22,11 @@ UNION ALL
 SELECT 'meeting_snapshots' AS table_name, CAST(count(*) AS BIGINT) AS rows, true AS schema_ok, CAST(count(*) FILTER (WHERE snapshot_id IS NULL) AS BIGINT) AS null_keys FROM meeting_snapshots
 UNION ALL
 SELECT 'requests' AS table_name, CAST(count(*) AS BIGINT) AS rows, true AS schema_ok, CAST(count(*) FILTER (WHERE seq IS NULL) AS BIGINT) AS null_keys FROM requests
+UNION ALL
+SELECT 'tokens' AS table_name, CAST(count(*) AS BIGINT) AS rows, true AS schema_ok, CAST(count(*) FILTER (WHERE emailid IS NULL) AS BIGINT) AS null_keys FROM tokens
+UNION ALL
+SELECT 'stage_messages' AS table_name, CAST(count(*) AS BIGINT) AS rows, true AS schema_ok, CAST(count(*) FILTER (WHERE seq IS NULL) AS BIGINT) AS null_keys FROM stage_messages
+UNION ALL
+SELECT 'up_users' AS table_name, CAST(count(*) AS BIGINT) AS rows, true AS schema_ok, CAST(count(*) FILTER (WHERE user_id IS NULL) AS BIGINT) AS null_keys FROM up_users
+UNION ALL
+SELECT 'up_entries' AS table_name, CAST(count(*) AS BIGINT) AS rows, true AS schema_ok, CAST(count(*) FILTER (WHERE entry_id IS NULL) AS BIGINT) AS null_keys FROM up_entries

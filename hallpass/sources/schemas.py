@@ -35,6 +35,14 @@ SCHEMAS: dict[str, T.StructType] = {
                                  ("polled_at", _TS), ("xml", _S)),
     "requests": _schema(("seq", _L), ("ts", _TS), ("sid", _S), ("userid", _L), ("method", _S),
                         ("route", _S), ("body", _S)),
+    "tokens": _schema(("emailid", _L), ("userid", _L), ("euuid", _S), ("expiration", _TS),
+                      ("type", _S)),
+    "stage_messages": _schema(("seq", _L), ("stage", _S), ("message", _S)),
+    "up_users": _schema(("user_id", _L), ("email", _S), ("first_name", _S), ("last_name", _S),
+                        ("user_type", _S), ("is_deleted", _B)),
+    "up_entries": _schema(("entry_id", _L), ("kind", _S), ("session_id", _L), ("project_id", _L),
+                          ("user_id", _L), ("title", _S), ("abstract", _S), ("logo_id", _L),
+                          ("link", _S), ("start_date", _D), ("end_date", _D)),
 }
 
 DOMAIN_TABLES: tuple[str, ...] = tuple(SCHEMAS)
