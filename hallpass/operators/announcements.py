@@ -2,8 +2,8 @@
 the change messages that clients receive.
 
 Posts accepted by the access rules and the announcement field rules get ids
-1, 2, ... (after any existing announcements) in log order. A delete removes an
-announcement posted before it; deleting an unknown or already deleted id is an error.
+1, 2, ... (after any existing announcements) in log order. Deletes name ids of the service's own
+announcements table, which the log does not hold, so they are reported but never matched with posts.
 """
 
 from __future__ import annotations
@@ -56,25 +56,10 @@ def post_announcements(asks: DataFrame, start: F.Column | int = 0) -> DataFrame:
     return numbered.select("seq", *ANNOUNCEMENT_COLUMNS)
 
 
-def delete_announcements(asks: DataFrame, posted: DataFrame) -> DataFrame:
-    """Outcome of every delete request: ok, not_found, invalid or the access status."""
-    deletes = asks.filter(F.col("action") == "delete").select("seq", "status", "announcementid")
-    ok = deletes.filter(F.col("status") == "ok")
-    matched = (ok.join(posted.select("announcementid", F.col("seq").alias("posted_seq")),
-                       "announcementid", "left")
-               .withColumn("exists", F.col("posted_seq") < F.col("seq")))
-    first = (matched.filter(F.col("exists")).groupBy("announcementid")
-             .agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True)))
-    judged = (matched.join(first, ["announcementid", "seq"], "left")
-              .select("seq", "announcementid",
-                      F.when(F.col("_first"), F.lit("ok")).otherwise(F.lit("not_found")).alias("status")))
-    others = deletes.filter(F.col("status") != "ok").select("seq", "announcementid", "status")
-    return judged.unionByName(others)
-
-
-def current_announcements(posted: DataFrame, deletes: DataFrame) -> DataFrame:
-    removed = deletes.filter(F.col("status") == "ok").select("announcementid")
-    return posted.join(removed, "announcementid", "left_anti").select(*ANNOUNCEMENT_COLUMNS)
+def delete_announcements(asks: DataFrame) -> DataFrame:
+    """Outcome of every delete request: accepted, invalid or the access status."""
+    status = F.when(F.col("status") == "ok", F.lit("accepted")).otherwise(F.col("status"))
+    return asks.filter(F.col("action") == "delete").select("seq", "announcementid", status.alias("status"))
 
 
 def announcement_feed(current: DataFrame) -> DataFrame:
@@ -84,7 +69,6 @@ def announcement_feed(current: DataFrame) -> DataFrame:
     return numbered.select(*ANNOUNCEMENT_COLUMNS, "pos")
 
 
-def announcement_messages(asks: DataFrame, deletes: DataFrame) -> DataFrame:
-    posts = asks.filter((F.col("action") == "post") & (F.col("status") == "ok")).select("seq")
-    removed = deletes.filter(F.col("status") == "ok").select("seq")
-    return posts.unionByName(removed).select("seq", F.lit("announcement").alias("topic"))
+def announcement_messages(asks: DataFrame) -> DataFrame:
+    """One message for every accepted post or delete."""
+    return asks.filter(F.col("status") == "ok").select("seq", F.lit("announcement").alias("topic"))

@@ -251,14 +251,26 @@ def soft_delete_events(schedule: DataFrame, deletes: DataFrame) -> tuple[DataFra
 
 # ---------------------------------------------------------------- bulk reschedule
 
+def bulk_reason(v: Column) -> Column:
+    """Why a bulk edit breaks the event rules, or NULL."""
+    extra = [("meetid", B.is_json_number(v, "meetid")), ("time", B.is_json_number(v, "time"))]
+    return F.when(~B.is_object(v), F.lit("body")).otherwise(
+        event_reason(v, extra_keys=("meetid", "time"), extra_rules=extra))
+
+
+def invalid_changes(requests: DataFrame) -> DataFrame:
+    """Per create, update or bulk edit, one reason why an event of it is invalid, or NULL."""
+    bulk = requests.filter((F.col("method") == "PUT") & (F.col("route") == BULK_ROUTE)).withColumn("v", B.parse("body"))
+    reasons = event_items(requests).select("seq", "reason").unionByName(
+        bulk.select("seq", bulk_reason(F.col("v")).alias("reason")))
+    return reasons.groupBy("seq").agg(F.min("reason").alias("reason"))
+
+
 def bulk_edits(labelled: DataFrame) -> DataFrame:
     """Authorized bulk edits with validity, new fields, cutoff and the edit's meetid."""
     edits = labelled.filter((F.col("method") == "PUT") & (F.col("route") == BULK_ROUTE)
                             & (F.col("status") == 200)).withColumn("v", B.parse("body"))
-    extra = [("meetid", B.is_json_number(F.col("v"), "meetid")),
-             ("time", B.is_json_number(F.col("v"), "time"))]
-    reason = F.when(~B.is_object(F.col("v")), F.lit("body")).otherwise(
-        event_reason(F.col("v"), extra_keys=("meetid", "time"), extra_rules=extra))
+    reason = bulk_reason(F.col("v"))
     meetid, time = (B.json_number_as(F.col("v"), key, "bigint") for key in ("meetid", "time"))
     fits = ~out_of_range(F.col("v")) & meetid.isNotNull() & F.coalesce(time.between(*EPOCH_MS), F.lit(False))
     return edits.select(

@@ -26,8 +26,10 @@ def hourly_live_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def route_health(spark: SparkSession, base: str) -> DataFrame:
     """Per day and route: traffic, access outcomes and invalid request bodies."""
+    from ..operators.schedule import invalid_changes
     from ..operators.validation import validate_registrations, validate_requests
     t = tables(spark, base)
     reasons = (validate_requests(t.requests).select("seq", "reason")
-               .unionByName(validate_registrations(t.requests).select("seq", "reason")))
+               .unionByName(validate_registrations(t.requests).select("seq", "reason"))
+               .unionByName(invalid_changes(t.requests)))
     return access.route_health(access.label_requests(t.requests, t.admins), reasons)

@@ -31,27 +31,14 @@ def post_announcements(spark: SparkSession, base: str, out_dir: str | None = Non
     return out
 
 
-def _state(t, persist: bool = False):
-    asks = _asks(t)
-    asks = asks.persist() if persist else asks
-    posted = ann.post_announcements(asks)
-    deletes = ann.delete_announcements(asks, posted)
-    return asks, posted, deletes
-
-
-def delete_announcements(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Outcome of every delete request; writes the announcements left afterwards."""
-    asks, posted, deletes = _state(tables(spark, base), persist=True)
-    folder = output_folder(spark, "delete_announcements", out_dir)
-    out = write_and_reload(spark, deletes, f"{folder}/deletes")
-    write_parquet(ann.current_announcements(posted, out), f"{folder}/announcements")
-    asks.unpersist()
-    return out
+def delete_announcements(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every delete request."""
+    return ann.delete_announcements(_asks(tables(spark, base)))
 
 
 def announcement_feed(spark: SparkSession, base: str) -> DataFrame:
-    _, posted, deletes = _state(tables(spark, base))
-    return ann.announcement_feed(ann.current_announcements(posted, deletes))
+    """All posted announcements, newest first."""
+    return ann.announcement_feed(ann.post_announcements(_asks(tables(spark, base))))
 
 
 def change_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -63,5 +50,4 @@ def change_feed(spark: SparkSession, base: str) -> DataFrame:
                                                        sch.BULK_ROUTE))
     _, schedule_messages = replay_schedule_changes(t.schedule, labelled,
                                                    sch.event_items(t.requests))[1:]
-    asks, _, deletes = _state(t)
-    return schedule_messages.unionByName(ann.announcement_messages(asks, deletes))
+    return schedule_messages.unionByName(ann.announcement_messages(_asks(t)))

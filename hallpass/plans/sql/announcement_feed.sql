@@ -1,4 +1,4 @@
--- Announcements left after all posts and deletes, newest id first.
+-- All posted announcements, newest id first.
 WITH rq AS (SELECT DISTINCT * FROM requests),
 adm AS (SELECT DISTINCT userid FROM admins),
 ev AS (SELECT rq.*,
@@ -21,21 +21,5 @@ ad AS (SELECT userid, min(adminid) AS adminid FROM admins GROUP BY userid),
 pr AS (SELECT a.seq, a.status, ad.adminid, CASE WHEN json_valid(a.body) THEN a.body END AS b FROM audit a
        LEFT JOIN ad ON ad.userid = a.live_userid WHERE a.method = 'POST' AND a.route = '/api/conf/announcement'),
 posted AS (SELECT seq, row_number() OVER (ORDER BY seq) AS announcementid, adminid, json_extract_string(b, '$.message') AS a_content, CAST(coalesce(try_strptime(replace(substr(json_extract_string(b, '$.date'), 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S'), try_strptime(substr(replace(substr(json_extract_string(b, '$.date'), 1, 19), 'T', ' '), 1, 16), '%Y-%m-%d %H:%M'), try_strptime(substr(json_extract_string(b, '$.date'), 1, 10), '%Y-%m-%d'), try_strptime(json_extract_string(b, '$.date'), '%m-%d-%y'), try_strptime(json_extract_string(b, '$.date'), '%m/%d/%Y')) AS TIMESTAMP) AS a_date
-           FROM pr WHERE status = 200 AND CASE WHEN NOT coalesce(json_type(b) = 'OBJECT', false) THEN 'body' ELSE coalesce(CASE WHEN NOT coalesce((coalesce(json_type(b, '$.message') = 'VARCHAR', false) AND length(json_extract_string(b, '$.message')) > 0), false) THEN 'message' WHEN NOT coalesce((coalesce(json_type(b, '$.date') = 'VARCHAR', false) AND coalesce(((regexp_full_match(json_extract_string(b, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(json_extract_string(b, '$.date'), '%Y-%m-%d') IS NOT NULL) OR (regexp_full_match(json_extract_string(b, '$.date'), '[0-9]{2}-[0-9]{2}-[0-9]{2}') AND try_strptime(json_extract_string(b, '$.date'), '%m-%d-%y') IS NOT NULL) OR (regexp_full_match(json_extract_string(b, '$.date'), '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND try_strptime(json_extract_string(b, '$.date'), '%m/%d/%Y') IS NOT NULL) OR (regexp_full_match(json_extract_string(b, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') AND try_strptime(replace(substr(json_extract_string(b, '$.date'), 1, 16), 'T', ' '), '%Y-%m-%d %H:%M') IS NOT NULL)), false)), false) THEN 'date' END, CASE WHEN len(list_filter(json_keys(b), lambda k: NOT list_contains(['message', 'date'], k))) > 0 THEN 'unknown_key' END) END IS NULL),
-dr AS (SELECT seq, status, CASE WHEN json_valid(body) THEN body END AS b FROM audit
-       WHERE method = 'DELETE' AND route = '/api/conf/announcement/:announcementID'),
-dk AS (SELECT seq, status, CASE WHEN NOT coalesce(json_type(b) = 'OBJECT', false) THEN 'body' ELSE coalesce(CASE WHEN NOT coalesce((coalesce(json_type(b, '$.announcement_id') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), false) OR (coalesce(json_type(b, '$.announcement_id') = 'VARCHAR', false) AND regexp_full_match(json_extract_string(b, '$.announcement_id'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'))), false) THEN 'announcement_id' END, CASE WHEN len(list_filter(json_keys(b), lambda k: NOT list_contains(['announcement_id'], k))) > 0 THEN 'unknown_key' END) END AS reason,
-              CASE WHEN (coalesce(json_type(b, '$.announcement_id') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), false) OR (coalesce(json_type(b, '$.announcement_id') = 'VARCHAR', false) AND regexp_full_match(json_extract_string(b, '$.announcement_id'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'))) THEN CASE WHEN coalesce(json_type(b, '$.announcement_id') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), false) THEN CAST(json_extract(b, '$.announcement_id') AS DOUBLE)
-                   ELSE TRY_CAST(trim(json_extract_string(b, '$.announcement_id')) AS DOUBLE) END END AS raw FROM dr),
-dk2 AS (SELECT seq, status, reason, CASE WHEN raw = floor(raw) THEN CAST(raw AS BIGINT) END AS announcementid FROM dk),
-okd AS (SELECT d.seq, d.announcementid, p.seq AS pseq FROM dk2 d LEFT JOIN posted p ON p.announcementid = d.announcementid
-        WHERE d.status = 200 AND d.reason IS NULL),
-firstd AS (SELECT announcementid, min(seq) AS seq FROM okd WHERE pseq < seq GROUP BY announcementid),
-deletes AS (SELECT o.seq, o.announcementid, CASE WHEN f.seq IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status
-            FROM okd o LEFT JOIN firstd f ON f.seq = o.seq
-            UNION ALL
-            SELECT seq, announcementid, CASE WHEN status <> 200 THEN CAST(status AS VARCHAR) ELSE 'invalid' END
-            FROM dk2 WHERE status <> 200 OR reason IS NOT NULL),
-current AS (SELECT announcementid, adminid, a_content, a_date FROM posted
-            WHERE announcementid NOT IN (SELECT announcementid FROM deletes WHERE status = 'ok'))
-SELECT announcementid, adminid, a_content, a_date, row_number() OVER (ORDER BY announcementid DESC) AS pos FROM current
+           FROM pr WHERE status = 200 AND CASE WHEN NOT coalesce(json_type(b) = 'OBJECT', false) THEN 'body' ELSE coalesce(CASE WHEN NOT coalesce((coalesce(json_type(b, '$.message') = 'VARCHAR', false) AND length(json_extract_string(b, '$.message')) > 0), false) THEN 'message' WHEN NOT coalesce((coalesce(json_type(b, '$.date') = 'VARCHAR', false) AND coalesce(((regexp_full_match(json_extract_string(b, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(json_extract_string(b, '$.date'), '%Y-%m-%d') IS NOT NULL) OR (regexp_full_match(json_extract_string(b, '$.date'), '[0-9]{2}-[0-9]{2}-[0-9]{2}') AND try_strptime(json_extract_string(b, '$.date'), '%m-%d-%y') IS NOT NULL) OR (regexp_full_match(json_extract_string(b, '$.date'), '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND try_strptime(json_extract_string(b, '$.date'), '%m/%d/%Y') IS NOT NULL) OR (regexp_full_match(json_extract_string(b, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') AND try_strptime(replace(substr(json_extract_string(b, '$.date'), 1, 16), 'T', ' '), '%Y-%m-%d %H:%M') IS NOT NULL)), false)), false) THEN 'date' END, CASE WHEN len(list_filter(json_keys(b), lambda k: NOT list_contains(['message', 'date'], k))) > 0 THEN 'unknown_key' END) END IS NULL)
+SELECT announcementid, adminid, a_content, a_date, row_number() OVER (ORDER BY announcementid DESC) AS pos FROM posted

@@ -69,15 +69,15 @@ def test_announcements(spark):
             (5, "a", None, "POST", ann.POST_ROUTE, {"message": "Lunch", "date": "2026-04-15T12:00:00Z"}),
             (6, "a", None, "DELETE", ann.DELETE_ROUTE, {"announcement_id": 1}),
             (7, "a", None, "DELETE", ann.DELETE_ROUTE, {"announcement_id": 1}),
-            (8, "a", None, "DELETE", ann.DELETE_ROUTE, {"announcement_id": 7})]
+            (8, "a", None, "DELETE", ann.DELETE_ROUTE, {"announcement_id": 7}),
+            (9, "u", None, "DELETE", ann.DELETE_ROUTE, {"announcement_id": 2})]
     admins = _tables(spark)[0]
     asks = ann.announcement_requests(label_requests(_log(spark, rows), admins), admins)
     posted = ann.post_announcements(asks)
     assert [(r.announcementid, r.adminid, r.a_content, r.a_date) for r in posted.orderBy("seq").collect()] == [
         (1, 1, "Welcome", dt.datetime(2026, 4, 15, 9, 0)), (2, 1, "Lunch", dt.datetime(2026, 4, 15, 12, 0))]
-    deletes = ann.delete_announcements(asks, posted)
-    assert {r.seq: r.status for r in deletes.collect()} == {6: "ok", 7: "not_found", 8: "not_found"}
-    feed = ann.announcement_feed(ann.current_announcements(posted, deletes)).collect()
-    assert [(r.announcementid, r.pos) for r in feed] == [(2, 1)]
-    topics = sorted((r.seq, r.topic) for r in ann.announcement_messages(asks, deletes).collect())
-    assert topics == [(2, "announcement"), (5, "announcement"), (6, "announcement")]
+    assert {r.seq: r.status for r in ann.delete_announcements(asks).collect()} == {6: "accepted", 7: "accepted", 8: "accepted", 9: "401"}
+    # A delete's id belongs to another table; all posts stay.
+    assert [(r.announcementid, r.pos) for r in ann.announcement_feed(posted).orderBy("pos").collect()] == [(2, 1), (1, 2)]
+    topics = sorted((r.seq, r.topic) for r in ann.announcement_messages(asks).collect())
+    assert topics == [(seq, "announcement") for seq in (2, 5, 6, 7, 8)]
