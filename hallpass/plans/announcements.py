@@ -48,6 +48,7 @@ def change_feed(spark: SparkSession, base: str) -> DataFrame:
     labelled = label_requests(t.requests, t.admins,
                               keep=F.col("route").isin(sch.EVENTS_ROUTE, sch.EVENT_ROUTE,
                                                        sch.BULK_ROUTE))
-    _, schedule_messages = replay_schedule_changes(t.schedule, labelled,
-                                                   sch.event_items(t.requests))[1:]
+    # Several branches read the items; without the cache each repeats and re-plans their rules.
+    items = sch.event_items(t.requests).persist()
+    _, schedule_messages = replay_schedule_changes(t.schedule, labelled, items)[1:]
     return schedule_messages.unionByName(ann.announcement_messages(_asks(t)))
