@@ -45,22 +45,27 @@ def fit_trigrams(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.n
 
 def _likelihoods(table: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = np.ascontiguousarray(table.T)
         for batch in batches:
             data, bounds = text_buffers(batch.column("text"))
             result = np.zeros((len(bounds) - 1, len(table) + 1))
-            for first, last in slices(bounds, 1 << 20):
+            for first, last in slices(bounds):
                 text, at = np.append(data[bounds[first]:bounds[last]], np.uint8([32, 32])), bounds[first:last + 1] - bounds[first]
-                letters = np.diff(np.concatenate([[0], np.cumsum(text >= 65)])[at]) > 0
                 grams = _trigrams(text)
-                said = ((text[:-2] >= 65) | (text[1:-1] >= 65) | (text[2:] >= 65))
-                total = np.concatenate([np.zeros((1, len(table) + 1)), np.cumsum(np.column_stack([columns[grams], said]) * said[:, None], axis=0, dtype=np.float64)])
-                ends = np.maximum(np.minimum(at[1:] - 2, len(grams)), 0)
-                sums = total[np.maximum(ends, np.minimum(at[:-1], len(grams)))] - total[np.minimum(at[:-1], len(grams))]
-                number = sums[:, -1:]
-                result[first:last] = np.column_stack([sums[:, :-1], NO_LANGUAGE * number]) * (
-                    np.minimum(number, TRUSTED_TRIGRAMS) / np.maximum(number, 1))
-                result[first:last, -1] -= 1e-6 * letters  # too short for a trigram: the other evidence decides
+                said = (text[:-2] >= 65) | (text[1:-1] >= 65) | (text[2:] >= 65)
+                begins = np.minimum(at[:-1], len(grams))
+                ends = np.maximum(np.minimum(at[1:] - 2, len(grams)), begins)  # no trigram crosses rows
+
+                def by_row(values: np.ndarray) -> np.ndarray:
+                    total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+                    return total[ends] - total[begins]
+
+                number = by_row(said)
+                trusted = np.minimum(number, TRUSTED_TRIGRAMS) / np.maximum(number, 1)
+                for i, language in enumerate(table):
+                    result[first:last, i] = by_row(np.where(said, language[grams], np.float32(0))) * trusted
+                letters = np.diff(np.concatenate([[0], np.cumsum(text >= 65)])[at]) > 0
+                # A text too short for a trigram leaves it to the other evidence.
+                result[first:last, -1] = NO_LANGUAGE * number * trusted - 1e-6 * letters
             flat = pa.array(result.reshape(-1))
             lists = pa.ListArray.from_arrays(np.arange(0, result.size + 1, result.shape[1], dtype=np.int32), flat)
             kept = [c for c in batch.schema.names if c != "text"]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = bytes([32, *range(9, 14)])
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 - 2  # odd, 3 modulo 8
 _INVERSE = pow(_BASE, -1, 1 << 64)
