@@ -33,7 +33,7 @@ def is_short_date(s: Column) -> Column:
 
 def is_date(s: Column) -> Column:
     """yyyy-MM-dd, MM-dd-yy, MM/dd/yyyy or an ISO timestamp (date, 'T' or blank, time, zone)."""
-    iso_ts = (s.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$")
+    iso_ts = (s.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?\z")
               & F.try_to_timestamp(F.regexp_replace(F.substring(s, 1, 16), "T", " "),
                                    F.lit("yyyy-MM-dd HH:mm")).isNotNull())
     return F.coalesce(is_short_date(s) | _parses(s, r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy") | iso_ts,

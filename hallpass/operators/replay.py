@@ -240,6 +240,4 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
                .unionByName(deletes.select("seq"))
                .unionByName(outcomes.filter(F.col("reason").isNull()).select("seq"))
                .distinct())
-    messages = applied.select("seq", F.explode(F.array(F.lit("progressbar"),
-                                                       F.lit("upcomingevents"))).alias("topic"))
-    return final, rejects, messages
+    return final, rejects, sch.change_messages(applied)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..operators import announcements as ann
 from ..operators import schedule as sch
 from ..operators.access import label_requests
-from ..operators.replay import replay_schedule_changes
 from .common import output_folder, tables, write_and_reload, write_parquet
 
 
@@ -48,7 +47,5 @@ def change_feed(spark: SparkSession, base: str) -> DataFrame:
     labelled = label_requests(t.requests, t.admins,
                               keep=F.col("route").isin(sch.EVENTS_ROUTE, sch.EVENT_ROUTE,
                                                        sch.BULK_ROUTE))
-    # Several branches read the items; without the cache each repeats and re-plans their rules.
-    items = sch.event_items(t.requests).persist()
-    _, schedule_messages = replay_schedule_changes(t.schedule, labelled, items)[1:]
-    return schedule_messages.unionByName(ann.announcement_messages(_asks(t)))
+    changes = sch.schedule_messages(t.schedule, labelled, sch.event_items(t.requests))
+    return changes.unionByName(ann.announcement_messages(_asks(t)))

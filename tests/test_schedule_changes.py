@@ -69,6 +69,26 @@ def test_cascade_rejects(spark):
     assert nxt.exceptAll(_slots(spark)).count() == 0
 
 
+def test_clients_hear_of_every_accepted_change(spark):
+    event = {"adminid": 1, "starttime": "2022-04-25 15:00", "duration": 20, "title": "New", "e_date": "2022-04-25"}
+    noon = int(dt.datetime(2022, 4, 25, 14, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    changes = [  # made-up requests; slot 1 is the day's first unfinished one, slot 9 does not exist
+        (1, "POST", sch.EVENTS_ROUTE, 200, {"eventList": [event, event, {}]}),
+        (2, "POST", sch.EVENTS_ROUTE, 403, {"eventList": [event]}),
+        (3, "POST", sch.EVENTS_ROUTE, 200, {"eventList": [{}]}),
+        (4, "PUT", sch.EVENT_ROUTE, 200, {**event, "eventID": 2}),
+        (5, "PUT", sch.EVENT_ROUTE, 200, {**event, "eventID": 9}),
+        (6, "DELETE", sch.EVENT_ROUTE, 200, {"eventID": 3}),
+        (7, "DELETE", sch.EVENT_ROUTE, 200, {"eventID": 9}),
+        (8, "PUT", sch.BULK_ROUTE, 200, {**event, "meetid": 1, "time": noon}),
+        (9, "PUT", sch.BULK_ROUTE, 200, {**event, "meetid": 1, "time": noon}),
+    ]
+    labelled = spark.createDataFrame([(*c[:4], json.dumps(c[4])) for c in changes],
+                                     "seq bigint, method string, route string, status int, body string")
+    got = sch.schedule_messages(_slots(spark), labelled, sch.event_items(labelled)).collect()
+    assert sorted(map(tuple, got)) == [(seq, topic) for seq in (1, 4, 6, 8) for topic in ("progressbar", "upcomingevents")]
+
+
 def _sequential_replay(schedule: pd.DataFrame, audit: pd.DataFrame, items: pd.DataFrame,
                        requests: pd.DataFrame) -> dict:
     """Straightforward replay: one change after another over a dict of slots."""
