@@ -29,8 +29,12 @@ class SessionLabeller:
 
     def __init__(self, spark: SparkSession, admins: DataFrame, state_dir: str):
         self.spark, self.admins, self.state_dir = spark, admins, state_dir
+        self.written: int | None = None  # newest version of this run
 
     def _previous_state(self, batch_id: int) -> DataFrame:
+        if self.written is not None and self.written < batch_id:
+            return self.spark.read.schema(SCHEMAS["requests"]).parquet(f"{self.state_dir}/v={self.written}")
+        # After a restart, the newest version that an earlier run left.
         try:
             with_version = T.StructType(SCHEMAS["requests"].fields + [T.StructField("v", T.LongType())])
             versions = self.spark.read.schema(with_version).parquet(self.state_dir)
@@ -61,6 +65,7 @@ class SessionLabeller:
         # Bodies hold passwords, and the state needs none.
         latest = latest.withColumn("body", F.lit(None).cast("string"))
         latest.write.mode("overwrite").parquet(f"{self.state_dir}/v={batch_id}")
+        self.written = batch_id
         labelled = label_requests(combined, self.admins)
         return labelled.filter(~F.col("_carried")).drop("_carried")
 

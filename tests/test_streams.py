@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
 import pyarrow.parquet as pq
 
+from hallpass.operators.access import LOGIN
 from hallpass.plans import access as access_plan
 from hallpass.plans import attendance as attendance_plan
 from hallpass.plans import links as links_plan
 from hallpass.plans import rooms as rooms_plan
+from hallpass.sources.schemas import SCHEMAS
 from hallpass.streaming import access as stream_access
 from hallpass.streaming import attendance as stream_attendance
 from hallpass.streaming import joins as stream_joins
@@ -132,3 +135,19 @@ def test_join_recorder_survives_a_batch_without_joins(spark, mid_dir, tmp_path):
     quiet.write.parquet(str(tmp_path / "quiet"))
     got = stream_joins.record_joins(spark, mid_dir, requests_path=str(tmp_path / "quiet"))
     assert got.count() == spark.read.parquet(f"{mid_dir}/meethistory.parquet").select("meethistoryid").distinct().count()
+
+
+def test_login_state_passes_from_batch_to_batch(spark, tmp_path):
+    """Made-up requests: one session signs in first and asks in two later batches."""
+    def batch(seq, route, userid=None):
+        at = dt.datetime(2026, 4, 15, 10, seq)
+        row = {"seq": seq, "ts": at, "sid": "s", "userid": userid, "method": "GET", "route": route, "body": None}
+        schema = SCHEMAS["requests"]
+        return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema)
+
+    admins = spark.createDataFrame([], SCHEMAS["admins"])
+    first, restarted = (stream_access.SessionLabeller(spark, admins, str(tmp_path / "state")) for _ in range(2))
+    first.label(batch(0, LOGIN, 7), 0).collect()
+    for labeller, number in ((first, 1), (first, 3), (restarted, 4)):  # batch 2 was empty
+        answer = labeller.label(batch(number, "/api/conf/schedule/events"), number).collect()
+        assert [(r.live_userid, r.status) for r in answer] == [(7, 200)]
