@@ -155,6 +155,14 @@ def test_licences_and_personal_data(spark):
     assert [(s.kind, s.start, s.end) for s in found[3]] == [("email", 5, 25), ("phone", 29, 46)] and not found[1]
 
 
+def test_local_phone_numbers_in_running_text(spark):
+    # Made-up numbers.
+    texts = ["call 212-555-0100", "please call (212) 555-0101 today", "212-555-0102", "call +1 212-555-0103", "call +1 (212) 555-0104", "part 9-212-555-0105"]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans or []] for r in personal_data(frame(spark, enumerate(texts))).collect()}
+    assert found == {0: [("local_phone", 5, 17)], 1: [("local_phone", 12, 26)], 2: [("local_phone", 0, 12)],
+                     3: [("phone", 5, 20)], 4: [("phone", 5, 22)], 5: []}
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     # The smaller tables have too few low-quality labels to learn from.
     docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
