@@ -27,7 +27,7 @@ STRICT = {
 # Looser kinds that stand only if the classifier accepts them.
 LOOSE = {
     "local_phone": r"(?<![0-9+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
-    "secret": r"(?i)(?<![a-z0-9])(?:token|secret|password|passwd|api[_ -]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[a-z0-9+/_-]{16,200}",
+    "secret": r"(?i)(?<![a-z0-9])(?:token|secret|password|passwd|api[_ -]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[a-z0-9+/_-]{16,}+",
     "social_security": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 KINDS = [*STRICT, *LOOSE]

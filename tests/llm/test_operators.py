@@ -163,6 +163,13 @@ def test_local_phone_numbers_in_running_text(spark):
                      3: [("phone", 5, 20)], 4: [("phone", 5, 22)], 5: []}
 
 
+def test_long_secrets_are_covered_to_their_end(spark):
+    # A made-up token.
+    text = "token: " + "a1B2" * 2000
+    found = personal_data(frame(spark, [(1, text + " end")])).first().spans
+    assert [(s.kind, s.start, s.end) for s in found] == [("secret", 0, len(text))]
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     # The smaller tables have too few low-quality labels to learn from.
     docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
