@@ -1,6 +1,6 @@
 """Find documents that contain benchmark items, copied or paraphrased.
 
-Documents are read in overlapping passages. Passages and items are TF-IDF vectors over the words
+Documents are read in overlapping passages, about as long as the items. Passages and items are TF-IDF vectors over the words
 of the items, with document frequencies of the whole corpus, and are compared by cosine in the
 latent space of a randomised singular value decomposition. Candidates are confirmed by their
 longest common subsequence of words: a long one is a copy, a shorter one is a paraphrase if the
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .wordhash import hash_words, slices, text_buffers
 from .worktables import saved
 
-PASSAGE, STEP = 64, 32  # words
+PASSAGE = 64  # words, at least
 ITEMS_AT_ONCE = 1000
 RANK = 128
 SEPARATORS = bytes(i for i in range(128) if not chr(i).isalnum())
@@ -92,6 +92,8 @@ def _leaks(vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, items: li
     sequences = [x[1] for x in items]
     answers = [set(x[2]) for x in items]
     rarity = idf.astype(np.float64) ** 3
+    passage = max(PASSAGE, *map(len, sequences))
+    step = passage // 2
 
     def least(words: list[int], answer: set[int]) -> float:
         """Rarity that any passage has that holds enough of an item."""
@@ -114,12 +116,12 @@ def _leaks(vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, items: li
                 weight = np.where(vocabulary[at] == words, idf[at], np.float32(0))
                 total = np.concatenate([[0], np.cumsum(np.where(weight > 0, rarity[at], 0))])
                 ends = np.cumsum(counts)
-                number = np.maximum(-(-(counts - PASSAGE) // STEP), 0) + (counts > 0)
+                number = np.maximum(-(-(counts - passage) // step), 0) + (counts > 0)
                 row = np.repeat(np.arange(len(counts)), number)
-                start = (ends - counts)[row] + STEP * (np.arange(len(row)) - (np.cumsum(number) - number)[row])
-                stop = np.minimum(start + PASSAGE, ends[row])
+                start = (ends - counts)[row] + step * (np.arange(len(row)) - (np.cumsum(number) - number)[row])
+                stop = np.minimum(start + passage, ends[row])
                 # Near a passage without enough rare words, no item can stand. Items may cross its ends.
-                near_by = total[np.minimum(stop + STEP, ends[row])] - total[np.maximum(start - STEP, (ends - counts)[row])]
+                near_by = total[np.minimum(stop + step, ends[row])] - total[np.maximum(start - step, (ends - counts)[row])]
                 some = np.flatnonzero(near_by >= least_rarity)
                 for k in range(0, len(some), 512):
                     part = some[k:k + 512]
@@ -127,7 +129,7 @@ def _leaks(vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, items: li
                     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
                     for i, j in zip(*(x.tolist() for x in np.nonzero(latent @ queries.T >= cosine))):
                         r = row[part[i]]
-                        a, b = max(start[part[i]] - STEP, ends[r] - counts[r]), min(stop[part[i]] + STEP, ends[r])
+                        a, b = max(start[part[i]] - step, ends[r] - counts[r]), min(stop[part[i]] + step, ends[r])
                         near = words[a:b].tolist()
                         share = common_subsequence(sequences[j], near) / len(sequences[j])
                         if share >= copied or share >= paraphrased and answers[j] <= set(near):
@@ -146,17 +148,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45,
     ``share`` is the part of the item's words that stand in the document in the same order. A
     leak has at least ``copied`` of them, or at least ``paraphrased`` with all words of the answer:
     the ``answer`` column where the benchmark has one, else the rarest quarter of the item's words.
-    Items go in blocks of a thousand, each against all documents. Null or empty texts and items
+    Items go in blocks of up to a thousand of similar length, each against all documents. Null or empty texts and items
     match nothing. Rows without an id are passed over, since a leak can't name them.
     """
     texts = docs.where("doc_id is not null and text <> ''").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     known = saved(benchmark.where("item_id is not null and text <> ''").select(
         F.col("item_id").cast("bigint").alias("item_id"), "text", answer.cast("string").alias("answer"))
-        .withColumn("block", F.floor((F.row_number().over(Window.orderBy("item_id", "text")) - 1) / ITEMS_AT_ONCE)), "items")
+        .withColumn("level", F.greatest(F.ceil(F.log2(F.regexp_count("text", F.lit("[A-Za-z0-9\\x{80}-\\x{10FFFF}]+")) / PASSAGE)), F.lit(0)))
+        .withColumn("block", F.floor((F.row_number().over(Window.partitionBy("level").orderBy("item_id", "text")) - 1) / ITEMS_AT_ONCE)), "items")
     n_docs, result = texts.count(), None
-    for block in range((known.agg(F.max("block")).first()[0] or 0) + 1):
-        items = known.where(F.col("block") == block)
+    for level, block in sorted(known.select("level", "block").distinct().collect()):
+        items = known.where((F.col("level") == level) & (F.col("block") == block))
         asked_for = items.collect()
         rows = [(r.item_id, w, r.answer) for r, w in zip(asked_for, _words([r.text for r in asked_for])) if len(w)]
         if not rows:

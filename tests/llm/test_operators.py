@@ -170,6 +170,14 @@ def test_long_secrets_are_covered_to_their_end(spark):
     assert [(s.kind, s.start, s.end) for s in found] == [("secret", 0, len(text))]
 
 
+def test_long_benchmark_items_are_found(spark):
+    words = [f"term{i * i % 1009}x{i}" for i in range(1500)]
+    items = [(1, " ".join(words[:300])), (2, " ".join(words[300:900])), (3, " ".join(words[900:930]))]
+    docs = frame(spark, [(i, f"{LONG[:3000 + 70 * i]} {text} {LONG[:2000]}") for i, text in items] + [(4, LONG)])
+    found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     # The smaller tables have too few low-quality labels to learn from.
     docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
