@@ -1,16 +1,18 @@
 """Find licence statements in documents by phrases and by similarity to known notices.
 
-A line matches a notice if it contains enough of the notice's distinct words. Such lines are found
-by an exact set-similarity join. Words are ordered from rare to frequent over all lines, and a
-matching line must hold one of the first few words of the notice. Pairs that are too short, or in
-which too few words are left after the shared one, are left out before the full comparison.
+A document matches a notice if a stretch of its words, not much longer than the notice, holds enough
+of the notice's distinct words. Line breaks only separate words. Such stretches are found by an exact
+set-similarity join. Words are ordered from rare to frequent over all documents, and a match must
+hold one of the first few words of the notice. Only the words near such a place are compared, and only
+with the words of the notice from there on in that order; places with too few of them are left out
+before the full comparison.
 """
 
 from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .repeated_lines import LOWER, UPPER
@@ -34,6 +36,9 @@ NOTICES = [
     ("reserved", "all rights reserved"),
 ]
 
+STRETCH = 1.6  # length of a stretch of text compared with a notice, in lengths of the notice
+BITS = 10  # for the number of a word among those of the notices
+
 _GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # ASCII but for letters and digits
 
 
@@ -41,28 +46,34 @@ def _n_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{_GAP}]+")).cast("bigint")
 
 
-def _matches(lines: DataFrame, least: float) -> DataFrame:
-    """(doc_id, text_hash, label, share) of the lines, given as ``words``, that match a notice."""
-    spark = lines.sparkSession
-    notices = spark.createDataFrame([(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(NOTICES)],
-                                    "notice int, label string, notice_words array<string>")
-    frequent = lines.select(F.explode("words").alias("word")).groupBy("word").count()
+def _matches(texts: DataFrame, vocabulary: list[str], least: float) -> DataFrame:
+    """(doc_id, text_hash, label, share) of the texts that match a notice.
+
+    ``hits`` of a text are the places of words of the ``vocabulary``, each with the word's number in
+    the lowest ``BITS`` bits.
+    """
+    number = lambda hit: hit.bitwiseAND(F.lit((1 << BITS) - 1)).cast("int")
+    at = lambda hit: F.shiftright(hit, BITS)
     # At most one row for each word of the notices.
-    by_word = notices.select("notice", "label", F.size("notice_words").alias("size"), F.explode("notice_words").alias("word")).join(
-        F.broadcast(frequent), "word", "left")
-    place = F.row_number().over(Window.partitionBy("notice").orderBy(F.coalesce("count", F.lit(0)), "word"))
-    need = F.ceil(F.col("size") * F.lit(least))
-    first = by_word.withColumn("place", place).withColumn("need", need).where("place <= size - need + 1")
-    order = frequent.select(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("o")).select(F.col("o.word").alias("word_order"))
-    ordered = lines.crossJoin(F.broadcast(order)).select(  # one row: the order of the notices' words
-        "doc_id", "text_hash", "line", F.array_intersect("word_order", "words").alias("words"))
-    pairs = (ordered.select("*", F.posexplode("words").alias("line_place", "word")).join(F.broadcast(first), "word")
-             .where("size(words) >= need")
-             .where("1 + least(size - place, size(words) - line_place - 1) + least(place - 1, line_place) >= need"))
-    full = pairs.select("doc_id", "text_hash", "line", "words", "notice", "label", "size", "need").distinct().join(
-        F.broadcast(notices.select("notice", "notice_words")), "notice")
-    shared = F.size(F.array_intersect("words", "notice_words"))
-    return full.where(shared >= F.col("need")).select("doc_id", "text_hash", "label", (shared / F.col("size")).alias("share"))
+    frequent = dict(texts.select(F.explode("hits").alias("hit")).groupBy(number(F.col("hit"))).count().collect())
+    first = []
+    for label, notice in NOTICES:
+        words = sorted({vocabulary.index(w) for w in notice.split()}, key=lambda w: (frequent.get(w, 0), w))
+        need = ceil(len(words) * least)
+        first += [(words[i], label, words[i:], len(words), need, int(len(notice.split()) * STRETCH)) for i in range(len(words) - need + 1)]
+    widest = max(x[-1] for x in first)
+    near = F.transform("hits", lambda hit, i: F.when(number(hit).isin(sorted({x[0] for x in first})), F.struct(
+        hit.alias("hit"), F.slice("hits", F.greatest(i - widest + 2, F.lit(1)), F.lit(2 * widest - 1)).alias("near"))))
+    places = texts.select("doc_id", "text_hash", F.explode(F.array_compact(near)).alias("x")).select(
+        "doc_id", "text_hash", number(F.col("x.hit")).alias("word"), at(F.col("x.hit")).alias("place"), "x.near")
+    notices = texts.sparkSession.createDataFrame(first, "word int, label string, words array<int>, size int, need int, width int")
+    pairs = places.join(F.broadcast(notices), "word").withColumn("near", F.filter("near", lambda hit: (
+        F.abs(at(hit) - F.col("place")) < F.col("width")) & F.array_contains("words", number(hit)))).where("size(near) >= need")
+    stretches = F.transform(F.filter("near", lambda hit: at(hit) <= F.col("place")), lambda begin: F.array_distinct(F.transform(
+        F.filter("near", lambda hit: (at(hit) >= at(begin)) & (at(hit) < at(begin) + F.col("width"))), number)))
+    shared = F.array_max(F.transform(stretches, F.size))
+    return pairs.withColumn("shared", shared).where("shared >= need").select(
+        "doc_id", "text_hash", "label", (F.col("shared") / F.col("size")).alias("share"))
 
 
 def license_statements(docs: DataFrame, least: float = 0.85) -> DataFrame:
@@ -70,8 +81,8 @@ def license_statements(docs: DataFrame, least: float = 0.85) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of the phrases), ``first_word`` and
     ``last_word`` (where the first and last of them start, null without any), ``base_labels`` (of
-    the phrases), ``labels`` (also of notices of which a line holds ``least`` or more of the
-    words) and ``score`` (the best share, 1 for a phrase, 0 without a match). Words are runs of
+    the phrases), ``labels`` (also of notices of which a stretch of words holds ``least`` or
+    more of the words) and ``score`` (the best share, 1 for a phrase, 0 without a match). Words are runs of
     letters, digits and non-ASCII characters. A null text is empty. Repeated rows are all returned.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -85,15 +96,12 @@ def license_statements(docs: DataFrame, least: float = 0.85) -> DataFrame:
             F.lit(label).alias("label"), (F.size(parts) - 1).cast("bigint").alias("n"), _n_words(parts[0]).alias("first"),
             (total - _n_words(F.element_at(parts, -1)) - len(words)).alias("last"))))
     vocabulary = sorted({w for _, notice in NOTICES for w in notice.split()})
-    fewest = min(ceil(len(set(notice.split())) * least) for _, notice in NOTICES)
     known = F.array(*map(F.lit, vocabulary))
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda line: F.array_intersect(
-        F.split(F.translate(line, UPPER, LOWER), f"[{_GAP}]+"), known)), lambda words: F.size(words) >= fewest)
+    hits = F.array_compact(F.transform(F.split(F.translate("text", UPPER, LOWER), f"[{_GAP}]+"), lambda word, i: F.when(
+        word.isin(vocabulary), F.shiftleft(i.cast("bigint"), BITS) + F.array_position(known, word) - 1)))
     scanned = saved(base.select("doc_id", "text_hash", total.alias("n_words"), F.array_compact(F.array(*found)).alias("found"),
-                                lines.alias("lines")), "licenses")
-    each = scanned.where(F.size("lines") > 0).select("doc_id", "text_hash", "lines").distinct().select(
-        "doc_id", "text_hash", F.posexplode("lines").alias("line", "words"))
-    noticed = _matches(each, least).groupBy("doc_id", "text_hash").agg(F.collect_set("label").alias("noticed"), F.max("share").alias("share"))
+                                hits.alias("hits")), "licenses")
+    noticed = _matches(scanned, vocabulary, least).groupBy("doc_id", "text_hash").agg(F.collect_set("label").alias("noticed"), F.max("share").alias("share"))
     labels, none = F.col("found.label"), F.array().cast("array<string>")
     joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
     return scanned.join(noticed, ["doc_id", "text_hash"], "left").select(

@@ -178,6 +178,15 @@ def test_long_benchmark_items_are_found(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
 
 
+def test_notices_are_found_across_lines_and_not_in_scattered_words(spark):
+    texts = ["Some code.\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+             "All of the visitors said that their rights to a seat were reserved by the host",
+             "released under the terms of the\nMIT license", "All rights\nare reserved", LONG + "\nReleased\nunder the MIT\n\nLicense " + LONG,
+             "released under the\n" + LONG + "\nmit license"]
+    found = {r.doc_id: (r.labels, r.score) for r in license_statements(frame(spark, enumerate(texts))).collect()}
+    assert found == {0: ("bsd", 1.0), 1: ("", 0.0), 2: ("mit", 1.0), 3: ("reserved", 1.0), 4: ("mit", 1.0), 5: ("", 0.0)}
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     # The smaller tables have too few low-quality labels to learn from.
     docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
