@@ -187,6 +187,14 @@ def test_notices_are_found_across_lines_and_not_in_scattered_words(spark):
     assert found == {0: ("bsd", 1.0), 1: ("", 0.0), 2: ("mit", 1.0), 3: ("reserved", 1.0), 4: ("mit", 1.0), 5: ("", 0.0)}
 
 
+def test_similar_licences_are_told_apart(spark):
+    texts = {"Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by-nc", "licensed under a Creative Commons Attribution-ShareAlike license": "cc-by-sa",
+             "licensed under a Creative Commons Attribution license": "", "Licensed under the Mozilla License, version 2.0": "",
+             "Licensed under CC BY 4.0\nImages: licensed under CC BY-NC 4.0": "cc-by,cc-by-nc"}
+    found = {r.doc_id: r.labels for r in license_statements(frame(spark, enumerate(texts))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     # The smaller tables have too few low-quality labels to learn from.
     docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
