@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .wordhash import slices, text_buffers
@@ -31,16 +32,40 @@ def _trigrams(text: np.ndarray) -> np.ndarray:
     return ((low[:-2] * 961 + low[1:-1] * 31 + low[2:]) * 40503 >> 4) % BINS
 
 
+def _tag(column: Column) -> Column:
+    """The language of a tag such as en-US, in lower case; empty without one."""
+    return F.lower(F.regexp_extract(F.coalesce(column, F.lit("")), "^[A-Za-z]+", 0))
+
+
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trigram counts of each language in a batch."""
+    for batch in batches:
+        for language in batch.column("language").unique():
+            counts = np.zeros(BINS, np.int32)
+            for text in batch.column("text").filter(pc.equal(batch.column("language"), language)):
+                np.add.at(counts, _trigrams(np.frombuffer(text.as_py().encode(), np.uint8)), 1)
+            yield pa.record_batch([pa.array([language.as_py()]), pa.array([counts.tobytes()], pa.binary())], names=["language", "counts"])
+
+
 def fit_trigrams(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages and their trigram log likelihoods, from at most ``sample`` texts of each ``lang``."""
-    known = docs.where("lang is not null and text <> ''").select("doc_id", "lang")
-    languages = sorted(r[0] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect())
-    counts = np.full((len(languages), BINS), 0.05)
+    """Languages and their trigram log likelihoods, from at most ``sample`` texts of each language in ``lang``."""
+    known = docs.select("doc_id", F.col("text").cast("string").alias("text"), _tag(F.col("lang")).alias("language")).where("language <> '' and text <> ''")
+    sizes = known.groupBy("language").agg(F.count("*").alias("size"))
+    # Thinned to about twice the sample first, so that a frequent language is not sorted as a whole.
+    place = F.xxhash64("doc_id", "text")
+    thin = known.join(F.broadcast(sizes), "language").withColumn("place", place).where(
+        F.pmod("place", F.lit(1 << 30)) * F.col("size") < F.lit((2 * sample + 100) << 30))
+    order = Window.partitionBy("language").orderBy("place", "doc_id")
+    chosen = thin.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).select("language", "text")
+    counts: dict[str, np.ndarray] = {}
+    for language, part in chosen.mapInArrow(_count_trigrams, "language string, counts binary").collect():
+        counts[language] = counts.get(language, 0) + np.frombuffer(part, np.int32)
+    languages = sorted(counts)
+    table = np.zeros((len(languages), BINS), np.float32)
     for i, language in enumerate(languages):
-        chosen = known.where(F.col("lang") == language).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id")
-        for row in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text").toLocalIterator():
-            np.add.at(counts[i], _trigrams(np.frombuffer(row[0].encode(), np.uint8)), 1)
-    return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+        smooth = counts[language] + 0.05
+        table[i] = np.log(smooth / smooth.sum())
+    return languages, table
 
 
 def _likelihoods(table: np.ndarray):
@@ -86,8 +111,7 @@ def identify_languages(rows: DataFrame, model: tuple[list[str], np.ndarray]) ->
     Repeated rows are all returned, and an empty table gives an empty result.
     """
     languages, table = model
-    tag = F.lower(F.regexp_extract(F.coalesce(F.col("declared"), F.lit("")), "^[A-Za-z]+", 0))
-    slim = rows.select("row_id", F.col("text").cast("string").alias("text"), tag.alias("declared"),
+    slim = rows.select("row_id", F.col("text").cast("string").alias("text"), _tag(F.col("declared")).alias("declared"),
                        F.coalesce("suffix", F.lit("")).alias("suffix"), F.coalesce("host", F.lit("")).alias("host"))
     kind = slim.select("row_id").schema[0].dataType.simpleString()
     scored = saved(slim.mapInArrow(_likelihoods(table), f"row_id {kind}, declared string, suffix string, host string, likelihood array<double>")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hallpass.llm.decontamination import benchmark_leaks, common_subsequence
 from hallpass.llm.embedding_duplicates import near_duplicate_embeddings
@@ -36,7 +37,6 @@ def odd(spark):
 
 def operators():
     model = (["en"], np.zeros((1, 1 << 16), np.float32) - 5)
-    from pyspark.sql import functions as F
     return {
         "near": near_duplicates,
         "shards": lambda d: shard_documents(d, 3),
@@ -155,6 +155,14 @@ def test_licences_and_personal_data(spark):
     assert [(s.kind, s.start, s.end) for s in found[3]] == [("email", 5, 25), ("phone", 29, 46)] and not found[1]
 
 
+def test_long_benchmark_items_are_found(spark):
+    words = [f"term{i * i % 1009}x{i}" for i in range(1500)]
+    items = [(1, " ".join(words[:300])), (2, " ".join(words[300:900])), (3, " ".join(words[900:930]))]
+    docs = frame(spark, [(i, f"{LONG[:3000 + 70 * i]} {text} {LONG[:2000]}") for i, text in items] + [(4, LONG)])
+    found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_local_phone_numbers_in_running_text(spark):
     # Made-up numbers.
     texts = ["call 212-555-0100", "please call (212) 555-0101 today", "212-555-0102", "call +1 212-555-0103", "call +1 (212) 555-0104", "part 9-212-555-0105"]
@@ -170,12 +178,18 @@ def test_long_secrets_are_covered_to_their_end(spark):
     assert [(s.kind, s.start, s.end) for s in found] == [("secret", 0, len(text))]
 
 
-def test_long_benchmark_items_are_found(spark):
-    words = [f"term{i * i % 1009}x{i}" for i in range(1500)]
-    items = [(1, " ".join(words[:300])), (2, " ".join(words[300:900])), (3, " ".join(words[900:930]))]
-    docs = frame(spark, [(i, f"{LONG[:3000 + 70 * i]} {text} {LONG[:2000]}") for i, text in items] + [(4, LONG)])
-    found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
-    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with its own three letters; the first has three spellings of its tag.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [letters[i // 26] + letters[i % 26] for i in range(70)]
+    text = lambda i: " ".join(letters[(i * k + i // 26) % 26] + letters[(i + k) % 26] + letters[i // 3 % 26] for k in range(1, 40))
+    rows = [(i, text(i), name) for i, name in enumerate(names)] + [(100, text(0), "AA"), (101, text(0), "aa-US"), (102, text(0), None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_trigrams(docs)
+    assert model[0] == names and model[1].shape[0] == 70
+    none = F.lit(None).cast("string")
+    found = identify_languages(docs.select(F.col("doc_id").alias("row_id"), "text", none.alias("declared"), none.alias("suffix"), none.alias("host")), model)
+    assert {r.row_id: r.language for r in found.collect()} == {**dict(enumerate(names)), 100: "aa", 101: "aa", 102: "aa"}
 
 
 def test_notices_are_found_across_lines_and_not_in_scattered_words(spark):
@@ -202,6 +216,5 @@ def test_quality_and_language_on_held_out_rows(spark):
     rows = score_quality(docs, model).join(labels, "doc_id").where("doc_id % 3 = 1").select("score", "quality").collect()
     good, bad = ([r.score for r in rows if r.quality == q] for q in (1, 0))
     assert np.mean([g > b for g in good for b in bad]) > 0.85
-    from pyspark.sql import functions as F
     found = identify_languages(docs.select(F.struct("doc_id", "lang").alias("row_id"), "text", *(F.lit(None).cast("string").alias(c) for c in ("declared", "suffix", "host"))), fit_trigrams(docs, 50))
     assert np.mean([r.language == r.row_id.lang for r in found.collect()]) > 0.97
