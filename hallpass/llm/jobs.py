@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from .decontamination import benchmark_leaks
 from .embedding_duplicates import near_duplicate_embeddings
+from .hard_negatives import hard_negatives
 from .language import fit_trigrams, identify_languages
 from .licenses import license_statements
+from .manifest import fold, merkle_manifest, row_digest, siblings_digest
+from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .packing import pack_pieces, token_pieces
 from .personal_data import STRICT, personal_data
@@ -110,3 +113,28 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", *map(number, STRICT),
         F.sha2(joined(F.filter("spans", lambda x: x.strict)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def hard_negative_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for one embedding in fifty. One label in seven is moved on to the next class,
+    so that wrong labels are among the data."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_table(spark, base, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """What a mix of all sources, weighted 5, 2, 1 and so on, takes of every document."""
+    return mix_sources(_table(spark, base, "documents"), [5, 2, 1]).drop("source")
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on a copy in which half the documents lost their line breaks."""
+    named = ["doc_id", "source", "lang", "n_chars"]
+    docs = _table(spark, base, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaf = row_digest(*map(F.col, named), F.col("text"))
+    other = row_digest(*map(F.col, named), F.translate("text", "\n", ""))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(damaged, other).otherwise(leaf).alias("found"))
+    proved = merkle_manifest(leaves, "source", ["doc_id"]).withColumn("folded_root", fold(F.col("found"), F.col("proof")))
+    return proved.select("doc_id", "leaf", "subroot", "root", siblings_digest(F.col("proof")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
