@@ -132,8 +132,9 @@ def identify_languages(rows: DataFrame, model: tuple[list[str], np.ndarray]) ->
 
     by_suffix = known.groupBy("suffix").agg(*each()).select("suffix", counts().alias("of_suffix"))
     by_host = known.groupBy("host", "suffix").agg(*each()).select("host", "suffix", counts().alias("of_host"))
-    hosts = (by_host.join(by_suffix, "suffix").withColumn("of_suffix", mix("of_suffix", F.array(*map(F.lit, base))))
-             .select("host", "suffix", mix("of_host", F.col("of_suffix")).alias("prior")))
+    # Written first, since a join splits the rows of a hot host only beside a finished table.
+    hosts = saved(by_host.join(by_suffix, "suffix").withColumn("of_suffix", mix("of_suffix", F.array(*map(F.lit, base))))
+             .select("host", "suffix", mix("of_host", F.col("of_suffix")).alias("prior")), "hosts")
     # P(declared | language): the share of a language's rows that declare it so.
     declared = (known.groupBy("declared").agg(*each())
                 .select("declared", F.array(*((F.col(f"n{i}") + 0.5) / (total[i] + 10.0) for i in range(len(languages)))).alias("declares")))

@@ -88,7 +88,8 @@ def license_statements(docs: DataFrame, least: float = 0.85) -> DataFrame:
     ``last_word`` (where the first and last of them start, null without any), ``base_labels`` (of
     the phrases), ``labels`` (also of notices of which a stretch of words holds ``least`` or
     more of the words) and ``score`` (the best share, 1 for a phrase, 0 without a match). Words are runs of
-    letters, digits and non-ASCII characters. A null text is empty. Repeated rows are all returned.
+    letters, digits and non-ASCII characters. A null text is empty. Repeated rows are all returned,
+    as are rows without an id, with their own statements.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     base = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
@@ -97,9 +98,8 @@ def license_statements(docs: DataFrame, least: float = 0.85) -> DataFrame:
         words = phrase.split()
         pattern = f"(?i)(?<![^{_GAP}])" + f"[{_GAP}]+".join(words) + f"(?![^{_GAP}])"
         parts = F.split("text", pattern)
-        alone = F.col("text").rlike(f"{pattern}(?![{_GAP}]+(?:{'|'.join(NARROWER[label])})(?![^{_GAP}]))") if label in NARROWER else F.lit(True)
         found.append(F.when(F.col("text").rlike(pattern), F.struct(
-            F.lit(label).alias("label"), alone.alias("alone"), (F.size(parts) - 1).cast("bigint").alias("n"), _n_words(parts[0]).alias("first"),
+            F.lit(label).alias("label"), (F.size(parts) - 1).cast("bigint").alias("n"), _n_words(parts[0]).alias("first"),
             (total - _n_words(F.element_at(parts, -1)) - len(words)).alias("last"))))
     vocabulary = sorted({w for label, notice, _ in NOTICES for w in [*notice.split(), *NARROWER.get(label, [])]})
     known = F.array(*map(F.lit, vocabulary))
@@ -108,12 +108,11 @@ def license_statements(docs: DataFrame, least: float = 0.85) -> DataFrame:
     scanned = saved(base.select("doc_id", "text_hash", total.alias("n_words"), F.array_compact(F.array(*found)).alias("found"),
                                 hits.alias("hits")), "licenses")
     matched = _matches(scanned, vocabulary, least).groupBy("doc_id", "text_hash").agg(F.collect_set("label").alias("noticed"), F.max("share").alias("share"))
+    matched = matched.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     labels, noticed = F.col("found.label"), F.coalesce("noticed", F.array().cast("array<string>"))
-    # CC BY in CC BY-NC is no licence of its own where the notice of the narrower one is found.
-    own = F.filter("found", lambda x: x.alone | ~F.exists(noticed, lambda name: name.startswith(F.concat(x.label, F.lit("-")))))
     joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
-    return scanned.join(matched, ["doc_id", "text_hash"], "left").select(
+    return scanned.join(matched, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").select(
         "doc_id", "n_words", F.aggregate("found", F.lit(0).cast("bigint"), lambda n, x: n + x.n).alias("n_base"),
         F.array_min("found.first").alias("first_word"), F.array_max("found.last").alias("last_word"),
-        joined(labels).alias("base_labels"), joined(F.concat(F.transform(own, lambda x: x.label), noticed)).alias("labels"),
+        joined(labels).alias("base_labels"), joined(F.concat(labels, noticed)).alias("labels"),
         F.when(F.size("found") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))

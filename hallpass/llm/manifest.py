@@ -124,7 +124,8 @@ def merkle_manifest(leaves: DataFrame, group: str, order: list[str]) -> DataFram
     """
     names = [c for c in leaves.columns if c not in OWN]
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    placed = saved(ranked(leaves.select(*names, tree.alias("tree")), "tree", [*order, "leaf"], "leaves"), "placed-leaves")
+    leaves = saved(leaves.select(*names, tree.alias("tree")), "leaves")  # so that digests are taken once
+    placed = saved(ranked(leaves, "tree", [*order, "leaf"], "sorted-leaves"), "placed-leaves")
     pages = _grow(placed.withColumnRenamed("leaf", "digest"), "group")
     tops = [level.where("number = 1").select(F.lit("").alias("tree"), F.col("tree").alias("own"), "digest") for level in pages]
     groups = saved(ranked(reduce(DataFrame.union, tops), "tree", ["own"], "subroots"), "placed-subroots")

@@ -151,7 +151,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     # Equal sets are one class, named by its smallest document; only that one goes on.
     content = ["content", "content_2", "n_shingles"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = usable.groupBy(*content).agg(F.min("doc_id").alias("class_id"))
+    # Written first, since a join splits the rows of a hot key only beside a finished table.
+    classes = saved(usable.groupBy(*content).agg(F.min("doc_id").alias("class_id")), "class-names")
     members = usable.drop("bands").join(classes, content).select("doc_id", "n_shingles", "class_id").distinct()
     members = saved(members, "classes")
     firsts = members.where("doc_id = class_id").select("doc_id").distinct()

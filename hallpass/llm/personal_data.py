@@ -111,7 +111,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     ``spans`` holds (kind, start, end, strict, probability), by kind in the order of ``KINDS``,
     then by start. Positions are in code points, ends exclusive. Strict matches always stay; other
     spans need a probability of a half and no overlap with a strict one. A null text is empty and
-    has no spans. Repeated rows are all returned.
+    has no spans. Repeated rows are all returned, as are rows without an id, with their own spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     base = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
@@ -140,4 +140,6 @@ def personal_data(docs: DataFrame) -> DataFrame:
              & (F.coalesce(F.min(F.when(strict, F.col("span.start"))).over(behind), F.col("span.end")) >= F.col("span.end")))
     kept = (scored.withColumn("apart", apart).where(strict | (F.col("apart") & (F.col("span.probability") >= 0.5)))
             .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("span")).alias("spans")))
-    return base.select("doc_id", "text_hash").join(kept, ["doc_id", "text_hash"], "left")
+    kept = kept.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return base.select("doc_id", "text_hash").join(kept, same, "left").drop("_id", "_hash")

@@ -53,7 +53,9 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, most_documents:
     else:
         spread = (hashed.select("_h1", "_h2", "_id").distinct().groupBy("_h1", "_h2")
                   .agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where(F.col("_n") > most_documents))
-    gone = (hashed.join(spread.select("_h1", "_h2", "_first"), ["_h1", "_h2"]).where("_id <> _first")
+    # Written first, since a join splits the places of a hot line only beside a finished table.
+    spread = saved(spread.select("_h1", "_h2", "_first"), "repeated-lines")
+    gone = (hashed.join(spread, ["_h1", "_h2"]).where("_id <> _first")
             .groupBy("_id", "_text_hash").agg(F.collect_set("_place").alias("_gone")))
     rows = docs.select(F.struct("*").alias("_row"), *identity)
     made = rows.join(gone, ["_id", "_text_hash"], "left").select("_row", _without("_row.text", "_gone").alias("_new"))

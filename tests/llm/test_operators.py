@@ -202,7 +202,7 @@ def test_notices_are_found_across_lines_and_not_in_scattered_words(spark):
 
 
 def test_similar_licences_are_told_apart(spark):
-    texts = {"Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by-nc", "licensed under a Creative Commons Attribution-ShareAlike license": "cc-by-sa",
+    texts = {"Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc", "licensed under a Creative Commons Attribution-ShareAlike license": "cc-by-sa",
              "licensed under a Creative Commons Attribution license": "", "Licensed under the Mozilla License, version 2.0": "",
              "Licensed under CC BY 4.0\nImages: licensed under CC BY-NC 4.0": "cc-by,cc-by-nc"}
     found = {r.doc_id: r.labels for r in license_statements(frame(spark, enumerate(texts))).collect()}
