@@ -18,6 +18,19 @@ from hallpass.llm.repeated_lines import drop_repeated_lines
 from hallpass.llm.worktables import saved
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows under numbers of their own in ``doc_id``, with the whole row in ``row``.
+
+    Ids may repeat, so a decision about one row must not touch another that shares its id.
+    """
+    return saved(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")), "numbered")
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``numbered`` rows but for those whose number is in ``gone``, as they were."""
+    return rows.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language; ``lang`` becomes the language found."""
     rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_id"), "text",
@@ -37,14 +50,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    extra = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    return without(rows, near_duplicates(rows).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold items of the benchmark."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    return without(rows, benchmark_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
