@@ -78,31 +78,37 @@ def issue_tokens(tokens: DataFrame, calls: DataFrame) -> DataFrame:
 def redeem_tokens(users: DataFrame, attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The next users table and the attempts that change nothing, with seq and reason.
 
-    A verification marks its account. A password change counts for all accounts that share the
+    The first verification marks its account; one of an account that is already marked changes nothing. A password change counts for all accounts that share the
     e-mail address; the last one wins.
     """
-    accounts = users.select("userid", F.col("email").alias("held"), F.lit(True).alias("_known")).dropDuplicates(["userid"])
+    accounts = users.select("userid", F.col("email").alias("held"), F.lit(True).alias("_known"),
+                            F.coalesce("verifiedemail", F.lit(False)).alias("_marked")).dropDuplicates(["userid"])
     judged = attempts.join(accounts, "userid", "left")
     is_change = F.col("type") == PASSWORD
     reason = (F.when(F.col("status") != "valid", F.col("status"))
               .when(F.col("_known").isNull(), F.lit("no_account"))
+              .when(~is_change & F.col("_marked"), F.lit("already_verified"))
               .when(is_change & F.col("new_password").isNull(), F.lit("no_password"))
               .when(is_change & ~F.coalesce(F.col("email") == F.col("held"), F.lit(False)), F.lit("wrong_email")))
     judged = judged.withColumn("reason", reason)
     acting = judged.filter(F.col("reason").isNull())
-    verified = acting.filter(~is_change).select("userid").distinct().withColumn("_verified", F.lit(True))
+    marks = acting.filter(~is_change)
+    verified = marks.groupBy("userid").agg(F.min(F.struct("ts", "seq")).alias("c")).select(
+        "userid", F.col("c.seq").alias("first_seq"), F.lit(True).alias("_verified"))
+    repeated = (marks.select("seq", "userid").join(verified, "userid").filter(F.col("seq") != F.col("first_seq"))
+                .select("seq", F.lit("already_verified").alias("reason")))
     changes = acting.filter(is_change)
     last = changes.groupBy("email").agg(F.max(F.struct("ts", "seq", "new_password")).alias("c")).select(
         "email", F.col("c.seq").alias("last_seq"), F.col("c.new_password").alias("new_password"))
     superseded = (changes.select("seq", "email").join(last, "email").filter(F.col("seq") != F.col("last_seq"))
                   .select("seq", F.lit("superseded").alias("reason")))
     changed = F.col("new_password").isNotNull()
-    following = (users.join(verified, "userid", "left").join(last, "email", "left")
+    following = (users.join(verified.drop("first_seq"), "userid", "left").join(last, "email", "left")
                  .withColumn("verifiedemail", F.coalesce("_verified", "verifiedemail"))
                  .withColumn("password", F.when(changed, password_hash(F.col("email"), F.col("new_password")))
                              .otherwise(F.col("password")))
                  .select(*users.columns, changed.alias("password_changed")))
-    return following, judged.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(superseded)
+    return following, judged.filter(F.col("reason").isNotNull()).select("seq", "reason").unionByName(superseded).unionByName(repeated)
 
 
 def message_outbox(tokens: DataFrame, users: DataFrame, host: str) -> DataFrame:

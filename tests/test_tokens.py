@@ -38,16 +38,20 @@ def test_links_are_checked_and_redeemed(spark):
         (1, "GET", tokens.VERIFY_ROUTE, {"userID": "1", "euuid": "v1"}), (2, "GET", tokens.VERIFY_ROUTE, {"userID": 1, "euuid": "stale"}),
         (4, "GET", tokens.VERIFY_ROUTE, {"userID": 2, "euuid": "v2"}), (5, "GET", tokens.VERIFY_ROUTE, {"userID": 9, "euuid": "v2"}),
         (6, "POST", tokens.FORGOT_ROUTE, change | {"new_password": "Invented1word"}),
-        (7, "POST", tokens.FORGOT_ROUTE, change | {"new_password": "Invented2words"}), (8, "POST", tokens.FORGOT_ROUTE, change)])
+        (7, "POST", tokens.FORGOT_ROUTE, change | {"new_password": "Invented2words"}), (8, "POST", tokens.FORGOT_ROUTE, change),
+        (9, "GET", tokens.VERIFY_ROUTE, {"userID": 1, "euuid": "v1"})])
     attempts = tokens.check_tokens(log, _tokens(spark))
     assert {r.seq: r.status for r in attempts.collect()} == {
-        1: "valid", 2: "mismatch", 4: "expired", 5: "missing", 6: "valid", 7: "valid", 8: "valid"}
+        1: "valid", 2: "mismatch", 4: "expired", 5: "missing", 6: "valid", 7: "valid", 8: "valid", 9: "valid"}
+    # An account that was verified before the log began.
+    attempts = attempts.union(spark.createDataFrame([(10, T0, 3, "verify", None, None, "valid")], attempts.schema))
     following, rejects = tokens.redeem_tokens(_users(spark), attempts)
     after = {r.userid: r for r in following.collect()}
     assert {u: (r.verifiedemail, r.password_changed) for u, r in after.items()} == {1: (True, True), 2: (False, False), 3: (True, True)}
     assert after[1].password == after[3].password != "Invented2words" and after[2].password == "old"
     assert {tuple(r) for r in rejects.collect()} == {
-        (2, "mismatch"), (4, "expired"), (5, "missing"), (6, "superseded"), (8, "no_password")}
+        (2, "mismatch"), (4, "expired"), (5, "missing"), (6, "superseded"), (8, "no_password"),
+        (9, "already_verified"), (10, "already_verified")}
 
 
 def test_called_for_tokens_are_renewed_or_added(spark):

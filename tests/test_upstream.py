@@ -3,18 +3,21 @@
 from datetime import date
 
 from hallpass.plans import upstream
+from hallpass.sources.schemas import SCHEMAS
 
 
 def test_editions_sponsors_and_projects(spark, tmp_path):
     day = date(2026, 4, 1)
-    rows = [(1, "session", 4, None, None, None, None, None, day), (2, "session", 5, None, None, None, None, None, day),
-            (3, "session", 3, None, None, None, None, None, None), (4, "upload", 3, None, None, None, None, "logo.png", None),
-            (5, "sponsor", 5, None, None, "Acme", 4, None, None), (6, "sponsor", 5, None, None, "Bolt", 99, None, None),
-            (7, "sponsor", 4, None, None, "Old", 4, None, None), (8, "member", 5, 20, 1, None, None, None, None),
-            (9, "member", 5, 10, 2, None, None, None, None), (10, "member", 4, 30, 1, None, None, None, None)]
-    spark.createDataFrame(rows, "entry_id bigint, kind string, session_id bigint, project_id bigint, user_id bigint, title string, "
-                          "logo_id bigint, link string, start_date date").selectExpr("*", "date(null) AS end_date").write.parquet(str(tmp_path / "up_entries.parquet"))
-    spark.createDataFrame([(1, "a@x.edu"), (2, "a@x.edu"), (3, None)], "user_id bigint, email string").write.parquet(str(tmp_path / "up_users.parquet"))
+    entries = [
+        dict(kind="session", session_id=4, start_date=day), dict(kind="session", session_id=5, start_date=day), dict(kind="session", session_id=3),
+        dict(kind="upload", session_id=3, link="logo.png"), dict(kind="sponsor", session_id=5, title="Acme", logo_id=4),
+        dict(kind="sponsor", session_id=5, title="Bolt", logo_id=99), dict(kind="sponsor", session_id=4, title="Old", logo_id=4),
+        dict(kind="member", session_id=5, project_id=20, user_id=1), dict(kind="member", session_id=5, project_id=10, user_id=2),
+        dict(kind="member", session_id=4, project_id=30, user_id=1)]
+    people = [dict(user_id=1, email="a@x.edu"), dict(user_id=2, email="a@x.edu"), dict(user_id=3)]
+    for name, rows in (("up_entries", [dict(entry_id=i, **e) for i, e in enumerate(entries, 1)]), ("up_users", people)):
+        rows = [tuple(row.get(f.name) for f in SCHEMAS[name]) for row in rows]
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     base = str(tmp_path)
     assert {r.session_id for r in upstream.list_sessions(spark, base).collect()} == {3, 4, 5}
     assert {r.session_id for r in upstream.latest_session(spark, base).collect()} == {4, 5}
