@@ -67,6 +67,12 @@ def plus_minutes(ts: Column, minutes: Column) -> Column:
     return ts + F.make_dt_interval(F.lit(0), F.lit(0), minutes.cast("int"))
 
 
+def plus_micros(ts: Column, micros: Column) -> Column:
+    """Wall-clock time plus a number of microseconds."""
+    seconds = (micros / F.lit(1000000)).cast("decimal(18,6)")
+    return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def local_from_epoch_ms(ms: Column) -> Column:
     """Epoch milliseconds (UTC) as local wall-clock time."""
     utc = F.timestamp_millis(ms.cast("bigint")).cast("timestamp_ntz")

@@ -106,7 +106,8 @@ def first_group_per_user(users: DataFrame, student_researchers: DataFrame,
 def online_attendance(meethistory: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per distinct join of a known user and per student group of that user.
 
-    Adaptive execution splits the rows of a very active account in the join.
+    ``dim`` should be a stored table: adaptive execution then splits the rows of a very active
+    account in the join.
     """
     joins = meethistory.select("meethistoryid", "userid", "jointime").dropDuplicates(["meethistoryid"])
     return joins.join(dim, "userid").select(*ONLINE_COLUMNS)

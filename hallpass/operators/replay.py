@@ -1,243 +1,169 @@
 """Replay of every accepted schedule change in log order.
 
 Keyed changes (creates, updates, deletes) do not depend on the schedule's state, so
-their effect is worked out with joins and windows per meetid: which slot versions
-exist, on which day each version sits, and since when a slot is deleted. A bulk
-reschedule does depend on the state of its whole day, so the versions entering and
-leaving each day and that day's bulk edits are replayed in seq order per day with
-``applyInPandas``; days are independent and run in parallel.
+their effect is worked out with joins and windows per meetid: which versions each slot
+has, from which log position to which, and since when it is deleted. A bulk reschedule
+does depend on the state of its day, and changes it for the later ones.
+
+Bulk edits are therefore judged in rounds, for all days at once. A round finds the anchor
+of every open edit in the present state. In each day, the edits before the first accepted
+one are settled, that one is applied to the state, and those after it are judged again.
+There are as many rounds as one day has accepted edits, and one more.
+
+An edit's anchor is the earliest slot that is live at the edit's log position and ends after
+its cutoff. To find it without comparing edits with slots, the log is cut into blocks of 1, 2,
+4, ... positions. The stretch in which a slot version is live is a few such blocks, and an
+edit lies in one block of each length. For each day, block and end time only the earliest slot
+matters, so what edits are compared with is bounded by the clock, not by the number of slots.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.ids import max_id, number_rows, seq_bucket
 from ..functions import body as B
+from ..functions.dates import plus_micros
+from ..functions.ids import max_id, number_rows, seq_bucket
 from . import schedule as sch
 
-# The per-day replay runs in Python workers; ship this module by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FIELDS = ("adminid", "projectid", "starttime", "duration", "title")
-EVENT_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()), T.StructField("meetid", T.LongType()),
-    T.StructField("adminid", T.LongType()), T.StructField("projectid", T.LongType()),
-    T.StructField("starttime", T.TimestampNTZType()), T.StructField("duration", T.IntegerType()),
-    T.StructField("title", T.StringType()), T.StructField("init_deleted", T.BooleanType()),
-    T.StructField("deleted_since", T.LongType()), T.StructField("cutoff", T.TimestampNTZType()),
-])
-RESULT_SCHEMA = T.StructType([
-    T.StructField("row_kind", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("reason", T.StringType()), T.StructField("meetid", T.LongType()),
-    T.StructField("adminid", T.LongType()), T.StructField("projectid", T.LongType()),
-    T.StructField("starttime", T.TimestampNTZType()), T.StructField("duration", T.IntegerType()),
-    T.StructField("title", T.StringType()), T.StructField("e_date", T.DateType()),
-    T.StructField("isdeleted", T.BooleanType()),
-])
-_KIND_ORDER = {"leave": 0, "enter": 1, "bulk": 2}
-
-
-def _micros(values) -> np.ndarray:
-    return pd.to_datetime(pd.Series(values)).astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def replay_day(events: pd.DataFrame) -> pd.DataFrame:
-    """Replay one day's slot versions and bulk edits in seq order.
-
-    The day's slots live in arrays; a bulk edit is a vectorized mask over them
-    (live at its seq, ends after its cutoff), an arg-min for the anchor and one
-    vectorized shift, so each edit costs a pass over the day's slots in numpy.
+FOREVER = 1 << 62
+
+
+def blocks_between(start: Column, stop: Column, levels: int) -> Column:
+    """The blocks (level, block) of 2^level positions that make up ``start`` up to ``stop``.
+
+    No two of them overlap, and there are at most two of each level. Positions count from 0, and
+    none is at or above 2^levels.
     """
-    events = events.assign(_k=events["kind"].map(_KIND_ORDER)).sort_values(["seq", "_k", "meetid"])
-    day = events["day"].iloc[0]
-    slot_rows = events[events["kind"] == "enter"]
-    ids = pd.unique(slot_rows["meetid"].astype("int64"))
-    index = {int(m): i for i, m in enumerate(ids)}
-    n = len(ids)
-    present = np.zeros(n, dtype=bool)
-    start = np.zeros(n, dtype="int64")
-    has_start = np.zeros(n, dtype=bool)
-    duration = np.zeros(n, dtype="int64")
-    has_duration = np.zeros(n, dtype=bool)
-    init_false = np.zeros(n, dtype=bool)
-    init_null = np.ones(n, dtype=bool)
-    init_value = np.zeros(n, dtype=bool)
-    deleted_since = np.full(n, np.iinfo("int64").max, dtype="int64")
-    meetids = ids.astype("int64")
-    other = {f: np.empty(n, dtype=object) for f in ("adminid", "projectid", "title")}
-    ev_start = _micros(events["starttime"])
-    ev_has_start = events["starttime"].notna().to_numpy()
-    ev_cutoff = _micros(events["cutoff"])
-    outcomes = []
-    for pos, ev in enumerate(events.to_dict("records")):
-        kind = ev["kind"]
-        if kind == "leave":
-            i = index.get(int(ev["meetid"]))
-            if i is not None:
-                present[i] = False
-        elif kind == "enter":
-            i = index[int(ev["meetid"])]
-            present[i] = True
-            has_start[i] = bool(ev_has_start[pos])
-            start[i] = ev_start[pos] if has_start[i] else 0
-            has_duration[i] = pd.notna(ev["duration"])
-            duration[i] = int(ev["duration"]) if has_duration[i] else 0
-            for f in other:
-                other[f][i] = None if pd.isna(ev[f]) else ev[f]
-            flag = ev["init_deleted"]
-            init_null[i] = pd.isna(flag)
-            init_value[i] = False if init_null[i] else bool(flag)
-            init_false[i] = (not init_null[i]) and not init_value[i]
-            since = ev["deleted_since"]
-            deleted_since[i] = np.iinfo("int64").max if pd.isna(since) else int(since)
-        else:
-            seq = int(ev["seq"])
-            live = present & init_false & (deleted_since >= seq) & has_start & has_duration
-            ends = start + duration * 60_000_000
-            cands = live & (ends > ev_cutoff[pos]) if pd.notna(ev["cutoff"]) else np.zeros(n, dtype=bool)
-            if not cands.any():
-                outcomes.append((seq, "no_anchor"))
-                continue
-            where = np.flatnonzero(cands)
-            anchor = where[np.lexsort((meetids[where], start[where]))[0]]
-            if pd.isna(ev["meetid"]) or int(meetids[anchor]) != int(ev["meetid"]):
-                outcomes.append((seq, "not_anchor"))
-                continue
-            delta = (ev_start[pos] - start[anchor]) + (int(ev["duration"]) - duration[anchor]) * 60_000_000
-            shift = cands.copy()
-            shift[anchor] = False
-            start[shift] += delta
-            start[anchor] = ev_start[pos]
-            duration[anchor] = int(ev["duration"])
-            for f in other:
-                other[f][anchor] = None if pd.isna(ev[f]) else ev[f]
-            outcomes.append((seq, None))
-    keep = np.flatnonzero(present)
-    deleted = np.where(deleted_since[keep] != np.iinfo("int64").max, True, init_value[keep])
-    slots = pd.DataFrame({
-        "row_kind": "slot", "seq": pd.array([None] * len(keep), dtype="Int64"),
-        "reason": None, "meetid": meetids[keep],
-        "adminid": pd.array(other["adminid"][keep], dtype="Int64"),
-        "projectid": pd.array(other["projectid"][keep], dtype="Int64"),
-        "starttime": pd.to_datetime(np.where(has_start[keep], start[keep], np.iinfo("int64").min).astype("datetime64[us]")),
-        "duration": pd.array(np.where(has_duration[keep], duration[keep], 0), dtype="Int32"),
-        "title": other["title"][keep], "e_date": day,
-        "isdeleted": pd.array(np.where(init_null[keep] & (deleted_since[keep] == np.iinfo("int64").max),
-                                       None, deleted), dtype="boolean"),
-    })
-    slots.loc[~has_start[keep], "starttime"] = pd.NaT
-    slots.loc[~has_duration[keep], "duration"] = pd.NA
-    bulk = pd.DataFrame({"row_kind": "bulk", "seq": pd.array([o[0] for o in outcomes], dtype="Int64"),
-                         "reason": [o[1] for o in outcomes], "meetid": pd.array([None] * len(outcomes), dtype="Int64"),
-                         "adminid": pd.array([None] * len(outcomes), dtype="Int64"),
-                         "projectid": pd.array([None] * len(outcomes), dtype="Int64"),
-                         "starttime": pd.to_datetime(pd.Series([None] * len(outcomes), dtype="datetime64[us]")),
-                         "duration": pd.array([None] * len(outcomes), dtype="Int32"),
-                         "title": [None] * len(outcomes), "e_date": day,
-                         "isdeleted": pd.array([None] * len(outcomes), dtype="boolean")})
-    out = pd.concat([slots, bulk], ignore_index=True)
-    return out[[f.name for f in RESULT_SCHEMA.fields]]
-
-
-def _fields(df: DataFrame) -> list:
-    return [F.col(c) for c in FIELDS] + [F.col("e_date")]
+    def of_level(level: Column) -> Column:
+        size = F.pow(F.lit(2.0), level)
+        low, high = F.ceil(start / size), F.floor(stop / size)
+        after = low + low % 2  # an odd block does not fit into one of the next level
+        return F.array(F.when((low < high) & (low % 2 == 1), F.struct(level.alias("level"), low.alias("block"))),
+                       F.when((after < high) & (high % 2 == 1), F.struct(level.alias("level"), (high - 1).alias("block"))))
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), of_level)))
+
+
+def find_anchors(versions: DataFrame, edits: DataFrame, first: int, last: int) -> DataFrame:
+    """``edits`` with their ``anchor`` (starttime, meetid, duration), NULL where the day has none.
+
+    ``versions`` are live for log positions above ``born`` and below ``live_until``; all edits lie
+    from ``first`` to ``last``.
+    """
+    levels = (last - first).bit_length()
+    start = F.greatest(F.col("born") + 1 - first, F.lit(0))
+    stop = F.when(F.col("live_until") > last, F.lit(1 << levels)).otherwise(F.col("live_until") - first)
+    cell = ["e_date", "level", "block"]
+    earliest = (versions.filter((start < stop) & sch.end_time().isNotNull())
+                .select("e_date", sch.end_time().alias("endtime"), F.struct("starttime", "meetid", "duration").alias("slot"),
+                        F.explode(blocks_between(start, stop, levels)).alias("at"))
+                .groupBy("e_date", "at.level", "at.block", "endtime").agg(F.min("slot").alias("slot")))
+    # A slot that starts after one with a later end is no edit's anchor.
+    longer = Window.partitionBy(*cell).orderBy(F.desc("endtime")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = (earliest.withColumn("_ahead", F.min("slot").over(longer))
+             .filter(F.col("_ahead").isNull() | (F.col("slot") < F.col("_ahead"))))
+    asked = (edits.select("seq", "e_date", "cutoff", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
+             .withColumn("block", F.floor((F.col("seq") - first) / F.pow(F.lit(2.0), "level"))))
+    found = (asked.join(steps, cell).filter(F.col("endtime") > F.col("cutoff"))
+             .groupBy("seq").agg(F.min("slot").alias("anchor")))
+    return edits.join(found, "seq", "left")
+
+
+def apply_edits(versions: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The slot versions after one accepted bulk edit in each of some days."""
+    micros = lambda ts: F.unix_micros(ts.cast("timestamp"))
+    delta = (micros(F.col("starttime")) - micros(F.col("anchor.starttime"))
+             + (F.col("duration") - F.col("anchor.duration")).cast("bigint") * 60_000_000)
+    edits = accepted.select("e_date", F.col("seq").alias("_seq"), F.col("cutoff").alias("_cutoff"), delta.alias("_delta"),
+                            F.col("anchor.meetid").alias("_anchor"), *[F.col(c).alias(f"_{c}") for c in FIELDS])
+    later = F.coalesce((F.col("born") < F.col("_seq")) & (F.col("_seq") < F.col("live_until")) & (sch.end_time() > F.col("_cutoff")), F.lit(False))
+    edited = later & (F.col("meetid") == F.col("_anchor"))
+    moved = {"starttime": F.when(later, plus_micros(F.col("starttime"), F.col("_delta"))).otherwise(F.col("starttime"))}
+    values = {c: F.when(edited, F.col(f"_{c}")).otherwise(moved.get(c, F.col(c))) for c in FIELDS}
+    return versions.join(edits, "e_date", "left").select(*[values.get(c, F.col(c)).alias(c) for c in versions.columns])
+
+
+def replay_bulk_edits(versions: DataFrame, edits: DataFrame, save: Callable[[DataFrame, str], DataFrame]
+                      ) -> tuple[DataFrame, DataFrame]:
+    """The slot versions after all valid bulk ``edits``, and (seq, reason) of each edit, NULL if accepted.
+
+    ``save`` writes a table under a name and returns it as read back.
+    """
+    versions = save(versions, "versions-0")
+    first, last = edits.agg(F.min("seq"), F.max("seq")).first()
+    outcomes = edits.select("seq", F.lit(None).cast("string").alias("reason")).limit(0)
+    turn = 0
+    while first is not None:
+        turn += 1
+        judged = find_anchors(versions, edits, first, last)
+        reason = (F.when(F.col("anchor").isNull(), F.lit("no_anchor"))
+                  .when(F.col("anchor.meetid") != F.col("edit_meetid"), F.lit("not_anchor")))
+        judged = save(judged.withColumn("reason", reason), f"judged-{turn}")
+        heads = judged.filter(F.col("reason").isNull()).groupBy("e_date").agg(F.min("seq").alias("_head"))
+        judged = judged.join(heads, "e_date", "left")
+        outcomes = outcomes.unionByName(judged.filter(F.col("_head").isNull() | (F.col("seq") <= F.col("_head"))).select("seq", "reason"))
+        accepted = judged.filter(F.col("seq") == F.col("_head"))
+        if accepted.isEmpty():
+            break
+        versions = save(apply_edits(versions, accepted), f"versions-{turn}")
+        edits = judged.filter(F.col("seq") > F.col("_head")).select(*edits.columns)
+    return versions, outcomes
 
 
 def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: DataFrame,
-                            cache: list | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                            save: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Final schedule, rejected changes (seq, reason) and change messages (seq, topic).
 
     ``labelled``: the schedule requests with their access status; ``items``: the create
-    and update items with their validation reason. When ``cache`` is a list, frames
-    that feed several outputs are persisted and appended to it, for the caller to
-    release once the outputs are written.
+    and update items with their validation reason; ``save`` writes a table under a name and
+    returns it as read back.
     """
-
-    def keep(df: DataFrame) -> DataFrame:
-        if cache is None:
-            return df
-        cache.append(df.persist())
-        return df
+    # Request bodies are read here, and only typed columns go on.
+    labelled = save(labelled.select("seq", "method", "route", "status", "body"), "requests")
     allowed = sch.authorized(labelled)
-    items = sch.storable(items)
+    event = F.col("event")
+    items = save(sch.storable(items).select("seq", "item", "kind", "reason", B.whole_number(event, "eventID").alias("target"),
+                                            *sch.event_fields(event)).join(allowed.withColumn("allowed", F.lit(True)), "seq", "left"), "items")
+    accepted = items.filter(F.col("reason").isNull() & F.col("allowed"))
     # Creates: ids in (seq, item) order, independent of everything else.
-    creates = (items.filter((F.col("kind") == "create") & F.col("reason").isNull())
-               .join(allowed, "seq", "left_semi"))
-    creates = number_rows(creates, ["seq", "item"], seq_bucket("seq"), "meetid",
-                          max_id(schedule, "meetid"))
-    # Creates, slot birth times and deletes each feed several branches below.
-    creates = keep(creates.select("seq", "meetid", *sch.event_fields(F.col("event"))))
-    initial = schedule.select(F.lit(-1).cast("bigint").alias("seq"), "meetid", *FIELDS, "e_date",
-                              F.col("isdeleted").alias("init_deleted"))
-    born = (initial.select("meetid", F.col("seq").alias("born"), "init_deleted")
-            .unionByName(creates.select("meetid", F.col("seq").alias("born"),
-                                        F.lit(False).alias("init_deleted"))))
-    born = keep(born)
+    creates = save(number_rows(accepted.filter(F.col("kind") == "create"), ["seq", "item"], seq_bucket("seq"), "meetid", max_id(schedule, "meetid"))
+                   .select("seq", "meetid", *FIELDS, "e_date"), "creates")
+    initial = schedule.select(F.lit(-1).cast("bigint").alias("seq"), "meetid", *FIELDS, "e_date")
+    born = (schedule.select("meetid", F.lit(-1).cast("bigint").alias("born"), F.col("isdeleted").alias("init_deleted"))
+            .unionByName(creates.select("meetid", F.col("seq").alias("born"), F.lit(False).alias("init_deleted"))))
     # Updates and deletes act only on slots that exist at their seq.
-    updates = (items.filter((F.col("kind") == "update") & F.col("reason").isNull())
-               .join(allowed, "seq", "left_semi")
-               .select("seq", B.whole_number(F.col("event"), "eventID").alias("meetid"),
-                       *sch.event_fields(F.col("event"))))
-    updates = updates.join(born, "meetid", "left")
-    unfit_updates = (items.filter((F.col("kind") == "update") & (F.col("reason") == "out_of_range"))
-                     .join(allowed, "seq", "left_semi").select("seq", "reason"))
-    bad_updates = updates.filter(F.col("born").isNull() | (F.col("born") >= F.col("seq"))) \
-        .select("seq", F.lit("not_found").alias("reason"))
-    updates = updates.filter(F.col("born") < F.col("seq")).select("seq", "meetid", *FIELDS, "e_date")
-    deletes = keep(sch.delete_requests(labelled).join(born, "meetid", "left"))
-    bad_deletes = deletes.filter(F.col("born").isNull() | (F.col("born") >= F.col("seq"))) \
-        .select("seq", F.lit("not_found").alias("reason"))
-    deletes = deletes.filter(F.col("born") < F.col("seq"))
-    deleted_since = deletes.groupBy("meetid").agg(F.min("seq").alias("deleted_since"))
-    versions = (initial.select("seq", "meetid", *FIELDS, "e_date")
-                .unionByName(creates.select("seq", "meetid", *FIELDS, "e_date"))
-                .unionByName(updates)
+    named = (accepted.filter(F.col("kind") == "update").select("seq", F.col("target").alias("meetid"), *FIELDS, "e_date", F.lit(False).alias("is_delete"))
+             .unionByName(sch.delete_requests(labelled).withColumn("is_delete", F.lit(True)), allowMissingColumns=True))
+    named = save(named.join(born.select("meetid", "born"), "meetid", "left")
+                 .withColumn("known", F.coalesce(F.col("born") < F.col("seq"), F.lit(False))).drop("born"), "updates-and-deletes")
+    acting = named.filter("known")
+    deleted_since = acting.filter("is_delete").groupBy("meetid").agg(F.min("seq").alias("deleted_since"))
+    following = Window.partitionBy("meetid").orderBy("seq")
+    forever = F.lit(FOREVER)
+    versions = (initial.unionByName(creates)
+                .unionByName(acting.filter("not is_delete").select("seq", "meetid", *FIELDS, "e_date"))
+                .withColumn("until", F.coalesce(F.lead("seq").over(following), forever))
                 .join(born.select("meetid", "init_deleted"), "meetid")
-                .join(deleted_since, "meetid", "left"))
-    previous_day = F.lag("e_date").over(Window.partitionBy("meetid").orderBy("seq"))
-    versions = versions.withColumn("prev_day", previous_day)
-    enters = versions.select(F.col("e_date").alias("day"), "seq", F.lit("enter").alias("kind"),
-                             "meetid", *FIELDS, "init_deleted", "deleted_since",
-                             F.lit(None).cast("timestamp_ntz").alias("cutoff"))
-    leaves = (versions.filter(F.col("prev_day").isNotNull() & (F.col("prev_day") != F.col("e_date")))
-              .select(F.col("prev_day").alias("day"), "seq", F.lit("leave").alias("kind"), "meetid",
-                      *[F.lit(None).cast(t).alias(c) for c, t in
-                        (("adminid", "bigint"), ("projectid", "bigint"),
-                         ("starttime", "timestamp_ntz"), ("duration", "int"), ("title", "string"))],
-                      F.lit(None).cast("boolean").alias("init_deleted"),
-                      F.lit(None).cast("bigint").alias("deleted_since"),
-                      F.lit(None).cast("timestamp_ntz").alias("cutoff")))
-    edits = sch.bulk_edits(labelled)
-    bad_edits = edits.filter(~F.col("valid")).select("seq", F.lit("invalid").alias("reason"))
-    bulk = (edits.filter(F.col("valid"))
-            .select(F.col("e_date").alias("day"), "seq", F.lit("bulk").alias("kind"),
-                    F.col("edit_meetid").alias("meetid"), *FIELDS,
-                    F.lit(None).cast("boolean").alias("init_deleted"),
-                    F.lit(None).cast("bigint").alias("deleted_since"), "cutoff"))
-    events = enters.unionByName(leaves).unionByName(bulk).select(*[f.name for f in EVENT_SCHEMA.fields])
-    # The replay result feeds the schedule, the rejects and the messages.
-    replayed = keep(events.groupBy("day").applyInPandas(replay_day, RESULT_SCHEMA))
-    final = (replayed.filter(F.col("row_kind") == "slot")
-             .select(*sch.SCHEDULE_COLUMNS))
-    outcomes = replayed.filter(F.col("row_kind") == "bulk").select("seq", "reason")
-    rejects = (bad_updates.unionByName(unfit_updates).unionByName(bad_deletes).unionByName(bad_edits)
+                .join(deleted_since, "meetid", "left")
+                .withColumn("deleted_since", F.coalesce("deleted_since", forever)))
+    versions = versions.withColumnRenamed("seq", "born").withColumn(
+        "live_until", F.when(F.col("init_deleted") == F.lit(False), F.least("until", "deleted_since")).otherwise(F.lit(-1)))
+    edits = save(sch.bulk_edits(labelled), "bulk-edits")
+    versions, outcomes = replay_bulk_edits(versions, edits.filter("valid").drop("valid"), save)
+    deleted = F.when(F.col("deleted_since") < forever, F.lit(True)).otherwise(F.col("init_deleted"))
+    final = versions.filter(F.col("until") == forever).withColumn("isdeleted", deleted).select(*sch.SCHEDULE_COLUMNS)
+
+    # An invalid update is reported by the validation job; here only one that can't be stored.
+    reported = (F.col("kind") == "create") | ((F.col("reason") == "out_of_range") & F.col("allowed"))
+    failed = items.filter((F.col("reason").isNotNull() | F.col("allowed").isNull()) & reported)
+    rejects = (failed.select("seq", F.coalesce("reason", F.lit("unauthorized")).alias("reason"))
+               .unionByName(named.filter("not known").select("seq", F.lit("not_found").alias("reason")))
+               .unionByName(edits.filter("not valid").select("seq", F.lit("invalid").alias("reason")))
                .unionByName(outcomes.filter(F.col("reason").isNotNull())))
-    create_rejects = (items.filter(F.col("kind") == "create")
-                      .join(allowed.withColumn("_ok", F.lit(True)), "seq", "left")
-                      .filter(F.col("reason").isNotNull() | F.col("_ok").isNull())
-                      .select("seq", F.coalesce("reason", F.lit("unauthorized")).alias("reason")))
-    rejects = rejects.unionByName(create_rejects)
-    applied = (creates.select("seq").unionByName(updates.select("seq"))
-               .unionByName(deletes.select("seq"))
-               .unionByName(outcomes.filter(F.col("reason").isNull()).select("seq"))
-               .distinct())
+    applied = (creates.select("seq").unionByName(acting.select("seq"))
+               .unionByName(outcomes.filter(F.col("reason").isNull()).select("seq")).distinct())
     return final, rejects, sch.change_messages(applied)

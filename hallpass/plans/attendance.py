@@ -21,9 +21,16 @@ def _first_groups(t) -> DataFrame:
                                     t.advisors)
 
 
-def online_attendance(spark: SparkSession, base: str) -> DataFrame:
+def online_attendance(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """One row per room join and student group of its user.
+
+    The table of accounts is written first. A join splits the rows of a very active account over
+    tasks only if nothing else in its stage depends on how they are dealt out, as an aggregation
+    of the accounts would.
+    """
     t = tables(spark, base)
-    return att.online_attendance(t.meethistory, _dim(t))
+    accounts = write_and_reload(spark, _dim(t), f"{output_folder(spark, 'online_attendance', out_dir)}/accounts")
+    return att.online_attendance(t.meethistory, accounts)
 
 
 def daily_attendees(spark: SparkSession, base: str) -> DataFrame:

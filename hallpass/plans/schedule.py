@@ -98,14 +98,11 @@ def replay_schedule_changes(spark: SparkSession, base: str, out_dir: str | None
     """Rebuild the schedule after the whole request log, every accepted change in order."""
     from ..operators.replay import replay_schedule_changes as replay
     t = tables(spark, base)
-    labelled = _labelled(t, [sch.EVENTS_ROUTE, sch.EVENT_ROUTE, sch.BULK_ROUTE]).persist()
-    items = sch.event_items(t.requests).persist()
-    cached = [labelled, items]
-    final, rejects, messages = replay(t.schedule, labelled, items, cache=cached)
-    out = _finish(spark, "replay_schedule_changes", out_dir, final, rejects, messages)
-    for df in cached:
-        df.unpersist()
-    return out
+    folder = output_folder(spark, "replay_schedule_changes", out_dir)
+    labelled = _labelled(t, [sch.EVENTS_ROUTE, sch.EVENT_ROUTE, sch.BULK_ROUTE])
+    final, rejects, messages = replay(t.schedule, labelled, sch.event_items(t.requests),
+                                      lambda df, name: write_and_reload(spark, df, f"{folder}/steps/{name}"))
+    return _finish(spark, "replay_schedule_changes", folder, final, rejects, messages)
 
 
 def presenter_conflicts(spark: SparkSession, base: str) -> DataFrame:
