@@ -334,17 +334,3 @@ def change_messages(applied: DataFrame) -> DataFrame:
     """The messages that tell clients about each applied change: (seq, topic)."""
     topics = F.array(F.lit("progressbar"), F.lit("upcomingevents"))
     return applied.select("seq", F.explode(topics).alias("topic"))
-
-
-def schedule_messages(schedule: DataFrame, labelled: DataFrame, items: DataFrame) -> DataFrame:
-    """Messages of every accepted create, update, delete and bulk reschedule.
-
-    Each change is judged against ``schedule`` by the rules of its own job: updates and deletes
-    must name a slot of it, and of a day's bulk edits only the first valid one counts.
-    """
-    valid = storable(items).filter(F.col("reason").isNull()).join(authorized(labelled), "seq", "left_semi")
-    updates = (valid.filter(F.col("kind") == "update")
-               .select("seq", B.whole_number(F.col("event"), "eventID").alias("meetid")))
-    named = updates.unionByName(delete_requests(labelled)).join(schedule, "meetid", "left_semi")
-    keyed = valid.filter(F.col("kind") == "create").select("seq").unionByName(named.select("seq")).distinct()
-    return change_messages(keyed).unionByName(cascade_reschedule(schedule, bulk_edits(labelled))[2])

@@ -1,4 +1,4 @@
-"""Announcement jobs and the client change feed, rebuilt from the request log."""
+"""Announcement jobs, rebuilt from the request log."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import announcements as ann
-from ..operators import schedule as sch
 from ..operators.access import label_requests
 from .common import output_folder, tables, write_and_reload, write_parquet
 
@@ -38,14 +37,3 @@ def delete_announcements(spark: SparkSession, base: str) -> DataFrame:
 def announcement_feed(spark: SparkSession, base: str) -> DataFrame:
     """All posted announcements, newest first."""
     return ann.announcement_feed(ann.post_announcements(_asks(tables(spark, base))))
-
-
-def change_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Messages pushed to clients: schedule changes give progressbar and upcomingevents,
-    announcement changes give announcement; one row per (seq, topic)."""
-    t = tables(spark, base)
-    labelled = label_requests(t.requests, t.admins,
-                              keep=F.col("route").isin(sch.EVENTS_ROUTE, sch.EVENT_ROUTE,
-                                                       sch.BULK_ROUTE))
-    changes = sch.schedule_messages(t.schedule, labelled, sch.event_items(t.requests))
-    return changes.unionByName(ann.announcement_messages(_asks(t)))

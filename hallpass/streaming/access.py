@@ -1,73 +1,56 @@
-"""Streaming access audit: per-session login state carried between micro-batches.
+"""Streaming access audit: sign-ins and logouts carried between micro-batches.
 
 Each micro-batch is labelled by the batch audit (``operators.access.label_requests``)
-over the batch's requests plus the state rows: for every session, the latest sign-in
-that may still be live. The next state (latest sign-in or logout per session, minus
-logins that have expired for every later request) is written as version
-``v=<batch id>`` of a state table in the job's folder, so a retried batch recomputes
-from the previous version and a restart resumes from the checkpoint and the last
-version. Everything stays on the JVM side.
+over its own requests and the earlier sign-ins and logouts of their sessions. All of
+these are kept for some days, not only the latest of each session, so a request that
+arrives late is judged by who was signed in when it was made. A batch writes only the
+sign-ins and logouts that it brought. A retried batch finds what earlier batches wrote,
+and so does a restarted stream. Everything stays on the JVM side.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.access import LOGIN, LOGIN_HOURS, LOGOUT, REGISTER, label_requests
 from ..plans.common import output_folder, tables
 from ..sources.schemas import SCHEMAS
 from .sources import read_stream
+from .versions import RowLog
 
 REQUEST_COLUMNS = [f.name for f in SCHEMAS["requests"].fields]
+# How late a request may arrive and still be judged by the sign-ins of its time.
+LATE_DAYS = 7
 
 
 class SessionLabeller:
-    """Labels micro-batches of requests, keeping the login state in ``state_dir``."""
+    """Labels micro-batches of requests, keeping sign-ins and logouts in ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, admins: DataFrame, state_dir: str):
-        self.spark, self.admins, self.state_dir = spark, admins, state_dir
-        self.written: int | None = None  # newest version of this run
-
-    def _previous_state(self, batch_id: int) -> DataFrame:
-        if self.written is not None and self.written < batch_id:
-            return self.spark.read.schema(SCHEMAS["requests"]).parquet(f"{self.state_dir}/v={self.written}")
-        # After a restart, the newest version that an earlier run left.
-        try:
-            with_version = T.StructType(SCHEMAS["requests"].fields + [T.StructField("v", T.LongType())])
-            versions = self.spark.read.schema(with_version).parquet(self.state_dir)
-            versions = versions.filter(F.col("v") < batch_id)
-            latest = versions.agg(F.max("v")).first()[0]
-        except AnalysisException:
-            latest = None
-        if latest is None:
-            return self.spark.createDataFrame([], SCHEMAS["requests"])
-        return versions.filter(F.col("v") == latest).select(*REQUEST_COLUMNS)
+    def __init__(self, spark: SparkSession, admins: DataFrame, state_dir: str, late_days: int = LATE_DAYS,
+                 merge_after: int = 20):
+        self.admins = admins
+        self.late_hours = 24 * late_days + LOGIN_HOURS
+        self.events = RowLog(spark, state_dir, SCHEMAS["requests"], merge_after)
 
     def label(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's requests with live_userid, live_admin, level and status; writes
-        the next state version."""
-        rows = batch.select(*REQUEST_COLUMNS).withColumn("_carried", F.lit(False))
-        carried = self._previous_state(batch_id).withColumn("_carried", F.lit(True))
-        combined = rows.unionByName(carried)
-        events = combined.filter(F.col("sid").isNotNull() & (
-            (F.col("route").isin(LOGIN, REGISTER) & F.col("userid").isNotNull())
-            | (F.col("route") == LOGOUT)))
-        # Logins older than twelve hours before the newest request can be live for no
-        # later request (the log arrives in time order), so they leave the state.
-        horizon = combined.agg(F.max("ts")).scalar() - F.make_dt_interval(F.lit(0), F.lit(LOGIN_HOURS))
-        latest = (events.groupBy("sid")
-                  .agg(F.max_by(F.struct(*REQUEST_COLUMNS), F.struct("ts", "seq")).alias("r"))
-                  .select("r.*")
-                  .filter((F.col("route") != LOGOUT) & (F.col("ts") > horizon)))
-        # Bodies hold passwords, and the state needs none.
-        latest = latest.withColumn("body", F.lit(None).cast("string"))
-        latest.write.mode("overwrite").parquet(f"{self.state_dir}/v={batch_id}")
-        self.written = batch_id
-        labelled = label_requests(combined, self.admins)
-        return labelled.filter(~F.col("_carried")).drop("_carried")
+        """The batch's requests with live_userid, live_admin, level and status; keeps its sign-ins."""
+        rows = batch.select(*REQUEST_COLUMNS)
+        known = self.events.before(batch_id)
+        earliest, latest = rows.agg(F.min("ts"), F.max("ts")).first()
+        hours = lambda n: F.make_dt_interval(F.lit(0), F.lit(n))
+        # A sign-in ends after some hours, so older ones decide about no request of this batch.
+        needed = (known.filter(F.col("ts").between(F.lit(earliest).cast("timestamp_ntz") - hours(LOGIN_HOURS), F.lit(latest).cast("timestamp_ntz")))
+                  .join(rows.select("sid").distinct(), "sid", "left_semi").select(*REQUEST_COLUMNS))
+
+        is_event = (F.col("route").isin(LOGIN, REGISTER) & F.col("userid").isNotNull()) | (F.col("route") == LOGOUT)
+        # Bodies hold passwords, and no label needs them.
+        added = rows.filter(F.col("sid").isNotNull() & is_event).withColumn("body", F.lit(None).cast("string"))
+        still_needed = known.filter(F.col("ts") > F.lit(latest).cast("timestamp_ntz") - hours(self.late_hours))
+        self.events.add(still_needed, added, batch_id)
+
+        combined = rows.withColumn("_carried", F.lit(False)).unionByName(needed.withColumn("_carried", F.lit(True)))
+        return label_requests(combined, self.admins).filter(~F.col("_carried")).drop("_carried")
 
 
 def each_batch(work):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import local_timestamp
 from ..operators import attendance as att
 from ..plans.common import DEFAULT_AS_OF, output_folder, tables
-from .sources import latest_version, read_stream, write_version
+from .sources import latest_version, read_stream
+from .versions import Versions
 
 
 def attendance_counts(joins: DataFrame, walk_ins: DataFrame, user_first_group: DataFrame,
@@ -37,8 +38,10 @@ def start_attendance_stream(spark: SparkSession, joins: DataFrame, walk_ins: Dat
                             checkpoint_dir: str, available_now: bool = True):
     counts = attendance_counts(joins, walk_ins, user_first_group, as_of)
 
+    reports = Versions(spark, report_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, report_dir, batch_id)
+        reports.write(batch, batch_id)
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(publish))

@@ -13,46 +13,38 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.ids import number_rows, seq_bucket
 from ..operators import links
 from ..plans.common import output_folder, tables
 from .access import SessionLabeller, deduplicated, each_batch
 from .sources import read_stream
+from .versions import Versions
 
+LAST_ID = StructType().add("last_id", "long")
 HISTORY_COLUMNS = ("meethistoryid", "userid", "projectid", "jointime")
 
 
-def _last_id(spark: SparkSession, ids_dir: str, batch_id: int, existing_max: int) -> int:
-    """Highest join id handed out by the batches before ``batch_id`` (one-row versions)."""
-    try:
-        versions = spark.read.schema("last_id bigint, v bigint").parquet(ids_dir)
-        row = (versions.filter(F.col("v") < batch_id).orderBy(F.desc("v")).limit(1)
-               .select("last_id").first())
-    except AnalysisException:
-        row = None
-    return max(existing_max, int(row[0])) if row and row[0] is not None else existing_max
-
-
 def start_join_recorder(spark: SparkSession, requests: DataFrame, admins: DataFrame,
                         projects: DataFrame, existing_max: int, folder: str,
                         available_now: bool = True):
     labeller = SessionLabeller(spark, admins, f"{folder}/state")
-    joins_dir, ids_dir = f"{folder}/joins", f"{folder}/ids"
+    joins_dir, ids = f"{folder}/joins", Versions(spark, f"{folder}/ids")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         labelled = labeller.label(batch, batch_id)
         asks = links.room_requests(labelled, projects)
         ok = asks.filter(F.col("status") == "ok").select(
             "seq", "userid", "projectid", F.col("ts").alias("jointime"))
-        start = _last_id(spark, ids_dir, batch_id, existing_max)
+        earlier = ids.before(batch_id, LAST_ID)
+        start = earlier.first()[0] if earlier else existing_max
         rows = number_rows(ok, ["seq"], seq_bucket("seq"), "meethistoryid", start)
         target = f"{joins_dir}/batch={batch_id}"
         (rows.select(*HISTORY_COLUMNS).withColumn("day", F.to_date("jointime"))
          .write.mode("overwrite").partitionBy("day").parquet(target))
         written = spark.read.schema("meethistoryid bigint").parquet(target).agg(F.max("meethistoryid")).first()[0]
-        (spark.createDataFrame([(int(written) if written is not None else start,)], "last_id bigint")
-         .write.mode("overwrite").parquet(f"{ids_dir}/v={batch_id}"))
+        ids.write(spark.createDataFrame([(int(written) if written is not None else start,)], LAST_ID), batch_id)
 
     writer = (deduplicated(requests).writeStream
               .option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(each_batch(append)))

@@ -16,7 +16,8 @@ from ..operators import rooms
 from ..operators.schedule import project_slots_for_day
 from ..plans.common import DEFAULT_DAY, output_folder, tables
 from ..sources.snapshots import MEETING_INFO
-from .sources import latest_version, read_stream, write_version
+from .sources import latest_version, read_stream
+from .versions import Versions
 
 
 def start_visitor_stream(joins: DataFrame, visitors_dir: str, checkpoint_dir: str,
@@ -47,11 +48,12 @@ def start_board_stream(spark: SparkSession, snapshots: DataFrame, slots: DataFra
               .agg(F.max(F.struct("polled_at", "snapshot_id", "call", "xml")).alias("r"))
               .select("projectid", "r.snapshot_id", "r.call", "r.polled_at", "r.xml"))
 
+    latest_replies, boards = Versions(spark, latest_dir), Versions(spark, board_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, latest_dir, batch_id)
-        replies = spark.read.parquet(f"{latest_dir}/v={batch_id}")
+        replies = latest_replies.write(batch, batch_id)
         counts = rooms.room_presence(replies, _visitors(spark, visitors_dir, users), participates)
-        write_version(rooms.board(slots, counts), board_dir, batch_id)
+        boards.write(rooms.board(slots, counts), batch_id)
 
     writer = (latest.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(publish))

@@ -34,8 +34,3 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame:
     versions = spark.read.parquet(folder)
     top = versions.agg(F.max("v")).scalar()
     return versions.filter(F.col("v") == top).drop("v")
-
-
-def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's complete table as version ``batch_id`` (idempotent on retry)."""
-    df.write.mode("overwrite").parquet(f"{folder}/v={batch_id}")

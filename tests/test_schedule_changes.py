@@ -13,8 +13,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from hallpass.operators import schedule as sch
+from hallpass.operators.replay import replay_schedule_changes
 from hallpass.plans import access as access_plan
 from hallpass.plans import schedule as plan
+from hallpass.plans.common import write_and_reload
 from hallpass.sources.schemas import SCHEMAS
 
 DAY = dt.date(2022, 4, 25)
@@ -69,7 +71,7 @@ def test_cascade_rejects(spark):
     assert nxt.exceptAll(_slots(spark)).count() == 0
 
 
-def test_clients_hear_of_every_accepted_change(spark):
+def test_clients_hear_of_every_accepted_change(spark, tmp_path):
     event = {"adminid": 1, "starttime": "2022-04-25 15:00", "duration": 20, "title": "New", "e_date": "2022-04-25"}
     noon = int(dt.datetime(2022, 4, 25, 14, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
     changes = [  # made-up requests; slot 1 is the day's first unfinished one, slot 9 does not exist
@@ -85,8 +87,11 @@ def test_clients_hear_of_every_accepted_change(spark):
     ]
     labelled = spark.createDataFrame([(*c[:4], json.dumps(c[4])) for c in changes],
                                      "seq bigint, method string, route string, status int, body string")
-    got = sch.schedule_messages(_slots(spark), labelled, sch.event_items(labelled)).collect()
-    assert sorted(map(tuple, got)) == [(seq, topic) for seq in (1, 4, 6, 8) for topic in ("progressbar", "upcomingevents")]
+    save = lambda df, name: write_and_reload(spark, df, str(tmp_path / name))
+    _, rejects, messages = replay_schedule_changes(_slots(spark), labelled, sch.event_items(labelled), save)
+    # The second bulk edit finds slot 1 where the first one has put it, still ahead of all others.
+    assert sorted(map(tuple, messages.collect())) == [(seq, topic) for seq in (1, 4, 6, 8, 9) for topic in ("progressbar", "upcomingevents")]
+    assert sorted(map(tuple, rejects.collect())) == [(1, "adminid"), (2, "unauthorized"), (3, "adminid"), (5, "not_found"), (7, "not_found")]
 
 
 def _sequential_replay(schedule: pd.DataFrame, audit: pd.DataFrame, items: pd.DataFrame,
