@@ -2,8 +2,8 @@
 the change messages that clients receive.
 
 Posts accepted by the access rules and the announcement field rules get ids
-1, 2, ... (after any existing announcements) in log order. Deletes name ids of the service's own
-announcements table, which the log does not hold, so they are reported but never matched with posts.
+1, 2, ... (after any existing announcements) in log order. With the stored announcements at
+hand, deletes are matched too; without them they can only be reported.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import body as B
-from ..functions.ids import number_rows, seq_bucket
+from ..functions.ids import max_id, number_rows, seq_bucket
 from .validation import request_reason
 
 POST_ROUTE = "/api/conf/announcement"
@@ -62,6 +62,25 @@ def delete_announcements(asks: DataFrame) -> DataFrame:
     return asks.filter(F.col("action") == "delete").select("seq", "announcementid", status.alias("status"))
 
 
+def apply_announcement_changes(announcements: DataFrame, asks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The next announcements table, deletes that find nothing (seq, reason), and change messages.
+
+    A delete acts on an announcement that is there at its log position: a stored one, or one that
+    an earlier request posted. Of several deletes of one announcement the first acts.
+    """
+    posts = post_announcements(asks, max_id(announcements, "announcementid"))
+    every = (announcements.select(F.lit(None).cast("bigint").alias("posted"), *ANNOUNCEMENT_COLUMNS)
+             .unionByName(posts.withColumnRenamed("seq", "posted")))
+    deletes = (asks.filter((F.col("action") == "delete") & (F.col("status") == "ok")).select("seq", "announcementid")
+               .join(every.select("announcementid", "posted", F.lit(True).alias("_known")), "announcementid", "left"))
+    there = F.coalesce(F.col("_known") & (F.col("posted").isNull() | (F.col("posted") < F.col("seq"))), F.lit(False))
+    acting = deletes.filter(there).groupBy("announcementid").agg(F.min("seq").alias("seq"))
+    following = every.join(acting.select("announcementid"), "announcementid", "left_anti").select(*ANNOUNCEMENT_COLUMNS)
+    rejects = deletes.select("seq").join(acting.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("not_found"))
+    applied = posts.select("seq").unionByName(acting.select("seq"))
+    return following, rejects, applied.withColumn("topic", F.lit("announcement"))
+
+
 def announcement_feed(current: DataFrame) -> DataFrame:
     """All announcements, newest id first, with pos = 1, 2, ... in that order."""
     order = current.withColumn("_neg", -F.col("announcementid"))

@@ -29,6 +29,17 @@ def post_announcements(spark: SparkSession, base: str, out_dir: str | None = Non
     return out
 
 
+def apply_announcement_changes(spark: SparkSession, base: str, announcements: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the ``announcements`` after all posts and deletes in the log, the deletes that found
+    nothing, and one message for each change; return the next table."""
+    folder = output_folder(spark, "apply_announcement_changes", out_dir)
+    asks = write_and_reload(spark, _asks(tables(spark, base)), f"{folder}/changes")
+    following, rejects, messages = ann.apply_announcement_changes(announcements, asks)
+    write_parquet(rejects, f"{folder}/rejects")
+    write_parquet(messages, f"{folder}/messages")
+    return write_and_reload(spark, following, f"{folder}/announcements")
+
+
 def delete_announcements(spark: SparkSession, base: str) -> DataFrame:
     """Outcome of every delete request."""
     return ann.delete_announcements(_asks(tables(spark, base)))

@@ -81,3 +81,18 @@ def test_announcements(spark):
     assert [(r.announcementid, r.pos) for r in ann.announcement_feed(posted).orderBy("pos").collect()] == [(2, 1), (1, 2)]
     topics = sorted((r.seq, r.topic) for r in ann.announcement_messages(asks).collect())
     assert topics == [(seq, "announcement") for seq in (2, 5, 6, 7, 8)]
+
+
+def test_announcement_changes_meet_the_stored_table(spark):
+    """Made-up requests: deletes act on what is there at their place in the log."""
+    asks = spark.createDataFrame(
+        [(1, "delete", "ok", None, None, None, 4), (2, "delete", "ok", None, None, None, 4), (3, "delete", "ok", None, None, None, 10),
+         (4, "post", "ok", 1, "A", None, None), (5, "post", "403", 1, "B", None, None), (6, "post", "ok", 1, "C", None, None),
+         (7, "delete", "ok", None, None, None, 10), (8, "delete", "401", None, None, None, 5), (9, "delete", "ok", None, None, None, None)],
+        "seq bigint, action string, status string, adminid bigint, a_content string, a_date timestamp_ntz, announcementid bigint")
+    stored = spark.createDataFrame([(4, 2, "old", None), (5, 2, "kept", None), (9, None, "last", None)],
+                                   "announcementid bigint, adminid bigint, a_content string, a_date timestamp_ntz")
+    following, rejects, messages = ann.apply_announcement_changes(stored, asks)
+    assert {(r.announcementid, r.a_content) for r in following.collect()} == {(5, "kept"), (9, "last"), (11, "C")}
+    assert sorted(map(tuple, rejects.collect())) == [(2, "not_found"), (3, "not_found"), (9, "not_found")]
+    assert sorted(r.seq for r in messages.collect()) == [1, 4, 6, 7]
