@@ -10,6 +10,7 @@ a filter are compared exactly.
 from __future__ import annotations
 
 from functools import lru_cache
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +20,53 @@ from pyspark.sql import functions as F
 from .components import components
 from .worktables import saved
 
-HALF_CODE = 256
-CAP_DEVIATIONS = 3.3  # a filter's threshold, in deviations of a random vector's score
+LEAST_CODE = 256  # directions for half of the dimensions; their products are the filters
+USUAL_FILTERS = 24  # of a vector, with the smallest code
 LEAST_FILTERS = 16
-CELLS = 1024
+LEAST_CELLS = 1024
 BLOCK = 2048
 
 
+def code_size(n_vectors: int) -> int:
+    """Directions of each half. The filters grow with the table, so that about a block of vectors
+    shares one; over two billion vectors they have no further numbers, and hold more."""
+    return min(max(LEAST_CODE, ceil(sqrt(n_vectors * USUAL_FILTERS / BLOCK))), 46340)
+
+
 @lru_cache(maxsize=4)
-def _code(size: int) -> np.ndarray:
-    code = np.random.default_rng(size).standard_normal((HALF_CODE, size))
+def _code(half: int, size: int) -> np.ndarray:
+    code = np.random.default_rng(size).standard_normal((half, size))
     return code / np.linalg.norm(code, axis=1, keepdims=True)
 
 
-def cap_filters(vectors: np.ndarray) -> list[np.ndarray]:
+@lru_cache(maxsize=4)
+def _threshold(half: int, size: int) -> float:
+    """The score that a random vector exceeds for the usual number of filters.
+
+    Narrower caps separate near vectors more often, so that number grows with the root of the code.
+    """
+    cosine = np.linspace(0, 1, 200_001)
+    density = (1 - cosine ** 2) ** (max(size - 3, 0) / 2)
+    tail = np.cumsum(density[::-1])[::-1] / density.sum() / 2
+    wanted = USUAL_FILTERS * sqrt(half / LEAST_CODE) / half ** 2
+    return sqrt(2) * cosine[np.searchsorted(-tail, -wanted)]
+
+
+def cap_filters(vectors: np.ndarray, half: int = LEAST_CODE) -> list[np.ndarray]:
     """The filters of each unit vector: all over the threshold, and its best few in any case."""
     size = vectors.shape[1]
-    one = vectors[:, :size // 2] @ _code(size // 2).T if size > 1 else np.zeros((len(vectors), HALF_CODE))
-    other = vectors[:, size // 2:] @ _code(size - size // 2).T
-    least = CAP_DEVIATIONS * np.sqrt(2 / size)
+    one = vectors[:, :size // 2] @ _code(half, size // 2).T if size > 1 else np.zeros((len(vectors), half))
+    other = vectors[:, size // 2:] @ _code(half, size - size // 2).T
+    least = _threshold(half, size)
     row, left = np.nonzero(one >= least - other.max(axis=1, keepdims=True))
     at, right = np.nonzero(other[row] >= least - one[row, left][:, None])
-    found = np.split(left[at] * HALF_CODE + right, np.searchsorted(row[at], np.arange(1, len(vectors))))
+    found = np.split(left[at] * half + right, np.searchsorted(row[at], np.arange(1, len(vectors))))
     for i, own in enumerate(found):
         if len(own) < LEAST_FILTERS:
-            scores = (one[i][:, None] + other[i]).reshape(-1)
-            found[i] = np.sort(np.argpartition(-scores, LEAST_FILTERS)[:LEAST_FILTERS])
+            # The best products are made of the best of either half.
+            first, second = (np.argpartition(-scores[i], LEAST_FILTERS)[:LEAST_FILTERS] for scores in (one, other))
+            best = np.argpartition(-(one[i][first][:, None] + other[i][second]).reshape(-1), LEAST_FILTERS)[:LEAST_FILTERS]
+            found[i] = np.sort(first[best // LEAST_FILTERS] * half + second[best % LEAST_FILTERS])
     return found
 
 
@@ -54,17 +76,21 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _filtered(batches):
-    for batch in batches:
-        sizes = batch.column("size").to_numpy()
-        for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            for first in range(0, len(part), 1024):
-                rows = part.slice(first, 1024)
-                found = cap_filters(_matrix(rows.column("embedding"), int(size)))
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found), pa.int32()))
-                yield pa.record_batch([*rows.columns, lists], names=[*rows.schema.names, "filters"])
+def _filtered(half: int):
+    step = max(1, (1 << 18) // half)  # vectors at once, so that their scores take the same room for any code
+
+    def run(batches):
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                for first in range(0, len(part), step):
+                    rows = part.slice(first, step)
+                    found = cap_filters(_matrix(rows.column("embedding"), int(size)), half)
+                    ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found), pa.int32()))
+                    yield pa.record_batch([*rows.columns, lists], names=[*rows.schema.names, "filters"])
+    return run
 
 
 def _shared_before(filters: list[np.ndarray], own: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -93,7 +119,7 @@ def _groups(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = lower
 
 
-def _compared(least: float):
+def _compared(least: float, n_cells: int):
     """Exact comparison inside one cell of filters, between two blocks of its vectors."""
     def run(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
@@ -103,7 +129,7 @@ def _compared(least: float):
         lists = block.column("filters").combine_chunks()
         filters = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
         row, every = np.repeat(np.arange(len(ids)), [len(x) for x in filters]), np.concatenate(filters)
-        row, every = row[every % CELLS == cell], every[every % CELLS == cell]
+        row, every = row[every % n_cells == cell], every[every % n_cells == cell]
         order = np.argsort(every, kind="stable")
         values, starts = np.unique(every[order], return_index=True)
         n_links, root = np.zeros(len(ids), np.int64), list(range(len(ids)))
@@ -155,15 +181,18 @@ def near_duplicate_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFr
     classes = saved(rows.where("fine").groupBy("h1", "h2").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
     firsts = (rows.where("fine").join(classes, [rows.h1 == classes.h1, rows.h2 == classes.h2, rows.vec_id == classes.class_id])
               .select("vec_id", "copies", "embedding", F.size("embedding").alias("size")).dropDuplicates(["vec_id"]))
-    listed = saved(firsts.mapInArrow(_filtered, "vec_id bigint, copies bigint, embedding array<double>, size int, filters array<int>"), "filters")
+    # Cells of filters grow with the table too, so that a vector is copied only for its own filters.
+    number = classes.count()
+    n_cells = max(LEAST_CELLS, 2 * number * USUAL_FILTERS // BLOCK)
+    listed = saved(firsts.mapInArrow(_filtered(code_size(number)), "vec_id bigint, copies bigint, embedding array<double>, size int, filters array<int>"), "filters")
 
-    cells = listed.select("vec_id", "size", F.explode(F.array_distinct(F.transform("filters", lambda x: x % CELLS))).alias("cell"))
+    cells = listed.select("vec_id", "size", F.explode(F.array_distinct(F.transform("filters", lambda x: x % n_cells))).alias("cell"))
     blocks = cells.groupBy("size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (cells.join(blocks, ["size", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("vec_id", "cell", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     found = saved(dealt.join(listed, "vec_id").groupBy("size", "cell", "low", "high")
-                  .applyInArrow(_compared(least), "vec_id bigint, n_links bigint, linked bigint"), "vector-links")
+                  .applyInArrow(_compared(least, n_cells), "vec_id bigint, n_links bigint, linked bigint"), "vector-links")
     counts = found.groupBy(F.col("vec_id").alias("class_id")).agg(F.sum("n_links").alias("n"))
     parts = components(found.select(F.col("vec_id").alias("a"), F.col("linked").alias("b")), "vectors")
     placed = (classes.join(counts, "class_id", "left").join(parts, classes.class_id == parts.node, "left")

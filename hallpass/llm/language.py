@@ -38,13 +38,15 @@ def _tag(column: Column) -> Column:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram counts of each language in a batch."""
+    """How often each trigram stands in the texts of a language in a batch."""
     for batch in batches:
         for language in batch.column("language").unique():
-            counts = np.zeros(BINS, np.int32)
+            counts = np.zeros(BINS, np.int64)
             for text in batch.column("text").filter(pc.equal(batch.column("language"), language)):
                 np.add.at(counts, _trigrams(np.frombuffer(text.as_py().encode(), np.uint8)), 1)
-            yield pa.record_batch([pa.array([language.as_py()]), pa.array([counts.tobytes()], pa.binary())], names=["language", "counts"])
+            bins = np.flatnonzero(counts)
+            yield pa.record_batch([pa.array([language.as_py()] * len(bins), pa.string()), pa.array(bins, pa.int32()), pa.array(counts[bins])],
+                                  names=["language", "bin", "n"])
 
 
 def fit_trigrams(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
@@ -57,15 +59,13 @@ def fit_trigrams(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.n
         F.pmod("place", F.lit(1 << 30)) * F.col("size") < F.lit((2 * sample + 100) << 30))
     order = Window.partitionBy("language").orderBy("place", "doc_id")
     chosen = thin.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).select("language", "text")
-    counts: dict[str, np.ndarray] = {}
-    for language, part in chosen.mapInArrow(_count_trigrams, "language string, counts binary").collect():
-        counts[language] = counts.get(language, 0) + np.frombuffer(part, np.int32)
-    languages = sorted(counts)
-    table = np.zeros((len(languages), BINS), np.float32)
-    for i, language in enumerate(languages):
-        smooth = counts[language] + 0.05
-        table[i] = np.log(smooth / smooth.sum())
-    return languages, table
+    counts = chosen.mapInArrow(_count_trigrams, "language string, bin int, n bigint").groupBy("language", "bin").agg(F.sum("n").alias("n")).toArrow()
+    names, places = np.unique(counts.column("language").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
+    table = np.zeros((len(names), BINS), np.float32)
+    table[places, counts.column("bin").to_numpy()] = counts.column("n").to_numpy()
+    table += np.float32(0.05)
+    table = np.log(table / table.sum(axis=1, keepdims=True, dtype=np.float64)).astype(np.float32)
+    return names.tolist(), table
 
 
 def _likelihoods(table: np.ndarray):

@@ -25,7 +25,7 @@ from .worktables import saved
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_SPANS = 500_000
-RANK_BUCKETS = 64
+BUCKET_PIECES = 100_000
 
 _encoders: dict = {}
 
@@ -173,7 +173,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Sequences are numbered from 0 and hold at most ``capacity`` tokens without gaps. Further
     columns pass through. Repeated pieces are all packed; an empty table gives an empty result.
     """
-    pieces = saved(pieces, "pieces").withColumn("_bucket", F.expr(f"pmod(xxhash64(doc_id, piece), {RANK_BUCKETS})"))
+    pieces = saved(pieces, "pieces")
+    buckets = max(64, pieces.count() // BUCKET_PIECES)
+    pieces = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     by_bucket = saved(pieces.groupBy("length", "_bucket").count(), "lengths")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in by_bucket.groupBy("length").agg(F.sum("count")).collect():
@@ -183,7 +185,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = by_bucket.select("length", "_bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     number = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece"))
-    ranked = (pieces.withColumn("_number", number).join(F.broadcast(offsets), ["length", "_bucket"])
+    ranked = (pieces.withColumn("_number", number).join(offsets, ["length", "_bucket"])
               .withColumn("_rank", F.col("_before") + F.col("_number") - 1))
     columns = [c for c in pieces.columns if c not in ("_bucket", "sequence_id", "offset")]
 

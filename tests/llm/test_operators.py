@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hallpass.llm.decontamination import benchmark_leaks, common_subsequence
-from hallpass.llm.embedding_duplicates import near_duplicate_embeddings
+from hallpass.llm.embedding_duplicates import cap_filters, code_size, near_duplicate_embeddings
 from hallpass.llm.language import fit_trigrams, identify_languages
 from hallpass.llm.licenses import license_statements
 from hallpass.llm.near_duplicates import near_duplicates
@@ -218,3 +218,15 @@ def test_quality_and_language_on_held_out_rows(spark):
     assert np.mean([g > b for g in good for b in bad]) > 0.85
     found = identify_languages(docs.select(F.struct("doc_id", "lang").alias("row_id"), "text", *(F.lit(None).cast("string").alias(c) for c in ("declared", "suffix", "host"))), fit_trigrams(docs, 50))
     assert np.mean([r.language == r.row_id.lang for r in found.collect()]) > 0.97
+
+
+def test_vectors_keep_few_filters_when_the_code_grows():
+    rng = np.random.default_rng(2)
+    one, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, 400, 64)))
+    other = other - (one * other).sum(axis=1, keepdims=True) * one
+    near = 0.951 * one + np.sqrt(1 - 0.951 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    assert code_size(100_000) == code_size(1_000_000) == 256 and code_size(100_000_000) > 1000
+    for half, most in ((256, 32), (code_size(60_000_000), 60)):
+        first, second = cap_filters(one, half), cap_filters(near, half)
+        assert np.mean([len(x) for x in first]) < most
+        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(first, second)]) > 0.98
