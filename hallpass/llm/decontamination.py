@@ -1,8 +1,9 @@
 """Find documents that contain benchmark items, copied or paraphrased.
 
-Documents are read in overlapping passages, about as long as the items. Passages and items are TF-IDF vectors over the words
-of the items, with document frequencies of the whole corpus, and are compared by cosine in the
-latent space of a randomised singular value decomposition. Candidates are confirmed by their
+Documents are read in overlapping passages, about as long as the items. Passages and items are TF-IDF
+vectors over the words of the items, with document frequencies of the whole corpus, and are compared by
+cosine in the latent space of a randomised singular value decomposition of the items. The corpus is
+read once to count words and once to compare, however many items there are. Candidates are confirmed by their
 longest common subsequence of words: a long one is a copy, a shorter one is a paraphrase if the
 answer's words are there as well.
 """
@@ -13,14 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .wordhash import hash_words, slices, text_buffers
 from .worktables import saved
 
 PASSAGE = 64  # words, at least
-ITEMS_AT_ONCE = 1000
 RANK = 128
 SEPARATORS = bytes(i for i in range(128) if not chr(i).isalnum())
 
@@ -44,10 +44,11 @@ def common_subsequence(one: list[int], other: list[int]) -> int:
 
 
 def _frequencies(vocabulary: np.ndarray):
-    """In how many documents of a task each word of the vocabulary stands."""
+    """In how many documents of a task each word of the vocabulary stands; at -1 the number of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, size = np.zeros(len(vocabulary), np.int64), len(vocabulary)
+        total, size, rows = np.zeros(len(vocabulary), np.int64), len(vocabulary), 0
         for batch in batches:
+            rows += len(batch)
             data, bounds = text_buffers(batch.column("text"))
             for first, last in slices(bounds):
                 words, counts = hash_words(data, bounds[first:last + 1], SEPARATORS)
@@ -60,7 +61,7 @@ def _frequencies(vocabulary: np.ndarray):
                 else:
                     total += np.bincount(np.unique(spots) % size, minlength=size)
         places = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(places, pa.int32()), pa.array(total[places])], names=["place", "n"])
+        yield pa.record_batch([pa.array(np.append(places, -1), pa.int32()), pa.array(np.append(total[places], rows))], names=["place", "n"])
     return run
 
 
@@ -87,24 +88,54 @@ def _latent_space(items: DataFrame, vocabulary: np.ndarray, idf: np.ndarray) ->
     return basis
 
 
-def _leaks(vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, items: list[tuple], cosine: float,
+class _Items:
+    """Items of similar length, ready to be compared with passages of about that length."""
+
+    def __init__(self, items: list[tuple], vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, copied: float, paraphrased: float):
+        self.names, self.sequences = [x[0] for x in items], [x[1] for x in items]
+        self.answers = [set(x[2]) for x in items]
+        self.passage = max(PASSAGE, *map(len, self.sequences))
+        places = [np.searchsorted(vocabulary, np.array(s, np.uint64)) for s in self.sequences]
+        queries = np.stack([idf[at] @ basis[at] for at in places])
+        self.queries = queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+
+        def least(words: list[int], at: np.ndarray, answer: set[int]) -> float:
+            """Rarity that any passage has that holds enough of an item."""
+            rarity = idf.astype(np.float64) ** 3
+            lightest = np.cumsum(np.sort(rarity[at]))
+            known = np.array([w for w in answer if w in words], np.uint64)
+            share = lambda part: lightest[int(np.ceil(part * len(words))) - 1]
+            return min(share(copied), max(share(paraphrased), rarity[np.searchsorted(vocabulary, known)].sum()))
+
+        self.least_rarity = 0.999 * min(map(least, self.sequences, places, self.answers))
+
+
+def _leaks(vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, levels: list[_Items], cosine: float,
            copied: float, paraphrased: float):
-    sequences = [x[1] for x in items]
-    answers = [set(x[2]) for x in items]
     rarity = idf.astype(np.float64) ** 3
-    passage = max(PASSAGE, *map(len, sequences))
-    step = passage // 2
-
-    def least(words: list[int], answer: set[int]) -> float:
-        """Rarity that any passage has that holds enough of an item."""
-        lightest = np.cumsum(np.sort(rarity[np.searchsorted(vocabulary, np.array(words, np.uint64))]))
-        known = np.array([w for w in answer if w in words], np.uint64)
-        share = lambda part: lightest[int(np.ceil(part * len(words))) - 1]
-        return min(share(copied), max(share(paraphrased), rarity[np.searchsorted(vocabulary, known)].sum()))
 
-    queries = np.stack([idf[at] @ basis[at] for at in (np.searchsorted(vocabulary, np.array(s, np.uint64)) for s in sequences)])
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    least_rarity = 0.999 * min(map(least, sequences, answers))
+    def compared(items: _Items, words: np.ndarray, counts: np.ndarray, at: np.ndarray, weight: np.ndarray,
+                 total: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(row, item, share) of all leaks in some rows, whose words lie end to end."""
+        passage, step, ends = items.passage, items.passage // 2, np.cumsum(counts)
+        number = np.maximum(-(-(counts - passage) // step), 0) + (counts > 0)
+        row = np.repeat(np.arange(len(counts)), number)
+        start = (ends - counts)[row] + step * (np.arange(len(row)) - (np.cumsum(number) - number)[row])
+        stop = np.minimum(start + passage, ends[row])
+        # Near a passage without enough rare words, no item can stand. Items may cross its ends.
+        near_by = total[np.minimum(stop + step, ends[row])] - total[np.maximum(start - step, (ends - counts)[row])]
+        some = np.flatnonzero(near_by >= items.least_rarity)
+        for k in range(0, len(some), 512):
+            part = some[k:k + 512]
+            latent = np.stack([weight[a:b] @ basis[at[a:b]] for a, b in zip(start[part], stop[part])])
+            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+            for i, j in zip(*(x.tolist() for x in np.nonzero(latent @ items.queries.T >= cosine))):
+                r, sequence = row[part[i]], items.sequences[j]
+                a, b = max(start[part[i]] - step, ends[r] - counts[r]), min(stop[part[i]] + step, ends[r])
+                near = words[a:b].tolist()
+                share = common_subsequence(sequence, near) / len(sequence)
+                if share >= copied or share >= paraphrased and items.answers[j] <= set(near):
+                    yield int(r), items.names[j], share
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,28 +146,11 @@ def _leaks(vocabulary: np.ndarray, idf: np.ndarray, basis: np.ndarray, items: li
                 at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
                 weight = np.where(vocabulary[at] == words, idf[at], np.float32(0))
                 total = np.concatenate([[0], np.cumsum(np.where(weight > 0, rarity[at], 0))])
-                ends = np.cumsum(counts)
-                number = np.maximum(-(-(counts - passage) // step), 0) + (counts > 0)
-                row = np.repeat(np.arange(len(counts)), number)
-                start = (ends - counts)[row] + step * (np.arange(len(row)) - (np.cumsum(number) - number)[row])
-                stop = np.minimum(start + passage, ends[row])
-                # Near a passage without enough rare words, no item can stand. Items may cross its ends.
-                near_by = total[np.minimum(stop + step, ends[row])] - total[np.maximum(start - step, (ends - counts)[row])]
-                some = np.flatnonzero(near_by >= least_rarity)
-                for k in range(0, len(some), 512):
-                    part = some[k:k + 512]
-                    latent = np.stack([weight[a:b] @ basis[at[a:b]] for a, b in zip(start[part], stop[part])])
-                    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                    for i, j in zip(*(x.tolist() for x in np.nonzero(latent @ queries.T >= cosine))):
-                        r = row[part[i]]
-                        a, b = max(start[part[i]] - step, ends[r] - counts[r]), min(stop[part[i]] + step, ends[r])
-                        near = words[a:b].tolist()
-                        share = common_subsequence(sequences[j], near) / len(sequences[j])
-                        if share >= copied or share >= paraphrased and answers[j] <= set(near):
-                            key = first + int(r), j
-                            found[key] = max(found.get(key, 0), share)
+                for items in levels:
+                    for r, name, share in compared(items, words, counts, at, weight, total):
+                        found[first + r, name] = max(found.get((first + r, name), 0), share)
             yield pa.record_batch([batch.column("doc_id").take(pa.array([r for r, _ in found], pa.int64())),
-                                   pa.array([items[j][0] for _, j in found], pa.int64()),
+                                   pa.array([name for _, name in found], pa.int64()),
                                    pa.array(list(found.values()), pa.float64())], names=["doc_id", "item_id", "share"])
     return run
 
@@ -148,35 +162,31 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45,
     ``share`` is the part of the item's words that stand in the document in the same order. A
     leak has at least ``copied`` of them, or at least ``paraphrased`` with all words of the answer:
     the ``answer`` column where the benchmark has one, else the rarest quarter of the item's words.
-    Items go in blocks of up to a thousand of similar length, each against all documents. Null or empty texts and items
-    match nothing. Rows without an id are passed over, since a leak can't name them.
+    Each task holds all items in memory, about a kilobyte for each. Null or empty texts and items match nothing. Repeated rows give one
+    result. Rows without an id are passed over, since a leak can't name them.
     """
     texts = docs.where("doc_id is not null and text <> ''").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    known = saved(benchmark.where("item_id is not null and text <> ''").select(
+    known = benchmark.where("item_id is not null and text <> ''").select(
         F.col("item_id").cast("bigint").alias("item_id"), "text", answer.cast("string").alias("answer"))
-        .withColumn("level", F.greatest(F.ceil(F.log2(F.regexp_count("text", F.lit("[A-Za-z0-9\\x{80}-\\x{10FFFF}]+")) / PASSAGE)), F.lit(0)))
-        .withColumn("block", F.floor((F.row_number().over(Window.partitionBy("level").orderBy("item_id", "text")) - 1) / ITEMS_AT_ONCE)), "items")
-    n_docs, result = texts.count(), None
-    for level, block in sorted(known.select("level", "block").distinct().collect()):
-        items = known.where((F.col("level") == level) & (F.col("block") == block))
-        asked_for = items.collect()
-        rows = [(r.item_id, w, r.answer) for r, w in zip(asked_for, _words([r.text for r in asked_for])) if len(w)]
-        if not rows:
-            continue
-        vocabulary = np.unique(np.concatenate([w for _, w, _ in rows]))
-        frequency = np.zeros(len(vocabulary))
-        for place, n in texts.mapInArrow(_frequencies(vocabulary), "place int, n bigint").groupBy("place").agg(F.sum("n")).collect():
-            frequency[place] = n
-        idf = np.log((n_docs + 1) / (frequency + 1)).astype(np.float32) + np.float32(0.01)
-        basis = _latent_space(items.select("text"), vocabulary, idf)
-        asked = []
-        for item_id, words, given in rows:
-            rarest = words[np.argsort(-idf[np.searchsorted(vocabulary, words)], kind="stable")[:-(-len(words) // 4)]]
-            asked.append((item_id, words.tolist(), (_words([given])[0] if given else rarest).tolist()))
-        leaks = texts.mapInArrow(_leaks(vocabulary, idf, basis, asked, cosine, copied, paraphrased),
-                                 "doc_id bigint, item_id bigint, share double")
-        result = leaks if result is None else result.union(leaks)
-    if result is None:
+    asked_for = sorted(known.distinct().collect(), key=lambda r: (r.item_id, r.text, r.answer or ""))
+    rows = [(r, w) for r, w in zip(asked_for, _words([r.text for r in asked_for])) if len(w)]
+    if not rows:
         return texts.select("doc_id", F.lit(0).cast("bigint").alias("item_id"), F.lit(0.0).alias("share")).limit(0)
-    return result.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+
+    vocabulary = np.unique(np.concatenate([w for _, w in rows]))
+    frequency = dict(texts.mapInArrow(_frequencies(vocabulary), "place int, n bigint").groupBy("place").agg(F.sum("n")).collect())
+    counted = np.array([frequency.get(i, 0) for i in range(len(vocabulary))])
+    idf = np.log((frequency.get(-1, 0) + 1) / (counted + 1)).astype(np.float32) + np.float32(0.01)
+
+    # Passages of the corpus are left out: its common subjects would take the place of what tells items apart.
+    basis = _latent_space(saved(known.select("text"), "items"), vocabulary, idf)
+
+    levels: dict[int, list[tuple]] = {}
+    for r, own in rows:
+        rarest = own[np.argsort(-idf[np.searchsorted(vocabulary, own)], kind="stable")[:-(-len(own) // 4)]]
+        levels.setdefault(max(0, (len(own) - 1) // PASSAGE).bit_length(), []).append(
+            (r.item_id, own.tolist(), (_words([r.answer])[0] if r.answer else rarest).tolist()))
+    levels = [_Items(items, vocabulary, idf, basis, copied, paraphrased) for _, items in sorted(levels.items())]
+    return (texts.mapInArrow(_leaks(vocabulary, idf, basis, levels, cosine, copied, paraphrased), "doc_id bigint, item_id bigint, share double")
+            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
