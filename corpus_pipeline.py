@@ -6,6 +6,8 @@ again, so that a stage can be repeated without its predecessors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +20,15 @@ from hallpass.llm.repeated_lines import drop_repeated_lines
 from hallpass.llm.worktables import saved
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The rows under numbers of their own in ``doc_id``, with the whole row in ``row``.
+def without(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` but for the rows that ``found`` returns.
 
     Ids may repeat, so a decision about one row must not touch another that shares its id.
+    ``found`` therefore sees a number of the row's own as ``doc_id``, and names it in its result.
     """
-    return saved(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")), "numbered")
-
-
-def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
-    """``numbered`` rows but for those whose number is in ``gone``, as they were."""
-    return rows.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    gone = found(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,14 +50,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    rows = numbered(docs)
-    return without(rows, near_duplicates(rows).where("not kept"))
+    return without(docs, lambda rows: near_duplicates(rows).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold items of the benchmark."""
-    rows = numbered(docs)
-    return without(rows, benchmark_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return without(docs, lambda rows: benchmark_leaks(rows, benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
