@@ -24,7 +24,7 @@ from .worktables import saved
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_SPANS = 500_000
+CACHED_SPANS = 100_000
 BUCKET_PIECES = 100_000
 
 _encoders: dict = {}
