@@ -161,11 +161,7 @@ def approvals(labelled: DataFrame, student_researchers: DataFrame, advisors: Dat
 
 
 def approve(table: DataFrame, outcomes: DataFrame, role: str) -> DataFrame:
-    """Set validatedmember true on every row of the users approved for ``role``."""
+    """The rows of the users approved for ``role``, with validatedmember set to true."""
     approved = (outcomes.filter((F.col("status") == "ok") & (F.col("user_role") == role))
-                .select("userid").distinct().withColumn("_ok", F.lit(True)))
-    cols = table.columns
-    return (table.join(approved, "userid", "left")
-            .withColumn("validatedmember", F.when(F.col("_ok"), F.lit(True))
-                        .otherwise(F.col("validatedmember")))
-            .select(*cols))
+                .select("userid"))
+    return table.join(approved, "userid", "left_semi").withColumn("validatedmember", F.lit(True))

@@ -208,7 +208,10 @@ def create_events(schedule: DataFrame, items: DataFrame, allowed_seqs: DataFrame
 
 def update_events(schedule: DataFrame, items: DataFrame, allowed_seqs: DataFrame
                   ) -> tuple[DataFrame, DataFrame]:
-    """Apply the highest-seq valid, authorized update per eventID (six fields, NULLs included)."""
+    """Apply the highest-seq valid, authorized update per eventID (six fields, NULLs included).
+
+    Returns the updated slots alone, with their new values, and the rejects.
+    """
     valid = storable(items.filter((F.col("kind") == "update") & F.col("reason").isNull())
                      .join(allowed_seqs, "seq", "left_semi"))
     unfit = valid.filter(F.col("reason").isNotNull()).select("seq", "reason")
@@ -218,11 +221,7 @@ def update_events(schedule: DataFrame, items: DataFrame, allowed_seqs: DataFrame
     last = (ups.groupBy("meetid").agg(F.max(F.struct("seq", F.to_json("event").alias("ev"))).alias("u"))
             .select("meetid", F.col("u.seq").alias("useq"), F.parse_json("u.ev").alias("event")))
     changes = last.select("meetid", "useq", *event_fields(F.col("event")))
-    s = schedule.alias("s").join(changes.alias("c"), "meetid", "left")
-    hit = F.col("c.useq").isNotNull()
-    out = s.select("meetid", *[F.when(hit, F.col(f"c.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-                               for c in ("adminid", "projectid", "starttime", "duration", "title",
-                                         "e_date")], F.col("s.isdeleted").alias("isdeleted"))
+    out = schedule.select("meetid", "isdeleted").join(changes.drop("useq"), "meetid")
     unknown = changes.join(schedule.select("meetid"), "meetid", "left_anti") \
         .select(F.col("useq").alias("seq"), F.lit("not_found").alias("reason"))
     return out.select(*SCHEDULE_COLUMNS), unknown.unionByName(unfit)
@@ -238,12 +237,12 @@ def delete_requests(labelled: DataFrame) -> DataFrame:
 
 
 def soft_delete_events(schedule: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Set isdeleted on every slot named by a delete; unknown ids become not_found rejects."""
-    targets = deletes.filter(F.col("meetid").isNotNull()).select("meetid").distinct() \
-        .withColumn("_del", F.lit(True))
-    out = (schedule.join(targets, "meetid", "left")
-           .withColumn("isdeleted", F.when(F.col("_del"), F.lit(True)).otherwise(F.col("isdeleted")))
-           .select(*SCHEDULE_COLUMNS))
+    """Set isdeleted on every slot named by a delete; unknown ids become not_found rejects.
+
+    Returns the deleted slots alone, and the rejects.
+    """
+    out = (schedule.join(deletes.select("meetid"), "meetid", "left_semi")
+           .withColumn("isdeleted", F.lit(True)).select(*SCHEDULE_COLUMNS))
     rejected = (deletes.join(schedule.select("meetid"), "meetid", "left_anti")
                 .select("seq", F.lit("not_found").alias("reason")))
     return out, rejected

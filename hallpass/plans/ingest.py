@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
 from ..operators.access import label_requests
+from ..sources.changes import ChangedTable
 from ..sources.tables import load_tables as _load_tables
 from .common import output_folder, tables, write_and_reload, write_parquet
 
@@ -66,12 +67,12 @@ def record_check_ins(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def approve_members(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the outcome of each approval, and the approved rows as changes of the two role tables."""
     t = tables(spark, base)
     labelled = label_requests(t.requests, t.admins, keep=F.col("route") == ing.APPROVAL_ROUTE)
     folder = output_folder(spark, "approve_members", out_dir)
     outcomes = write_and_reload(spark, ing.approvals(labelled, t.student_researchers, t.advisors),
                                 f"{folder}/approvals")
-    write_parquet(ing.approve(t.student_researchers, outcomes, ing.STUDENT),
-                  f"{folder}/student_researchers")
-    write_parquet(ing.approve(t.advisors, outcomes, ing.ADVISOR), f"{folder}/advisors")
+    for table, role in (("student_researchers", ing.STUDENT), ("advisors", ing.ADVISOR)):
+        ChangedTable(t[table], "userid", f"{folder}/{table}_changes").change(ing.approve(t[table], outcomes, role))
     return outcomes

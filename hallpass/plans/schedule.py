@@ -1,7 +1,8 @@
 """Schedule jobs: slot listings, slot lookups, validation and the change jobs.
 
-Change jobs write the next schedule snapshot and the rejected changes to a new run
-folder (never over their input) and return the next schedule read back from there.
+Change jobs write to a new run folder, never over their input, and return the next
+schedule. Updates and deletes write only the slots they change; the others, which add or
+move many slots, write the whole next schedule.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import local_timestamp
 from ..operators import schedule as sch
 from ..operators.access import label_requests
+from ..sources.changes import ChangedTable
 from .common import DEFAULT_AS_OF, DEFAULT_DAY, output_folder, tables, write_and_reload, write_parquet
 
 
@@ -56,6 +58,15 @@ def _finish(spark, label, out_dir, next_schedule, rejects, messages=None) -> Dat
     return out
 
 
+def _finish_changes(spark, label, out_dir, schedule, changed, rejects) -> DataFrame:
+    """Write the changed slots and the rejects; the next schedule is merged from them when read."""
+    folder = output_folder(spark, label, out_dir)
+    table = ChangedTable(schedule.select(*sch.SCHEDULE_COLUMNS), "meetid", f"{folder}/schedule_changes")
+    table.change(changed)
+    write_parquet(rejects, f"{folder}/rejects")
+    return table.read()
+
+
 def create_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
     allowed = sch.authorized(_labelled(t, [sch.EVENTS_ROUTE]).filter(F.col("method") == "POST")).persist()
@@ -70,8 +81,8 @@ def create_events(spark: SparkSession, base: str, out_dir: str | None = None) ->
 def update_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
     allowed = sch.authorized(_labelled(t, [sch.EVENT_ROUTE]).filter(F.col("method") == "PUT")).persist()
-    nxt, rejects = sch.update_events(t.schedule, sch.event_items(t.requests), allowed)
-    out = _finish(spark, "update_events", out_dir, nxt, rejects)
+    changed, rejects = sch.update_events(t.schedule, sch.event_items(t.requests), allowed)
+    out = _finish_changes(spark, "update_events", out_dir, t.schedule, changed, rejects)
     allowed.unpersist()
     return out
 
@@ -79,8 +90,8 @@ def update_events(spark: SparkSession, base: str, out_dir: str | None = None) ->
 def soft_delete_events(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = tables(spark, base)
     deletes = sch.delete_requests(_labelled(t, [sch.EVENT_ROUTE])).persist()
-    nxt, rejects = sch.soft_delete_events(t.schedule, deletes)
-    out = _finish(spark, "soft_delete_events", out_dir, nxt, rejects)
+    changed, rejects = sch.soft_delete_events(t.schedule, deletes)
+    out = _finish_changes(spark, "soft_delete_events", out_dir, t.schedule, changed, rejects)
     deletes.unpersist()
     return out
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ingest, tokens
+from ..sources.changes import ChangedTable
 from .common import output_folder, tables, write_and_reload, write_parquet
 
 DEFAULT_HOST = "conf.example.org"
@@ -26,12 +28,19 @@ def issue_tokens(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 
 def redeem_tokens(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write the next users table after verifications and password changes, and the rejects."""
+    """Write the accounts that verifications and password changes alter, and the rejects; return all accounts."""
     t = tables(spark, base)
-    following, rejects = tokens.redeem_tokens(t.users, tokens.check_tokens(t.requests, t.tokens))
     folder = output_folder(spark, "redeem_tokens", out_dir)
+    attempts = tokens.check_tokens(t.requests, t.tokens).persist()
+    following, rejects = tokens.redeem_tokens(t.users, attempts)
     write_parquet(rejects, f"{folder}/rejects")
-    return write_and_reload(spark, following, f"{folder}/users")
+    # A password change also alters accounts that no attempt names but that share its e-mail address.
+    touched = (attempts.filter("status = 'valid'").select(F.col("userid").alias("_id"))
+               .union(following.filter("password_changed").select("userid")))
+    table = ChangedTable(t.users.withColumn("password_changed", F.lit(False)), "userid", f"{folder}/users_changes")
+    table.change(following.join(touched, F.col("userid").eqNullSafe(F.col("_id")), "left_semi"))
+    attempts.unpersist()
+    return table.read()
 
 
 def message_outbox(spark: SparkSession, base: str, host: str = DEFAULT_HOST) -> DataFrame:
