@@ -5,22 +5,20 @@ their effect is worked out with joins and windows per meetid: which versions eac
 has, from which log position to which, and since when it is deleted. A bulk reschedule
 does depend on the state of its day, and changes it for the later ones.
 
-Bulk edits are therefore judged in rounds, for all days at once. A round finds the anchor
-of every open edit in the present state. In each day, the edits before the first accepted
-one are settled, that one is applied to the state, and those after it are judged again.
-There are as many rounds as one day has accepted edits, and one more.
-
-An edit's anchor is the earliest slot that is live at the edit's log position and ends after
-its cutoff. To find it without comparing edits with slots, the log is cut into blocks of 1, 2,
-4, ... positions. The stretch in which a slot version is live is a few such blocks, and an
-edit lies in one block of each length. For each day, block and end time only the earliest slot
-matters, so what edits are compared with is bounded by the clock, not by the number of slots.
+What a bulk edit does depends on where its day's slots end and on which of them starts first.
+Slots that end at one time and live for one stretch of the log move together until an edit names
+one of them. So each day is reduced to such groups, each with its earliest slot, and the slots that
+edits name. Their number is bounded by the clock and the changes of the log, not by the number of
+slots. The edits of a day are judged on these one after another, and the moves that come out are
+joined to the slots. A long log is cut into stretches of so many changes, replayed in turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +28,13 @@ from ..functions.ids import max_id, number_rows, seq_bucket
 from . import schedule as sch
 
 FIELDS = ("adminid", "projectid", "starttime", "duration", "title")
+EDITED = ("adminid", "projectid", "duration", "title")
 FOREVER = 1 << 62
+# Changes of the log that are replayed at once.
+STRETCH = 200_000
+# Slot versions that are equal in these move together: day, end, log positions between which they are live, and the slot if an edit names it.
+GROUP = ["e_date", "ends", "since", "till", "alone"]
+JUDGED = "e_date date, ends long, since long, till long, alone long, shift long, edited_by long, seq long, reason string"
 
 
 def blocks_between(start: Column, stop: Column, levels: int) -> Column:
@@ -48,69 +52,92 @@ def blocks_between(start: Column, stop: Column, levels: int) -> Column:
     return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), of_level)))
 
 
-def find_anchors(versions: DataFrame, edits: DataFrame, first: int, last: int) -> DataFrame:
-    """``edits`` with their ``anchor`` (starttime, meetid, duration), NULL where the day has none.
+def with_groups(versions: DataFrame, edits: DataFrame, after: int, upto: int) -> DataFrame:
+    """``versions`` with the columns of ``GROUP``, for the ``edits`` above ``after`` up to ``upto``.
 
-    ``versions`` are live for log positions above ``born`` and below ``live_until``; all edits lie
-    from ``first`` to ``last``.
+    ``versions`` are live for log positions above ``born`` and below ``live_until``. A slot that an
+    edit names is a group of its own.
     """
-    levels = (last - first).bit_length()
-    start = F.greatest(F.col("born") + 1 - first, F.lit(0))
-    stop = F.when(F.col("live_until") > last, F.lit(1 << levels)).otherwise(F.col("live_until") - first)
-    cell = ["e_date", "level", "block"]
-    earliest = (versions.filter((start < stop) & sch.end_time().isNotNull())
-                .select("e_date", sch.end_time().alias("endtime"), F.struct("starttime", "meetid", "duration").alias("slot"),
-                        F.explode(blocks_between(start, stop, levels)).alias("at"))
-                .groupBy("e_date", "at.level", "at.block", "endtime").agg(F.min("slot").alias("slot")))
-    # A slot that starts after one with a later end is no edit's anchor.
-    longer = Window.partitionBy(*cell).orderBy(F.desc("endtime")).rowsBetween(Window.unboundedPreceding, -1)
-    steps = (earliest.withColumn("_ahead", F.min("slot").over(longer))
-             .filter(F.col("_ahead").isNull() | (F.col("slot") < F.col("_ahead"))))
-    asked = (edits.select("seq", "e_date", "cutoff", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
-             .withColumn("block", F.floor((F.col("seq") - first) / F.pow(F.lit(2.0), "level"))))
-    found = (asked.join(steps, cell).filter(F.col("endtime") > F.col("cutoff"))
-             .groupBy("seq").agg(F.min("slot").alias("anchor")))
-    return edits.join(found, "seq", "left")
-
-
-def apply_edits(versions: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The slot versions after one accepted bulk edit in each of some days."""
-    micros = lambda ts: F.unix_micros(ts.cast("timestamp"))
-    delta = (micros(F.col("starttime")) - micros(F.col("anchor.starttime"))
-             + (F.col("duration") - F.col("anchor.duration")).cast("bigint") * 60_000_000)
-    edits = accepted.select("e_date", F.col("seq").alias("_seq"), F.col("cutoff").alias("_cutoff"), delta.alias("_delta"),
-                            F.col("anchor.meetid").alias("_anchor"), *[F.col(c).alias(f"_{c}") for c in FIELDS])
-    later = F.coalesce((F.col("born") < F.col("_seq")) & (F.col("_seq") < F.col("live_until")) & (sch.end_time() > F.col("_cutoff")), F.lit(False))
-    edited = later & (F.col("meetid") == F.col("_anchor"))
-    moved = {"starttime": F.when(later, plus_micros(F.col("starttime"), F.col("_delta"))).otherwise(F.col("starttime"))}
-    values = {c: F.when(edited, F.col(f"_{c}")).otherwise(moved.get(c, F.col(c))) for c in FIELDS}
-    return versions.join(edits, "e_date", "left").select(*[values.get(c, F.col(c)).alias(c) for c in versions.columns])
-
-
-def replay_bulk_edits(versions: DataFrame, edits: DataFrame, save: Callable[[DataFrame, str], DataFrame]
-                      ) -> tuple[DataFrame, DataFrame]:
+    named = edits.select("e_date", F.col("edit_meetid").alias("meetid"), F.col("edit_meetid").alias("alone")).distinct()
+    return (versions.join(named, ["e_date", "meetid"], "left")
+            .withColumn("ends", F.unix_micros(sch.end_time().cast("timestamp")))
+            .withColumn("since", F.greatest("born", F.lit(after)))
+            .withColumn("till", F.least("live_until", F.lit(upto) + 1)))
+
+
+def edit_judge() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that judges a day's edits. As an inner one it is sent whole to workers without this package."""
+    def judge(groups: pa.Table, edits: pa.Table) -> pa.Table:
+        """One day's edits in log order: the outcome of each (seq, reason), and how each group moved."""
+        columns = lambda table, *names: [table[c].to_numpy().copy() for c in names]
+        starts, ends, meetid, since, till = columns(groups, "starts", "ends", "meetid", "since", "till")
+        before, edited_by, reasons = starts.copy(), np.full(len(starts), -1), []
+        edits = edits.sort_by("seq")
+        for seq, target, cutoff, new_start, new_end in zip(*columns(edits, "seq", "edit_meetid", "cutoff", "starts", "ends")):
+            later = np.flatnonzero((since < seq) & (seq < till) & (ends > cutoff))
+            first = later[starts[later] == starts[later].min(initial=FOREVER)]
+            if not len(first):
+                reasons.append("no_anchor")
+                continue
+            anchor = first[meetid[first].argmin()]
+            if meetid[anchor] != target:
+                reasons.append("not_anchor")
+                continue
+            reasons.append(None)
+            shift = new_end - ends[anchor]
+            starts[later] += shift
+            ends[later] += shift
+            starts[anchor], edited_by[anchor] = new_start, seq
+        moves = groups.select(GROUP).append_column("shift", pa.array(starts - before)).append_column("edited_by", pa.array(edited_by))
+        outcomes = pa.table({"seq": edits["seq"], "reason": pa.array(reasons, pa.string())})
+        moved = moves.filter(pa.array((starts != before) | (edited_by >= 0)))
+        return pa.concat_tables([moved, outcomes], promote_options="default").select([*GROUP, "shift", "edited_by", "seq", "reason"])
+    return judge
+
+
+def apply_moves(versions: DataFrame, moves: DataFrame, edits: DataFrame) -> DataFrame:
+    """``versions``, with the columns of ``GROUP``, after the accepted edits."""
+    moves = moves.select(*[F.col(c).alias(f"_{c}") for c in GROUP], "shift", "edited_by")
+    edits = edits.select(F.col("seq").alias("edited_by"), *[F.col(c).alias(f"_new_{c}") for c in EDITED])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP]
+    values = {c: F.when(F.col("edited_by") >= 0, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in EDITED}
+    values["starttime"] = F.when(F.col("shift").isNull(), F.col("starttime")).otherwise(plus_micros(F.col("starttime"), F.col("shift")))
+    return versions.join(moves.join(edits, "edited_by", "left"), same, "left").withColumns(values)
+
+
+def replay_bulk_edits(versions: DataFrame, edits: DataFrame, save: Callable[[DataFrame, str], DataFrame],
+                      stretch: int = STRETCH) -> tuple[DataFrame, DataFrame]:
     """The slot versions after all valid bulk ``edits``, and (seq, reason) of each edit, NULL if accepted.
 
-    ``save`` writes a table under a name and returns it as read back.
+    ``save`` writes a table under a name and returns it as read back. About ``stretch`` changes of
+    the log are replayed at once.
     """
-    versions = save(versions, "versions-0")
-    first, last = edits.agg(F.min("seq"), F.max("seq")).first()
+    columns = versions.columns
     outcomes = edits.select("seq", F.lit(None).cast("string").alias("reason")).limit(0)
-    turn = 0
-    while first is not None:
-        turn += 1
-        judged = find_anchors(versions, edits, first, last)
-        reason = (F.when(F.col("anchor").isNull(), F.lit("no_anchor"))
-                  .when(F.col("anchor.meetid") != F.col("edit_meetid"), F.lit("not_anchor")))
-        judged = save(judged.withColumn("reason", reason), f"judged-{turn}")
-        heads = judged.filter(F.col("reason").isNull()).groupBy("e_date").agg(F.min("seq").alias("_head"))
-        judged = judged.join(heads, "e_date", "left")
-        outcomes = outcomes.unionByName(judged.filter(F.col("_head").isNull() | (F.col("seq") <= F.col("_head"))).select("seq", "reason"))
-        accepted = judged.filter(F.col("seq") == F.col("_head"))
-        if accepted.isEmpty():
-            break
-        versions = save(apply_edits(versions, accepted), f"versions-{turn}")
-        edits = judged.filter(F.col("seq") > F.col("_head")).select(*edits.columns)
+    versions = save(versions, "versions-0")
+    changes = (versions.select(F.explode(F.array("born", "live_until")).alias("seq"), F.lit(0).alias("edit"))
+               .filter(F.col("seq").between(0, FOREVER - 1)).unionByName(edits.select("seq", F.lit(1).alias("edit"))))
+    count, edit_count = changes.agg(F.count("seq"), F.sum("edit")).first()
+    if not edit_count:
+        return versions, outcomes
+    parts = -(-count // stretch)
+    cuts = changes.agg(F.percentile_approx("seq", [n / parts for n in range(1, parts)])).first()[0] if parts > 1 else []
+    bounds = [-1, *sorted(set(cuts)), FOREVER]
+    for turn, (after, upto) in enumerate(zip(bounds, bounds[1:]), 1):
+        if turn > 1:
+            versions = save(versions, f"versions-{turn - 1}")
+        some = edits.filter((F.col("seq") > after) & (F.col("seq") <= upto))
+        grouped = with_groups(versions, some, after, upto)
+        micros = lambda time: F.unix_micros(time.cast("timestamp"))
+        groups = (grouped.filter((F.col("since") + 1 < F.col("till")) & F.col("ends").isNotNull())
+                  .join(some.select("e_date").distinct(), "e_date", "left_semi")
+                  .groupBy(*GROUP).agg(F.min(F.struct(micros(F.col("starttime")).alias("starts"), "meetid")).alias("first"))
+                  .select(*GROUP, "first.*"))
+        asked = some.select("seq", "e_date", "edit_meetid", micros(F.col("cutoff")).alias("cutoff"),
+                            micros(F.col("starttime")).alias("starts"), micros(sch.end_time()).alias("ends"))
+        judged = save(groups.groupBy("e_date").cogroup(asked.groupBy("e_date")).applyInArrow(edit_judge(), JUDGED), f"judged-{turn}")
+        outcomes = outcomes.unionByName(judged.filter(F.col("seq").isNotNull()).select("seq", "reason"))
+        versions = apply_moves(grouped, judged.filter(F.col("seq").isNull()), some).select(*columns)
     return versions, outcomes
 
 
@@ -118,12 +145,11 @@ def replay_schedule_changes(schedule: DataFrame, labelled: DataFrame, items: Dat
                             save: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Final schedule, rejected changes (seq, reason) and change messages (seq, topic).
 
-    ``labelled``: the schedule requests with their access status; ``items``: the create
-    and update items with their validation reason; ``save`` writes a table under a name and
+    ``labelled``: the schedule requests with their access status, read several times; ``items``: the
+    create and update items with their validation reason; ``save`` writes a table under a name and
     returns it as read back.
     """
     # Request bodies are read here, and only typed columns go on.
-    labelled = save(labelled.select("seq", "method", "route", "status", "body"), "requests")
     allowed = sch.authorized(labelled)
     event = F.col("event")
     items = save(sch.storable(items).select("seq", "item", "kind", "reason", B.whole_number(event, "eventID").alias("target"),

@@ -110,9 +110,9 @@ def replay_schedule_changes(spark: SparkSession, base: str, out_dir: str | None
     from ..operators.replay import replay_schedule_changes as replay
     t = tables(spark, base)
     folder = output_folder(spark, "replay_schedule_changes", out_dir)
-    labelled = _labelled(t, [sch.EVENTS_ROUTE, sch.EVENT_ROUTE, sch.BULK_ROUTE])
-    final, rejects, messages = replay(t.schedule, labelled, sch.event_items(t.requests),
-                                      lambda df, name: write_and_reload(spark, df, f"{folder}/steps/{name}"))
+    save = lambda df, name: write_and_reload(spark, df, f"{folder}/steps/{name}")
+    labelled = save(_labelled(t, [sch.EVENTS_ROUTE, sch.EVENT_ROUTE, sch.BULK_ROUTE]).select("seq", "method", "route", "status", "body"), "requests")
+    final, rejects, messages = replay(t.schedule, labelled, sch.event_items(labelled), save)
     return _finish(spark, "replay_schedule_changes", folder, final, rejects, messages)
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hallpass.operators.replay import FOREVER, blocks_between, replay_bulk_edits
@@ -64,6 +65,28 @@ def test_rounds_equal_one_change_after_another(spark, tmp_path):
     assert sorted((r.asDict() for r in after.collect()), key=key) == sorted(expected, key=key)
 
 
+@pytest.mark.parametrize("stretch, most", [(1000, 2), (12, 14)])
+def test_accepted_edits_of_a_day_are_replayed_together(spark, tmp_path, stretch, most):
+    # Two slots with the same times, of which one is deleted halfway, and a later one; every edit is of slot 1.
+    slot = dict(born=-1, live_until=FOREVER, until=FOREVER, adminid=1, projectid=1, starttime=minutes(0), duration=30, title="t", e_date=DAY)
+    versions = [dict(slot, meetid=1), dict(slot, meetid=2, live_until=55), dict(slot, meetid=3, starttime=minutes(60)), dict(slot, meetid=4, born=33)]
+    edits = [dict(seq=seq, edit_meetid=1, cutoff=minutes(-60), adminid=seq, projectid=None, starttime=minutes(seq % 7 - 9), duration=20 + seq % 3,
+                  title=f"edit {seq}", e_date=DAY) for seq in range(10, 100, 2)]
+    frame = lambda rows, schema: spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema)
+    saved = []
+
+    def save(df, name):
+        saved.append(name)
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.schema(df.schema).parquet(str(tmp_path / name))
+
+    after, outcomes = replay_bulk_edits(frame(versions, VERSIONS), frame(edits, EDITS), save, stretch)
+    expected, reasons = one_after_another(versions, edits)
+    assert {r.seq: r.reason for r in outcomes.collect()} == reasons and list(reasons.values()).count(None) > 10
+    assert sorted((r.asDict() for r in after.collect()), key=lambda v: v["meetid"]) == sorted(expected, key=lambda v: v["meetid"])
+    assert len(saved) <= most
+
+
 def test_blocks_cover_a_stretch_once(spark):
     stretches = [(0, 16), (0, 1), (3, 3), (5, 6), (1, 15), (6, 11), (15, 16)]
     found = spark.createDataFrame(stretches, "a long, b long").select("a", "b", blocks_between(F.col("a"), F.col("b"), 4).alias("blocks")).collect()
