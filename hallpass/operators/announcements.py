@@ -39,7 +39,7 @@ def announcement_requests(labelled: DataFrame, admins: DataFrame) -> DataFrame:
     admin_ids = admins.groupBy("userid").agg(F.min("adminid").alias("adminid"))
     asks = asks.join(admin_ids, asks["live_userid"] == admin_ids["userid"], "left").drop(admin_ids["userid"])
     status = (F.when(F.col("status") != 200, F.col("status").cast("string"))
-              .when(request_reason().isNotNull(), F.lit("invalid"))
+              .when(request_reason(routes=(POST_ROUTE, DELETE_ROUTE)).isNotNull(), F.lit("invalid"))
               .otherwise(F.lit("ok")))
     return asks.select(
         "seq", F.when(F.col("route") == POST_ROUTE, F.lit("post")).otherwise(F.lit("delete")).alias("action"),

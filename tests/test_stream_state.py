@@ -8,6 +8,7 @@ from hallpass.operators import links
 from hallpass.operators import schedule as sch
 from hallpass.operators.access import LOGIN, LOGOUT, access_audit
 from hallpass.sources.schemas import SCHEMAS
+from hallpass.streaming import changes
 from hallpass.streaming.access import SessionLabeller
 from hallpass.streaming.changes import change_feed
 from hallpass.streaming.joins import record_joins
@@ -97,3 +98,18 @@ def test_messages_follow_the_schedule_as_it_changes(spark, tmp_path):
         expected += [(seq, topic) for seq in changed for topic in ("progressbar", "upcomingevents")]
         assert sorted(map(tuple, found.collect())) == sorted(expected + ([(5, "announcement")] if 7 in changed else []))
     assert os.listdir(f"{out}/steps") == []
+
+
+def test_feed_writes_no_more_tables_for_more_bulk_edits(spark, tmp_path, monkeypatch):
+    base, written, write = str(tmp_path / "tables"), [], changes.write_and_reload
+    monkeypatch.setattr(changes, "write_and_reload", lambda spark, df, path: (written.append(path), write(spark, df, path))[1])
+    slot = dict(meetid=4, adminid=1, starttime=T0, duration=20, title="Old", e_date=T0.date(), isdeleted=False)
+    frame(spark, "schedule", [slot]).write.parquet(f"{base}/schedule.parquet")
+    frame(spark, "admins", [dict(adminid=1, userid=7)]).write.parquet(f"{base}/admins.parquet")
+    edit = {"adminid": 1, "starttime": "2026-04-15 15:00", "duration": 20, "title": "New", "e_date": "2026-04-15", "meetid": 4,
+            "time": int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)}
+    rows = [request(1, LOGIN, 0, 7), *[request(n, sch.BULK_ROUTE, n, method="PUT", body=edit) for n in range(2, 10)]]
+    frame(spark, "requests", rows).coalesce(1).write.parquet(f"{base}/requests.parquet")
+    found = change_feed(spark, base, str(tmp_path / "out"))
+    assert sorted(map(tuple, found.collect())) == [(n, topic) for n in range(2, 10) for topic in ("progressbar", "upcomingevents")]
+    assert len(written) < 10
