@@ -16,6 +16,8 @@ from ..functions.dates import plus_minutes
 # Time buckets used to turn the slot-window condition into an equi-join on
 # (projectid, bucket): a join only meets the few slots active in its bucket.
 SLOT_BUCKET_MINUTES = 30
+# About how many joins one task counts.
+JOINS_AT_ONCE = 500_000
 
 
 def compact_meethistory(meethistory: DataFrame) -> DataFrame:
@@ -172,14 +174,22 @@ def project_engagement(projects: DataFrame, participates: DataFrame, schedule: D
 
 def attendee_activity(meethistory: DataFrame, users: DataFrame) -> DataFrame:
     """Per registered user with joins: days online, rooms, stage joins, joins, first and
-    last join."""
-    joins = meethistory.dropDuplicates(["meethistoryid"])
-    per_user = joins.groupBy("userid").agg(
-        F.countDistinct(F.to_date("jointime")).alias("online_days"),
-        F.countDistinct("projectid").alias("rooms"),
-        F.count_if(F.col("projectid").isNull()).alias("stage_joins"),
-        F.count(F.lit(1)).alias("joins"),
-        F.min("jointime").alias("first_join"), F.max("jointime").alias("last_join"))
+    last join.
+
+    A task keeps every id or visit that it counts, so all steps run in parts of a fixed size. Joins
+    are reduced to one row per user, room and day before anything is counted by user.
+    """
+    parts = meethistory.count() // JOINS_AT_ONCE + 1
+    joins = meethistory.repartition(parts, "meethistoryid").dropDuplicates(["meethistoryid"])
+    visits = joins.withColumn("day", F.to_date("jointime")).repartition(parts, "userid", "projectid", "day")
+    visits = visits.groupBy("userid", "projectid", "day").agg(
+        F.count(F.lit(1)).alias("joins"), F.min("jointime").alias("first_join"), F.max("jointime").alias("last_join"))
+    per_user = visits.repartition(parts, "userid").groupBy("userid").agg(
+        F.size(F.collect_set("day")).alias("online_days"),
+        F.size(F.collect_set("projectid")).alias("rooms"),
+        F.sum(F.when(F.col("projectid").isNull(), F.col("joins")).otherwise(0)).alias("stage_joins"),
+        F.sum("joins").alias("joins"),
+        F.min("first_join").alias("first_join"), F.max("last_join").alias("last_join"))
     return (per_user.join(users.select("userid", "user_role"), "userid")
             .select("userid", "user_role",
                     *[F.col(c).cast("bigint").alias(c) for c in ("online_days", "rooms", "stage_joins", "joins")],
